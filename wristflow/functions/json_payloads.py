@@ -68,11 +68,12 @@ def is_decodable(payload: str, parsed: str) -> Column:
         f"size({parsed}.items) = 1",
         f"get({parsed}.items, 0) IS NOT NULL",
         *(
-            f"coalesce(schema_of_variant({_item_sql(parsed, name)}) = 'STRING', true)"
+            f"coalesce(schema_of_variant({_item_sql(parsed, name)}) IN ('STRING', 'VOID'), true)"
             for name in _STRING_FIELDS
         ),
     ]
-    stamp_is_readable = F.expr(f"{_item_sql(parsed, STAMP)} IS NULL") | _stamp(parsed).isNotNull()
+    has_no_stamp = F.expr(f"string({_item_sql(parsed, STAMP)}) IS NULL")
+    stamp_is_readable = has_no_stamp | _stamp(parsed).isNotNull()
     sound = F.expr(" AND ".join(checks)) & stamp_is_readable & _spells_numbers_properly(payload)
     return F.coalesce(sound, F.lit(False))
 

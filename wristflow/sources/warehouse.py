@@ -106,6 +106,22 @@ class WarehouseTable:
     name: str
     key: tuple[str, ...]
 
+    def create(self, spark: SparkSession, schema: StructType) -> bool:
+        """Create the table unless it exists, and tell whether it is empty."""
+        holds_rows = self._holds_rows(spark)
+        if holds_rows is None:
+            types = {**_SQL_TYPES, "string": self.database.text_type}
+            columns = ", ".join(
+                f'"{column.name}" {types[column.dataType.simpleString()]}'
+                + (" NOT NULL" if column.name in self.key else "")
+                for column in schema
+            )
+            with self.database.transaction(spark) as statement:
+                statement.executeUpdate(
+                    f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({_names(self.key)}))"
+                )
+        return not holds_rows
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, fetched over several connections."""
         *leading, last = self.key
@@ -116,7 +132,7 @@ class WarehouseTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Create the table if needed and add those of ``rows`` whose key it does not hold yet."""
-        self._insert(rows, is_empty=self._create(rows))
+        self._insert(rows, is_empty=self.create(rows.sparkSession, rows.schema))
 
     def upsert_latest(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Keep for each key the last row by ``order``, whether it is stored or among ``rows``."""
@@ -149,8 +165,8 @@ class WarehouseTable:
         """Load ``rows`` into a side table, then open the transaction that takes them from there."""
         spark = rows.sparkSession
         incoming = replace(self, name=f"{self.name}_incoming")
-        self._create(rows)
-        if not incoming._create(rows):
+        self.create(spark, rows.schema)
+        if not incoming.create(spark, rows.schema):
             with self.database.transaction(spark) as statement:
                 statement.executeUpdate(f"DELETE FROM {incoming.name}")
         incoming._insert(rows, is_empty=True)
@@ -158,31 +174,17 @@ class WarehouseTable:
             yield incoming.name, statement
             statement.executeUpdate(f"DROP TABLE {incoming.name}")
 
-    def _exists(self, spark: SparkSession) -> bool:
+    def _holds_rows(self, spark: SparkSession) -> bool | None:
+        """Whether the table has any row; None if there is no such table."""
         try:
             with self.database.transaction(spark) as statement:
-                statement.executeQuery(f"SELECT 1 FROM {self.name} WHERE 1 = 0").close()
+                statement.setMaxRows(1)
+                return statement.executeQuery(f"SELECT 1 FROM {self.name}").next()
         except Py4JJavaError as error:
             # SQL states of class 42 report an unknown name.
             if not str(error.java_exception.getSQLState()).startswith("42"):
                 raise
-            return False
-        return True
-
-    def _create(self, like: DataFrame) -> bool:
-        """Create the table with the columns of ``like``; false if it was there already."""
-        if self._exists(like.sparkSession):
-            return False
-        types = {**_SQL_TYPES, "string": self.database.text_type}
-        columns = ", ".join(
-            f'"{name}" {types[kind]}' + (" NOT NULL" if name in self.key else "")
-            for name, kind in like.dtypes
-        )
-        with self.database.transaction(like.sparkSession) as statement:
-            statement.executeUpdate(
-                f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({_names(self.key)}))"
-            )
-        return True
+            return None
 
     def _insert(self, rows: DataFrame, is_empty: bool) -> None:
         """Append the missing rows.
