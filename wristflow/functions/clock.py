@@ -9,8 +9,16 @@ SECOND_MICROS = 1_000_000
 HOUR_MICROS = 3_600 * SECOND_MICROS
 DAY_MICROS = 24 * HOUR_MICROS
 
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
-STAMP_PATTERN = rf"(?!0000)\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?{_ZONE}?"
+# A time that exists, as YYYY-MM-DD hh:mm:ss with optional T, decimals and zone. A cast would also
+# take a bare year or date and invent the rest, which hides cut-off readings.
+_DAY_OF_ANY_YEAR = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_DATE = rf"(?!0000)(?:\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_ZONE = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
+STAMP_PATTERN = f"{_DATE}[ T]{_TIME}(?:{_ZONE})?"
 
 
 def utc_date(name: str) -> Column:
@@ -29,11 +37,12 @@ def next_utc_month(name: str) -> Column:
     return F.timestamp_micros(first_day * DAY_MICROS)
 
 
-def parse_stamp(text: Column) -> Column:
-    """Read ``YYYY-MM-DD hh:mm:ss`` with optional ``T``, decimals and zone; null if it is not one.
+def is_stamp(text: Column) -> Column:
+    """True if the whole text has the ``STAMP_PATTERN``."""
+    return text.rlike(rf"\A{STAMP_PATTERN}\z")
 
-    A stamp without a zone is in UTC. A plain cast would also take a bare year or date and invent
-    the rest, which hides cut-off readings.
-    """
-    zoned = F.when(text.rlike(_ZONE + r"\z"), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(rf"\A{STAMP_PATTERN}\z"), zoned.try_cast("timestamp"))
+
+def stamp_sql(text: str) -> str:
+    """The instant that a text with the ``STAMP_PATTERN`` names. Without a zone it is in UTC."""
+    has_zone = f"endswith({text}, 'Z') OR substr({text}, -6, 1) IN ('+', '-')"
+    return f"try_cast(IF({has_zone}, {text}, concat({text}, 'Z')) AS timestamp)"

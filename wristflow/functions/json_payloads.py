@@ -9,7 +9,7 @@ close its gaps without parsing the usual message twice.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wristflow.functions.clock import parse_stamp
+from wristflow.functions.clock import is_stamp
 from wristflow.schema import MEASUREMENTS, SENSOR_COLUMNS, STAMP, TEXT_COLUMNS
 
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -28,7 +28,7 @@ def to_payload() -> Column:
 
 
 def parse_payload(payload: str) -> Column:
-    """Parse a payload column into the struct that ``typed_sample`` and ``is_decodable`` take.
+    """Parse a payload column into the struct that ``sample_fields`` and ``is_decodable`` take.
 
     ``from_json`` stops after the first value and overlooks anything glued to it. Read as the
     content of a list, such a payload is a syntax error or has a second element.
@@ -42,10 +42,6 @@ def _item_sql(parsed: str, name: str) -> str:
     return f"get({parsed}.items, 0).{name}"
 
 
-def _stamp(parsed: str) -> Column:
-    return parse_stamp(F.expr(f"string({_item_sql(parsed, STAMP)})"))
-
-
 def _spells_numbers_properly(payload: str) -> Column:
     """False for a bare ``NaN`` or a ``"+INF"``, which Spark admits along with ``"NaN"``."""
     texts = F.from_json(
@@ -72,19 +68,15 @@ def is_decodable(payload: str, parsed: str) -> Column:
             for name in _STRING_FIELDS
         ),
     ]
-    has_no_stamp = F.expr(f"string({_item_sql(parsed, STAMP)}) IS NULL")
-    stamp_is_readable = has_no_stamp | _stamp(parsed).isNotNull()
+    stamp = F.expr(f"string({_item_sql(parsed, STAMP)})")
+    stamp_is_readable = F.coalesce(is_stamp(stamp), F.lit(True))
     sound = F.expr(" AND ".join(checks)) & stamp_is_readable & _spells_numbers_properly(payload)
     return F.coalesce(sound, F.lit(False))
 
 
-def typed_sample(parsed: str) -> list[Column]:
-    """The twenty sensor columns of a parsed payload; all null if ``parsed`` is."""
-
-    def typed(name: str) -> Column:
-        if name == STAMP:
-            return _stamp(parsed).alias(STAMP)
-        kind = "string" if name in TEXT_COLUMNS else "float"
-        return F.expr(f"{kind}({_item_sql(parsed, name)}) AS {name}")
-
-    return [typed(name) for name in SENSOR_COLUMNS]
+def sample_fields(parsed: str) -> list[str]:
+    """SQL for the twenty sensor columns of a decodable payload, with the stamp still as text."""
+    return [
+        f"{'string' if name in _STRING_FIELDS else 'float'}({_item_sql(parsed, name)}) AS {name}"
+        for name in SENSOR_COLUMNS
+    ]

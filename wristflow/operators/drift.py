@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wristflow.operators.ordering import total_before
-from wristflow.operators.profiling import stacked
-from wristflow.operators.sizing import local_frame
+from wristflow.operators.profiling import slot_name, stacked
 from wristflow.schema import MEASUREMENTS, TEXT_COLUMNS
+from wristflow.sources.storage import materialize
 
-# Sixteen blocks to a power of two, in the order of the values. However 32-bit floats are
-# distributed, that makes under 9,000 blocks of under a million distinct values each.
-_VALUE_BLOCK = "IF(value = 0, 0, int(signum(value) * floor(16 * (log2(abs(value)) + 150))))"
+# 128 blocks to a power of two, numbered in the order of the values. However 32-bit floats are
+# distributed, that makes under 72,000 blocks of under 100,000 distinct values each.
+_BLOCK = "coalesce(int(signum(value) * floor(128 * (log2(abs(value)) + 150))), 0)"
 
 _COUNTS_PER_SIDE = ("count_if(in_base) AS n_base", "count_if(NOT in_base) AS n_topic")
 
@@ -23,82 +23,107 @@ def _both_sides(base: DataFrame, topic: DataFrame, columns: Sequence[str]) -> Da
     )
 
 
-def measurement_drift(
-    base: DataFrame, topic: DataFrame, columns: Sequence[str] = MEASUREMENTS
-) -> DataFrame:
-    """Per measurement: both sides' counts and means, and the exact Kolmogorov-Smirnov distance.
+def _gap(base_count: str, topic_count: str) -> str:
+    return f"abs(try_divide({base_count}, all_base) - try_divide({topic_count}, all_topic))"
 
-    Equal values are counted first. The two cumulative distributions are then summed within blocks
-    of neighbouring values and offset by the blocks before, so no task sorts a whole column.
+
+def _block_histogram(values: DataFrame) -> DataFrame:
+    """Per block, where both distributions stand at its start, and whether it needs a closer look.
+
+    ``known_gap`` is the column's widest gap at the end of any block. Inside a block the gap is at
+    most what it would be if all of one side's values came first.
     """
-    counts = (
-        stacked(_both_sides(base, topic, columns), columns, ["in_base"])
-        .where("value IS NOT NULL")
-        .groupBy("slot", "value")
-        .agg(*map(F.expr, _COUNTS_PER_SIDE))
-        .withColumn("block", F.expr(f"coalesce({_VALUE_BLOCK}, 0)"))
-        .repartition("slot", "block")
-    )
     column = Window.partitionBy("slot")
-    blocks = (
-        counts.groupBy("slot", "block")
+    base_after, topic_after = "base_before + n_base", "topic_before + n_topic"
+    widest = f"greatest({_gap(base_after, 'topic_before')}, {_gap('base_before', topic_after)})"
+    return (
+        values.groupBy("slot", "block")
         .agg(
-            F.expr("sum(n_base) AS in_base"),
-            F.expr("sum(n_topic) AS in_topic"),
-            F.expr("sum(n_base * value) AS sum_base"),
-            F.expr("sum(n_topic * value) AS sum_topic"),
+            *map(F.expr, _COUNTS_PER_SIDE),
+            F.expr("sum(IF(in_base, value, 0D)) AS sum_base"),
+            F.expr("sum(IF(in_base, 0D, value)) AS sum_topic"),
+            F.expr("min(value) < max(value) AS mixed"),
         )
         .select(
-            "slot",
-            "block",
-            total_before("in_base", ["slot"]).alias("base_before"),
-            total_before("in_topic", ["slot"]).alias("topic_before"),
-            F.sum("in_base").over(column).alias("all_base"),
-            F.sum("in_topic").over(column).alias("all_topic"),
-            F.sum("sum_base").over(column).alias("sum_base"),
-            F.sum("sum_topic").over(column).alias("sum_topic"),
+            "*",
+            total_before("n_base", ["slot"]).alias("base_before"),
+            total_before("n_topic", ["slot"]).alias("topic_before"),
+            F.sum("n_base").over(column).alias("all_base"),
+            F.sum("n_topic").over(column).alias("all_topic"),
         )
+        .withColumn("known_gap", F.max(F.expr(_gap(base_after, topic_after))).over(column))
+        .withColumn("in_doubt", F.expr(f"mixed AND {widest} > known_gap"))
     )
+
+
+def _gaps_within(values: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The gap at every distinct value of the given blocks."""
+    place = ["slot", "block"]
     so_far = (
-        Window.partitionBy("slot", "block")
+        Window.partitionBy(*place)
         .orderBy("value")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    gap = (
-        "abs(try_divide(base_before + base_so_far, all_base)"
-        " - try_divide(topic_before + topic_so_far, all_topic))"
-    )
-    per_slot = (
-        counts.select(
-            "slot",
-            "block",
+    standings = blocks.select(*place, "base_before", "topic_before", "all_base", "all_topic")
+    gap = _gap("base_before + base_so_far", "topic_before + topic_so_far")
+    return (
+        values.join(F.broadcast(blocks.select(*place)), place, "left_semi")
+        .groupBy(*place, "value")
+        .agg(*map(F.expr, _COUNTS_PER_SIDE))
+        .select(
+            *place,
             F.sum("n_base").over(so_far).alias("base_so_far"),
             F.sum("n_topic").over(so_far).alias("topic_so_far"),
         )
-        .join(blocks, ["slot", "block"])
+        .join(F.broadcast(standings), place)
+        .selectExpr("slot", f"{gap} AS known_gap")
+    )
+
+
+def measurement_drift(
+    base: DataFrame, topic: DataFrame, columns: Sequence[str] = MEASUREMENTS
+) -> DataFrame:
+    """Per measurement: both sides' counts and means, and the exact Kolmogorov-Smirnov distance.
+
+    The distance is the widest gap between the two cumulative distributions. Instead of sorting
+    every value, a first pass over both sides builds a histogram of bounded size, and a second
+    shuffles only the values of those blocks in which the widest gap could still lie.
+    """
+    values = (
+        stacked(_both_sides(base, topic, columns), columns, ["in_base"])
+        .where("value IS NOT NULL")
+        .withColumn("block", F.expr(_BLOCK))
+    )
+    blocks = materialize(_block_histogram(values), "drift-histogram")
+    closer = _gaps_within(values, blocks.where("in_doubt"))
+    all_slots = base.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS slot")
+    return (
+        blocks.unionByName(closer, allowMissingColumns=True)
+        .unionByName(all_slots, allowMissingColumns=True)
         .groupBy("slot")
         .agg(
-            F.expr("max(all_base) AS n_base"),
-            F.expr("max(all_topic) AS n_topic"),
-            F.expr("try_divide(max(sum_base), max(all_base)) AS mean_base"),
-            F.expr("try_divide(max(sum_topic), max(all_topic)) AS mean_topic"),
-            F.expr(f"max({gap}) AS ks_distance"),
+            F.expr("coalesce(sum(n_base), 0) AS n_base"),
+            F.expr("coalesce(sum(n_topic), 0) AS n_topic"),
+            F.expr("try_divide(sum(sum_base), sum(n_base)) AS mean_base"),
+            F.expr("try_divide(sum(sum_topic), sum(n_topic)) AS mean_topic"),
+            F.expr("max(known_gap) AS ks_distance"),
         )
+        .select(slot_name(columns), "*")
+        .drop("slot")
     )
-    names = local_frame(base.sparkSession, list(enumerate(columns)), "slot int, column_name string")
-    return names.join(per_slot, "slot", "left").drop("slot").fillna(0, ["n_base", "n_topic"])
 
 
 def category_drift(
     base: DataFrame, topic: DataFrame, columns: Sequence[str] = TEXT_COLUMNS
 ) -> DataFrame:
     """Per text column and value: its count and share on each side, and whether it is ``unseen``."""
-    counts = (
+    counts = materialize(
         _both_sides(base, topic, columns)
         .unpivot("in_base", list(columns), "column_name", "category_value")
         .where("category_value IS NOT NULL")
         .groupBy("column_name", "category_value")
-        .agg(*map(F.expr, _COUNTS_PER_SIDE))
+        .agg(*map(F.expr, _COUNTS_PER_SIDE)),
+        "drift-counts",
     )
     totals = counts.groupBy("column_name").agg(
         F.sum("n_base").alias("all_base"), F.sum("n_topic").alias("all_topic")

@@ -6,6 +6,10 @@ then one indicator per known value of each category. It equals a chain of MLlib'
 and it copes with infinities, wholly missing columns and empty text, on which those stages fail.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import fsum
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
@@ -14,14 +18,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wristflow.functions.values import finite_sql, text_array
-from wristflow.operators.features import Vocabularies, fit_vocabularies
+from wristflow.operators.features import Vocabularies, by_frequency, collect_values
 from wristflow.schema import CATEGORIES, MEASUREMENTS
 
 
-def fit_means(samples: DataFrame) -> list[float]:
-    """The mean of each measurement's finite values, or 0 if it has none."""
-    means = (f"coalesce(avg({finite_sql(name)}), 0D)" for name in MEASUREMENTS)
-    return list(samples.selectExpr(*means).first())
+@dataclass(frozen=True)
+class Census:
+    """What an encoding needs to know of the training samples."""
+
+    n_samples: int
+    means: list[float]
+    vocabularies: Vocabularies
+
+
+def take_census(samples: DataFrame, text_columns: Sequence[str] = CATEGORIES) -> Census:
+    """Count the values of ``text_columns`` and average the measurements, in one pass.
+
+    A measurement without any finite value gets the mean 0.
+    """
+    totals = {"n": "count(*)"}
+    for name in MEASUREMENTS:
+        totals |= {f"{kind}_{name}": f"{kind}({finite_sql(name)})" for kind in ("sum", "count")}
+    per_value = (
+        samples.groupBy(*text_columns)
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
+        .unpivot(list(map(F.expr, totals)), list(text_columns), "column_name", "category_value")
+        .groupBy("column_name", "category_value")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals))
+    )
+    rows = collect_values(per_value, text_columns)
+    # Every sample is counted once under each text column, if only as a null.
+    once = [row for row in rows if row.column_name == text_columns[0]]
+    overall = {name: fsum(row[name] for row in once) for name in totals}
+    means = [overall[f"sum_{name}"] / max(1, overall[f"count_{name}"]) for name in MEASUREMENTS]
+    return Census(int(overall["n"]), means, by_frequency(rows, text_columns))
 
 
 def _indicators(name: str, values: list[str]) -> Column:
@@ -43,6 +73,10 @@ class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):
         """An encoding from statistics that are already known."""
         return cls()._set(means=means, vocabularies=vocabularies)
 
+    def statistics(self) -> dict:
+        """The arguments with which ``of`` rebuilds this encoding."""
+        return {name: self.getOrDefault(name) for name in ("means", "vocabularies")}
+
     def slot_sources(self) -> list[str]:
         """For each slot of the vector, the name of the column that it comes from."""
         vocabularies = self.getOrDefault(self.vocabularies)
@@ -67,4 +101,5 @@ class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Learns a ``FeatureEncoding``; usable alone or as a stage of an MLlib ``Pipeline``."""
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoding:
-        return FeatureEncoding.of(fit_means(dataset), fit_vocabularies(dataset))
+        census = take_census(dataset)
+        return FeatureEncoding.of(census.means, census.vocabularies)

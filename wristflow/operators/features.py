@@ -13,7 +13,7 @@ from pyspark.ml.feature import (
     VectorIndexer,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wristflow.functions.values import finite_sql, quoted
@@ -45,12 +45,24 @@ def vocabulary_table(samples: DataFrame, columns: Sequence[str] = CATEGORIES) ->
     )
 
 
+def collect_values(counts: DataFrame, columns: Sequence[str]) -> list[Row]:
+    """The rows for ``columns`` in a table of value counts, if they are few enough for a model."""
+    wanted = counts.where(F.col("column_name").isin(*columns))
+    return collect_bounded(wanted, MAX_VOCABULARY_VALUES, f"values in {', '.join(columns)}")
+
+
+def by_frequency(counts: Sequence[Row], columns: Sequence[str]) -> Vocabularies:
+    """Each column's non-null values, the most frequent first and ties by code point."""
+    present = (row for row in counts if row.category_value is not None)
+    ordered = sorted(present, key=lambda row: (-row.n, row.category_value))
+    return {
+        name: [row.category_value for row in ordered if row.column_name == name] for name in columns
+    }
+
+
 def load_vocabularies(table: DataFrame, columns: Sequence[str] = CATEGORIES) -> Vocabularies:
     """The values of ``columns`` in a ``vocabulary_table``, as lists in index order."""
-    wanted = table.where(F.col("column_name").isin(*columns))
-    rows = collect_bounded(wanted, MAX_VOCABULARY_VALUES, f"values in {', '.join(columns)}")
-    rows.sort(key=lambda row: (-row.n, row.category_value))
-    return {name: [row.category_value for row in rows if row.column_name == name] for name in columns}
+    return by_frequency(collect_values(table, columns), columns)
 
 
 def fit_vocabularies(samples: DataFrame, columns: Sequence[str] = CATEGORIES) -> Vocabularies:

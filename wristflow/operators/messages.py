@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wristflow.functions import json_payloads
+from wristflow.functions.clock import stamp_sql
 from wristflow.functions.values import fields_of
 from wristflow.operators.ordering import latest
-from wristflow.schema import MESSAGE_KEY, SENSOR_COLUMNS
+from wristflow.schema import MESSAGE_KEY, SENSOR_COLUMNS, STAMP
 
 _ENVELOPE = (*MESSAGE_KEY, "published_at", "sample_id")
 
@@ -30,9 +31,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
     return (
         messages.select("*", fields_of(F.struct(parse.alias("parsed"))))
-        .withColumn("status", status)
+        .select("*", fields_of(F.struct(status.alias("status"))))
         .withColumn("parsed", F.expr("IF(status = 'ok', parsed, NULL)"))
-        .select(*messages.columns, "status", *json_payloads.typed_sample("parsed"))
+        .selectExpr(*messages.columns, "status", *json_payloads.sample_fields("parsed"))
+        .withColumn(STAMP, F.expr(stamp_sql(STAMP)))
     )
 
 

@@ -1,10 +1,10 @@
 """Descriptive statistics of samples. Null, NaN and infinite measurements all count as missing.
 
-Each function reads the samples once and aggregates before it shuffles, so only a few numbers per
-activity and column leave a task.
+Each function aggregates before it shuffles, so only a summary per activity and column leaves a task.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ QUANTILE_STEPS = 100
 
 # Quantiles are off by at most 1 / _QUANTILE_ACCURACY in rank.
 _QUANTILE_ACCURACY = 2_000
+# All sketches of one group and scan are merged by one task. Scanning a few columns at a time
+# spreads that work, and costs a columnar table next to no extra reading.
+_SKETCHES_PER_SCAN = 4
 # A sketch with 2 ** 14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -104,7 +107,11 @@ def quantile_curves(
         "array(max({x}))) AS quantiles"
     )
     values = samples.select(*by, *map(finite, columns))
-    return _sketch_columns(values, columns, fields, by).where("n > 0")
+    parts = (
+        _sketch_columns(values, columns[start : start + _SKETCHES_PER_SCAN], fields, by)
+        for start in range(0, len(columns), _SKETCHES_PER_SCAN)
+    )
+    return reduce(DataFrame.union, parts).where("n > 0")
 
 
 def quantiles(

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SPLIT_BYTES = 128 * 2**20
+
 
 class TooManyRows(ValueError):
     """A table that has to fit in memory, such as a part of a model, is over its bound."""
@@ -27,16 +29,19 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def is_small_scan(scan: DataFrame) -> bool:
-    """True if a scan has at most one split per core, so that shuffling it costs little."""
-    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """True if ``rows`` come from fewer files than there are cores, and under a split per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    return n_bytes <= cores * _SPLIT_BYTES and 0 < len(rows.inputFiles()) < cores
 
 
-def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a small scan over all cores ahead of costly work per row; leave a large one alone.
+def fill_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread a small input over all cores ahead of costly work per row; leave a large one alone.
 
     A Parquet row group is read by one task, so a small table would keep only one core busy.
     """
-    if not is_small_scan(scan):
-        return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)
+    if not leaves_cores_idle(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

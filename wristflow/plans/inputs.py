@@ -7,6 +7,7 @@ from wristflow.operators.cleaning import keep_labelled
 from wristflow.operators.messages import valid_samples
 from wristflow.operators.sizing import fill_cores
 from wristflow.operators.stored_forests import ForestTables
+from wristflow.schema import MESSAGE_KEY
 from wristflow.sources.catalog import scratch_database
 from wristflow.sources.storage import scratch_folder
 from wristflow.sources.tables import load_table
@@ -37,7 +38,7 @@ def predictions_and_annotations(spark: SparkSession, data_dir: str) -> tuple[Dat
 
 def streamed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed content of every valid message on the topic, resent ones included."""
-    return valid_samples(fill_cores(load_table(spark, data_dir, "topic_messages")))
+    return valid_samples(fill_cores(load_table(spark, data_dir, "topic_messages"), *MESSAGE_KEY))
 
 
 def forest_tables(spark: SparkSession, data_dir: str) -> ForestTables:

@@ -195,7 +195,7 @@ class WarehouseTable:
         """
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             missing = rows if is_empty and attempt == 1 else self._not_stored(rows)
-            writer = missing.write.options(numPartitions=self.database.connections, batchsize=5000)
+            writer = missing.coalesce(self.database.connections).write.option("batchsize", 5000)
             try:
                 writer.jdbc(self.database.url, self.name, "append", dict(self.database.properties))
                 return
