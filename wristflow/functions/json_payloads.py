@@ -2,23 +2,25 @@
 
 A payload is one JSON object. Each sensor column is absent, null or of its own type: the stamp and
 the texts are strings, and a measurement is a number, ``"NaN"``, ``"Infinity"`` or ``"-Infinity"``.
-Other fields are ignored. ``from_json`` alone is more forgiving than that, so the expressions here
-close its gaps without parsing the usual message twice.
+Other fields are ignored. ``from_json`` alone is more forgiving than that. The checks here close its
+gaps, and parse a message a second time only if the first parse leaves a doubt.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wristflow.functions.clock import is_stamp
+from wristflow.functions.clock import is_stamp, stamp_sql
 from wristflow.schema import MEASUREMENTS, SENSOR_COLUMNS, STAMP, TEXT_COLUMNS
 
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+_FAULT = "_unreadable_payload"
+_READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULT}
 
-# A string field would take a number or a list and return its text. A variant remembers the type.
-_STRING_FIELDS = (STAMP, *TEXT_COLUMNS)
 _RAW_FIELDS = ", ".join(
-    f"{name} {'variant' if name in _STRING_FIELDS else 'float'}" for name in SENSOR_COLUMNS
+    f"{name} {'float' if name in MEASUREMENTS else 'string'}" for name in SENSOR_COLUMNS
 )
 
 
@@ -28,55 +30,52 @@ def to_payload() -> Column:
 
 
 def parse_payload(payload: str) -> Column:
-    """Parse a payload column into the struct that ``sample_fields`` and ``is_decodable`` take.
+    """Parse a payload column into the struct that ``checked_object`` takes.
 
     ``from_json`` stops after the first value and overlooks anything glued to it. Read as the
     content of a list, such a payload is a syntax error or has a second element.
     """
     wrapped = F.concat(F.lit('{"items":['), F.col(payload), F.lit('],"closed":true}'))
-    schema = f"items array<struct<{_RAW_FIELDS}>>, closed boolean, fault string"
+    schema = f"items array<struct<{_RAW_FIELDS}>>, closed boolean, {_FAULT} string"
     return F.from_json(wrapped, schema, _READ_OPTIONS)
 
 
-def _item_sql(parsed: str, name: str) -> str:
-    return f"get({parsed}.items, 0).{name}"
+def checked_object(payload: str, parsed: str) -> Column:
+    """The payload's object, for ``sample_fields``; null unless the payload is decodable."""
+    item = f"get({parsed}.items, 0)"
+    checks = (
+        F.expr(f"{parsed}.{_FAULT} IS NULL AND {parsed}.closed AND size({parsed}.items) = 1"),
+        F.coalesce(is_stamp(F.expr(f"{item}.{STAMP}")), F.lit(True)),
+        _spells_numbers_properly(payload),
+        *(_came_as_string(payload, name, f"{item}.{name}") for name in TEXT_COLUMNS),
+    )
+    return F.when(reduce(and_, checks), F.expr(item))
+
+
+def sample_fields(checked: str) -> list[str]:
+    """SQL for the twenty sensor columns of a ``checked_object``."""
+    fields = {name: f"{checked}.{name}" for name in SENSOR_COLUMNS}
+    fields[STAMP] = stamp_sql(fields[STAMP])
+    return [f"{sql} AS {name}" for name, sql in fields.items()]
+
+
+def _came_as_string(payload: str, name: str, text: str) -> Column:
+    """False where a text field holds a number, truth value, list or object.
+
+    Spark hands those over as their JSON text. A variant remembers the type.
+    """
+    in_doubt = f"instr('-0123456789[{{', left({text}, 1)) > 0 OR {text} IN ('true', 'false')"
+    kind = f"schema_of_variant(from_json({payload}, '{name} variant').{name})"
+    return F.expr(f"IF({in_doubt}, {kind} = 'STRING', true)")
 
 
 def _spells_numbers_properly(payload: str) -> Column:
     """False for a bare ``NaN`` or a ``"+INF"``, which Spark admits along with ``"NaN"``."""
-    texts = F.from_json(
+    in_doubt = " OR ".join(f"contains({payload}, '{word}')" for word in ("NaN", "INF", "Infinity"))
+    as_texts = F.from_json(
         F.col(payload),
-        "map<string, string>",
-        {"allowNonNumericNumbers": "false"},
-    )
-    misspelled = F.map_filter(
-        texts, lambda name, text: name.isin(*MEASUREMENTS) & text.isin("+INF", "-INF", "+Infinity")
+        ", ".join(f"{name} string" for name in (*MEASUREMENTS, _FAULT)),
+        {**_READ_OPTIONS, "allowNonNumericNumbers": "false"},
     )
-    in_doubt = F.expr(" OR ".join(f"contains({payload}, '{w}')" for w in ("NaN", "INF", "Infinity")))
-    return F.when(in_doubt, F.size(misspelled).eqNullSafe(0)).otherwise(True)
-
-
-def is_decodable(payload: str, parsed: str) -> Column:
-    """True if the payload is one object whose sensor fields all have their type; never null."""
-    checks = [
-        f"{parsed}.fault IS NULL",
-        f"{parsed}.closed",
-        f"size({parsed}.items) = 1",
-        f"get({parsed}.items, 0) IS NOT NULL",
-        *(
-            f"coalesce(schema_of_variant({_item_sql(parsed, name)}) IN ('STRING', 'VOID'), true)"
-            for name in _STRING_FIELDS
-        ),
-    ]
-    stamp = F.expr(f"string({_item_sql(parsed, STAMP)})")
-    stamp_is_readable = F.coalesce(is_stamp(stamp), F.lit(True))
-    sound = F.expr(" AND ".join(checks)) & stamp_is_readable & _spells_numbers_properly(payload)
-    return F.coalesce(sound, F.lit(False))
-
-
-def sample_fields(parsed: str) -> list[str]:
-    """SQL for the twenty sensor columns of a decodable payload, with the stamp still as text."""
-    return [
-        f"{'string' if name in _STRING_FIELDS else 'float'}({_item_sql(parsed, name)}) AS {name}"
-        for name in SENSOR_COLUMNS
-    ]
+    misspelled = F.to_json(as_texts).rlike(rf'"(?:{_FAULT}|[+-]INF|\+Infinity)"')
+    return F.when(F.expr(in_doubt), ~misspelled).otherwise(True)

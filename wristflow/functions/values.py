@@ -5,7 +5,7 @@ measurements, and parsing one string is far quicker than building each call thro
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,9 +27,14 @@ def finite(name: str) -> Column:
     return F.expr(f"{finite_sql(name)} AS {quoted(name)}")
 
 
-def text_array(values: Sequence[str]) -> Column:
-    """A constant ``array<string>`` that keeps its type when empty."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+def constant(values: Iterable, ddl: str) -> Column:
+    """A constant array of the type ``ddl``, however long, nested or empty it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), ddl)
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant ``array<string>``."""
+    return constant(values, "array<string>")
 
 
 def position_of_max(values: str) -> Column:

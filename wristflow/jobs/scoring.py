@@ -1,14 +1,19 @@
 """Batch jobs around the forests stored in the model registry."""
 
 import time
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wristflow.functions.values import constant
+from wristflow.operators.annotation import without_majority
 from wristflow.operators.evaluation import overall_scores
-from wristflow.operators.messages import latest_samples
+from wristflow.operators.messages import with_latest_sample
+from wristflow.operators.registry import registry_versions
 from wristflow.operators.sizing import local_frame
-from wristflow.operators.stored_forests import ForestTables, registry_versions
+from wristflow.operators.stored_forests import Forest, ForestScorer, ForestTables
 from wristflow.schema import LABEL, REGISTRY_DDL
 from wristflow.sources import storage
 
@@ -21,11 +26,29 @@ PREDICTION_TABLE_DDL = (
 _LEAST_GAIN = 1e-9
 
 
+class HoldoutScore(NamedTuple):
+    """How a forest did on a holdout. The measures are None if that was empty."""
+
+    n_holdout: int = 0
+    accuracy: float | None = None
+    weighted_f1: float | None = None
+
+
+def _for_current_model(samples: DataFrame, tables: ForestTables) -> tuple[ForestScorer, DataFrame]:
+    version = tables.current.model_version
+    return tables.scorer([version]), samples.withColumn("model_version", F.expr(f"{version}L"))
+
+
 def score_with_current_model(samples: DataFrame, tables: ForestTables) -> DataFrame:
     """Add ``model_version`` and the prediction columns of the stored model in service."""
-    version = tables.current.model_version
-    routed = samples.withColumn("model_version", F.lit(version).cast("bigint"))
-    return tables.load([version]).score(routed)
+    scorer, routed = _for_current_model(samples, tables)
+    return scorer.score(routed)
+
+
+def split_votes(samples: DataFrame, tables: ForestTables) -> DataFrame:
+    """The samples on which the trees of the stored model in service reach no majority."""
+    scorer, routed = _for_current_model(samples, tables)
+    return without_majority(scorer.vote(routed))
 
 
 def score_samples(samples: DataFrame, tables: ForestTables, folder: str) -> DataFrame:
@@ -36,28 +59,38 @@ def score_samples(samples: DataFrame, tables: ForestTables, folder: str) -> Data
     return storage.replace_folder(predictions, folder)
 
 
-def backfill_predictions(streamed: DataFrame, tables: ForestTables, folder: str) -> DataFrame:
-    """Append a prediction for each streamed sample that the table in ``folder`` lacks.
+def backfill_predictions(messages: DataFrame, tables: ForestTables, folder: str) -> DataFrame:
+    """Append a prediction for each of the topic's samples that the table in ``folder`` lacks.
 
     The table has ``PREDICTION_TABLE_DDL``. Its rows are never rewritten, and a rerun adds none.
     Returns the whole table.
     """
-    spark = streamed.sparkSession
+    spark = messages.sparkSession
     known = storage.read_folder(spark, folder, PREDICTION_TABLE_DDL)
-    missing = latest_samples(streamed).join(known.select("sample_id"), "sample_id", "left_anti")
-    scored = score_with_current_model(missing, tables).withColumn("backfilled", F.lit(True))
-    scored.select(*known.columns).write.mode("append").parquet(folder)
+    unknown = messages.select("sample_id").distinct().join(known, "sample_id", "left_anti")
+    scored = score_with_current_model(with_latest_sample(unknown, messages), tables)
+    additions = scored.withColumn("backfilled", F.lit(True)).select(*known.columns)
+    additions.write.mode("append").parquet(folder)
     return storage.read_folder(spark, folder, PREDICTION_TABLE_DDL)
 
 
+def judge_forests(holdout: DataFrame, forests: Mapping[int, Forest]) -> dict[int, HoldoutScore]:
+    """Score several forests in one pass over labelled samples."""
+    routed = holdout.withColumn("model_version", F.explode(constant(forests, "array<bigint>")))
+    judged = ForestScorer(holdout.sparkSession, forests).score(routed)
+    scores = dict.fromkeys(forests, HoldoutScore())
+    for row in overall_scores(judged.withColumnRenamed(LABEL, "true_activity")).collect():
+        scores[row.model_version] = HoldoutScore(row.n_judged, row.accuracy, row.weighted_f1)
+    return scores
+
+
 def promote_waiting_models(
     holdout: DataFrame, tables: ForestTables, registry_folder: str
 ) -> DataFrame:
     """Judge stored models trained after the one in service, and promote each that improves on it.
 
-    All are scored in one pass over the labelled ``holdout`` and considered in order of training.
-    The registry with the new promotions is written to ``registry_folder``. Returns one row per
-    model judged.
+    Candidates are considered in order of training. The registry with the new promotions is written
+    to ``registry_folder``. Returns one row per model judged.
     """
     spark, start = holdout.sparkSession, tables.current
     waiting = [
@@ -65,28 +98,25 @@ def promote_waiting_models(
         for version in tables.stored
         if version.promoted_at is None and version.trained_at > start.trained_at
     ]
-    contestants = [start.model_version, *waiting]
-    routed = holdout.withColumn("model_version", F.explode(F.lit(contestants).cast("array<bigint>")))
-    judged = tables.load(contestants).score(routed).withColumnRenamed(LABEL, "true_activity")
-    scores = dict.fromkeys(contestants, (0, None, None))
-    for row in overall_scores(judged).collect():
-        scores[row.model_version] = (row.n_judged, row.accuracy, row.weighted_f1)
+    scores = judge_forests(holdout, tables.forests([start.model_version, *waiting]))
 
+    versions = registry_versions(tables.registry)
+    last_promotion = max(version.promoted_at or start.promoted_at for version in versions)
+    now = max(time.time_ns() // 1000, last_promotion + 1)
     serving, promoted_at = start.model_version, {}
-    now = max(time.time_ns() // 1000, start.promoted_at + 1)
     for candidate in waiting:
-        candidate_f1, serving_f1 = scores[candidate][-1], scores[serving][-1]
+        candidate_f1, serving_f1 = scores[candidate].weighted_f1, scores[serving].weighted_f1
         if candidate_f1 is not None and candidate_f1 - serving_f1 > _LEAST_GAIN:
             serving, promoted_at[candidate] = candidate, now + len(promoted_at)
 
     registry = [
         (number, trained_at, promoted_at.get(number, earlier), labels)
-        for number, trained_at, earlier, labels in registry_versions(tables.registry)
+        for number, trained_at, earlier, labels in versions
     ]
-    storage.replace_folder(local_frame(spark, registry, REGISTRY_DDL).coalesce(1), registry_folder)
+    storage.replace_folder(local_frame(spark, registry, REGISTRY_DDL), registry_folder)
     return local_frame(
         spark,
-        [(n, *scores[n], n in promoted_at, n == serving) for n in contestants],
+        [(n, *score, n in promoted_at, n == serving) for n, score in scores.items()],
         "model_version bigint, n_holdout bigint, accuracy double, weighted_f1 double, "
         "promoted boolean, in_service boolean",
     )

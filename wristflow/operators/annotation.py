@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from wristflow.functions.clock import HOUR_MICROS, utc_date
 from wristflow.functions.values import position_of_max
 from wristflow.operators.ordering import latest
-from wristflow.operators.stored_forests import labels_of_version, registry_versions
+from wristflow.operators.registry import labels_in_registry
+from wristflow.operators.skew import salted_join
 
 # A prediction is doubtful if its confidence is strictly below this.
 DOUBT_THRESHOLD = 0.6
@@ -73,16 +74,17 @@ def smallest_margins(
 
     Spark applies the rank limit before the shuffle, so a common activity is no hot key.
     """
-    newest = latest_predictions(predictions, ["model_version", "predicted_activity", "probabilities"])
+    columns = ["model_version", "predicted_activity", "probabilities"]
     by_margin = Window.partitionBy("predicted_activity").orderBy("margin", "sample_id")
     others = "zip_with(labels, probabilities, (label, p) -> IF(label = predicted_activity, -1D, p))"
     return (
-        newest.where("size(probabilities) >= 2")
+        latest_predictions(predictions, columns)
+        .where("size(probabilities) >= 2")
         .withColumn("descending", F.sort_array("probabilities", asc=False))
         .withColumn("margin", F.expr("descending[0] - descending[1]"))
         .withColumn("pick_rank", F.row_number().over(by_margin))
         .where(F.col("pick_rank") <= per_activity)
-        .withColumn("labels", labels_of_version(registry_versions(registry)))
+        .withColumn("labels", labels_in_registry(registry))
         .withColumn("others", F.expr(others))
         .withColumn("runner_up", F.element_at("labels", position_of_max("others")))
         .select("sample_id", "predicted_activity", "pick_rank", "runner_up", "margin")
@@ -115,18 +117,20 @@ def misclassified(predictions: DataFrame, annotations: DataFrame) -> DataFrame:
 def contradictions(predictions: DataFrame, annotations: DataFrame, within_hours: int) -> DataFrame:
     """Each prediction with each annotation of another label made up to ``within_hours`` after it.
 
-    Time is cut into slots of that length and joined on too, so a much-disputed sample's predictions
-    meet only the annotations of their own slot and the next.
+    Time is cut into slots of that length and joined on too, so a prediction meets only the
+    annotations of its own slot and the next. A much-disputed sample is shared out among tasks.
     """
-    reach = within_hours * HOUR_MICROS
-    slot = f"floor(unix_seconds({{}}) / {max(1, within_hours * 3600)})".format
-    guesses = predictions.selectExpr(
-        "*", f"explode(array({slot('scored_at')}, {slot('scored_at')} + 1)) AS slot"
-    )
+
+    def slot(time_column: str) -> str:
+        return f"floor(unix_seconds({time_column}) / {max(1, within_hours * 3600)})"
+
+    reachable = f"explode(array({slot('scored_at')}, {slot('scored_at')} + 1)) AS slot"
+    guesses = predictions.selectExpr("*", reachable)
     labels = annotations.selectExpr("*", f"{slot('annotated_at')} AS slot")
+    delay = F.unix_micros("annotated_at") - F.unix_micros("scored_at")
     return (
-        guesses.join(labels, ["sample_id", "slot"])
-        .where(f"unix_micros(annotated_at) - unix_micros(scored_at) BETWEEN 0 AND {reach}")
+        salted_join(guesses, labels, ["sample_id", "slot"])
+        .where(delay.between(0, within_hours * HOUR_MICROS))
         .where("corrected_label != predicted_activity")
         .drop("slot")
     )
@@ -135,7 +139,7 @@ def contradictions(predictions: DataFrame, annotations: DataFrame, within_hours:
 def backlog_by_day(
     predictions: DataFrame, annotations: DataFrame, threshold: float = DOUBT_THRESHOLD
 ) -> DataFrame:
-    """Per UTC day: samples queued and resolved, those still open, and how long resolved ones waited.
+    """Per UTC day: samples queued, resolved and still open, and how long resolved ones waited.
 
     A sample is queued by its first doubtful prediction and resolved by its first label, but not
     before it is queued.
@@ -145,7 +149,7 @@ def backlog_by_day(
     samples = (
         queued.agg(F.min("scored_at").alias("queued_at"))
         .join(labelled.agg(F.min("annotated_at").alias("labelled_at")), "sample_id", "left")
-        .selectExpr("queued_at", "IF(labelled_at < queued_at, queued_at, labelled_at) AS resolved_at")
+        .withColumn("resolved_at", F.expr("IF(labelled_at < queued_at, queued_at, labelled_at)"))
     )
     wait = F.expr(f"(unix_micros(resolved_at) - unix_micros(queued_at)) / {HOUR_MICROS}")
     events = F.array(

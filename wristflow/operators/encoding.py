@@ -9,6 +9,7 @@ and it copes with infinities, wholly missing columns and empty text, on which th
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import fsum
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -30,6 +31,19 @@ class Census:
     means: list[float]
     vocabularies: Vocabularies
 
+    def encoding(self) -> "FeatureEncoding":
+        """The encoding with these means and the categories' vocabularies."""
+        categories = {name: self.vocabularies[name] for name in CATEGORIES}
+        return FeatureEncoding.of(self.means, categories)
+
+
+class Slot(NamedTuple):
+    """A place in the vector: a measurement with its ``stand_in``, or a category's ``value``."""
+
+    column: str
+    stand_in: float | None = None
+    value: str | None = None
+
 
 def take_census(samples: DataFrame, text_columns: Sequence[str] = CATEGORIES) -> Census:
     """Count the values of ``text_columns`` and average the measurements, in one pass.
@@ -77,10 +91,13 @@ class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):
         """The arguments with which ``of`` rebuilds this encoding."""
         return {name: self.getOrDefault(name) for name in ("means", "vocabularies")}
 
-    def slot_sources(self) -> list[str]:
-        """For each slot of the vector, the name of the column that it comes from."""
-        vocabularies = self.getOrDefault(self.vocabularies)
-        return [*MEASUREMENTS, *(name for name in CATEGORIES for _ in vocabularies[name])]
+    def slots(self) -> list[Slot]:
+        """What each place in the vector holds."""
+        means, vocabularies = self.getOrDefault(self.means), self.getOrDefault(self.vocabularies)
+        return [
+            *(Slot(name, stand_in=mean) for name, mean in zip(MEASUREMENTS, means)),
+            *(Slot(name, value=value) for name in CATEGORIES for value in vocabularies[name]),
+        ]
 
     def as_array(self) -> Column:
         """The features as an ``array<double>`` column."""
@@ -93,13 +110,13 @@ class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):
         return F.concat(F.expr(f"array({filled})"), *indicators).alias("features")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        size = {"ml_attr": {"num_attrs": len(self.slot_sources())}}
-        return dataset.select("*", array_to_vector(self.as_array()).alias("features", metadata=size))
+        size = {"ml_attr": {"num_attrs": len(self.slots())}}
+        vector = array_to_vector(self.as_array())
+        return dataset.select("*", vector.alias("features", metadata=size))
 
 
 class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Learns a ``FeatureEncoding``; usable alone or as a stage of an MLlib ``Pipeline``."""
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoding:
-        census = take_census(dataset)
-        return FeatureEncoding.of(census.means, census.vocabularies)
+        return take_census(dataset).encoding()

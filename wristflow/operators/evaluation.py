@@ -17,7 +17,7 @@ from wristflow.operators.annotation import (
     latest_predictions,
 )
 from wristflow.operators.ordering import earliest, in_blocks, total_before
-from wristflow.operators.stored_forests import labels_of_version, registry_versions
+from wristflow.operators.registry import labels_in_registry
 
 _VERSION = ("model_version",)
 _IS_RIGHT = "predicted_activity = true_activity"
@@ -96,7 +96,7 @@ def calibration(judged: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def threshold_sweep(judged: DataFrame, percents: Sequence[int] = range(5, 101, 5)) -> DataFrame:
-    """For each confidence threshold: the effort of annotating all below it, and what that catches."""
+    """Per confidence threshold: the effort of annotating all below it, and what that catches."""
     steps = ", ".join(
         f"struct({pct} AS threshold_pct, count_if(confidence < {pct} / 100D) AS n_selected, "
         f"count_if(confidence < {pct} / 100D AND wrong) AS n_caught)"
@@ -129,7 +129,7 @@ def roc_auc(judged: DataFrame, registry: DataFrame) -> DataFrame:
     in the blocks before it. No pairs are formed and no task sorts a whole class.
     """
     keys = ["model_version", "slot"]
-    labels = labels_of_version(registry_versions(registry))
+    labels = labels_in_registry(registry)
     true_slot = F.array_position(labels, F.col("true_activity")) - 1
     per_score = (
         judged.select("model_version", true_slot.alias("true_slot"), "probabilities")
@@ -159,9 +159,8 @@ def roc_auc(judged: DataFrame, registry: DataFrame) -> DataFrame:
             F.expr("sum(negatives) AS n_negative"),
             F.expr(f"try_divide(sum(wins + double(positives) * below), {pairs}) AS auc"),
         )
-        .select(
-            "model_version", F.get(labels, "slot").alias("activity"), "n_positive", "n_negative", "auc"
-        )
+        .withColumn("activity", F.get(labels, "slot"))
+        .select("model_version", "activity", "n_positive", "n_negative", "auc")
     )
 
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wristflow.functions import json_payloads
-from wristflow.functions.clock import stamp_sql
 from wristflow.functions.values import fields_of
 from wristflow.operators.ordering import latest
-from wristflow.schema import MESSAGE_KEY, SENSOR_COLUMNS, STAMP
+from wristflow.operators.sizing import prefilter
+from wristflow.schema import MESSAGE_KEY, SENSOR_COLUMNS
+from wristflow.sources.storage import materialize
 
 _ENVELOPE = (*MESSAGE_KEY, "published_at", "sample_id")
 
@@ -23,18 +24,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The status is ``bad_payload`` if the payload cannot be decoded, else ``no_key`` without a
     ``sample_id``, else ``ok``. Only ``ok`` messages have sensor values.
     """
-    parse = json_payloads.parse_payload("payload")
-    status = (
-        F.when(~json_payloads.is_decodable("payload", "parsed"), "bad_payload")
-        .when(F.isnull("sample_id"), "no_key")
-        .otherwise("ok")
-    )
+    parsed = json_payloads.parse_payload("payload").alias("parsed")
+    checked = json_payloads.checked_object("payload", "parsed").alias("checked")
+    status = "IF(checked IS NULL, 'bad_payload', IF(sample_id IS NULL, 'no_key', 'ok')) AS status"
     return (
-        messages.select("*", fields_of(F.struct(parse.alias("parsed"))))
-        .select("*", fields_of(F.struct(status.alias("status"))))
-        .withColumn("parsed", F.expr("IF(status = 'ok', parsed, NULL)"))
-        .selectExpr(*messages.columns, "status", *json_payloads.sample_fields("parsed"))
-        .withColumn(STAMP, F.expr(stamp_sql(STAMP)))
+        messages.select("*", fields_of(F.struct(parsed)))
+        .select("*", fields_of(F.struct(checked)))
+        .selectExpr("*", status, "IF(sample_id IS NULL, NULL, checked) AS sample")
+        .selectExpr(*messages.columns, "status", *json_payloads.sample_fields("sample"))
     )
 
 
@@ -53,7 +50,13 @@ def valid_samples(messages: DataFrame) -> DataFrame:
     return accepted(decode_messages(messages))
 
 
-def latest_samples(samples: DataFrame) -> DataFrame:
-    """Of the ``valid_samples``, the version of each sample that was published last (batch only)."""
+def with_latest_sample(wanted: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add the sensor columns of the valid message published last for each wanted ``sample_id``.
+
+    ``wanted`` has one row per sample; those without a valid message are left out. Decoding is the
+    costly part, so other samples' messages are dropped ahead of it where possible. Batch only.
+    """
+    wanted = materialize(wanted, "wanted-samples")
     order = ["published_at", *MESSAGE_KEY]
-    return latest(samples, ["sample_id"], order).drop(*order)
+    samples = valid_samples(prefilter(messages, wanted, "sample_id"))
+    return wanted.join(latest(samples, ["sample_id"], order).drop(*order), "sample_id")

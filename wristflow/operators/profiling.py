@@ -1,6 +1,6 @@
 """Descriptive statistics of samples. Null, NaN and infinite measurements all count as missing.
 
-Each function aggregates before it shuffles, so only a summary per activity and column leaves a task.
+Each function aggregates before it shuffles: only a summary per activity and column leaves a task.
 """
 
 from collections.abc import Sequence
@@ -131,10 +131,13 @@ def value_counts(samples: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
 def category_shares(samples: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
     """Each category value's ``share`` of its activity, and the activity's ``label_share``."""
-    n_label = F.sum("n").over(Window.partitionBy(LABEL, "column_name"))
-    n_total = samples.agg(F.count("*")).scalar()
-    return value_counts(samples, columns, [LABEL]).withColumns(
-        {"share": F.col("n") / n_label, "label_share": n_label / n_total}
+    labels = samples.groupBy(LABEL).agg(F.count("*").alias("n_label"))
+    n_total = labels.agg(F.sum("n_label")).scalar()
+    return (
+        value_counts(samples, columns, [LABEL])
+        .join(labels, LABEL)
+        .withColumns({"share": F.expr("n / n_label"), "label_share": F.col("n_label") / n_total})
+        .drop("n_label")
     )
 
 

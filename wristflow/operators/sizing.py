@@ -1,13 +1,15 @@
-"""Size checks: what may be collected, and when a small input should be spread out."""
+"""Size checks: what may be collected or broadcast, and when a small input should be spread out."""
 
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SPLIT_BYTES = 128 * 2**20
+# This many 64-bit keys make a hash table of under 200 MB.
+MAX_BROADCAST_KEYS = 3_000_000
 
 
 class TooManyRows(ValueError):
@@ -29,19 +31,32 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """True if ``rows`` come from fewer files than there are cores, and under a split per core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
-    return n_bytes <= cores * _SPLIT_BYTES and 0 < len(rows.inputFiles()) < cores
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, key: str, bound: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Drop the rows whose ``key`` is not in ``wanted``, if that can be done without a shuffle.
 
-
-def fill_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a small input over all cores ahead of costly work per row; leave a large one alone.
-
-    A Parquet row group is read by one task, so a small table would keep only one core busy.
+    This only spares costly work ahead of a join. When ``wanted`` has more than ``bound`` rows it is
+    not broadcast and all ``rows`` go on to that join. ``wanted`` should be cheap to count.
     """
-    if not leaves_cores_idle(rows):
+    if wanted.count() > bound:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """True if at most half of the cores would get any rows of a scan without shuffles."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = scan.select(F.spark_partition_id())
+    n_tasks = tasks.rdd.getNumPartitions()
+    if cores / 2 < n_tasks <= cores:
+        # A Parquet row group is read by one task, so some of a file's splits may be empty.
+        n_tasks = tasks.distinct().count()
+    return n_tasks <= cores / 2
+
+
+def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a small table over all cores ahead of costly work per row; leave a large one alone."""
+    if not leaves_cores_idle(scan):
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)

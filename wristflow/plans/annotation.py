@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wristflow.jobs import retraining
+from wristflow.jobs import feature_store
 from wristflow.operators import annotation, corrections
-from wristflow.plans.inputs import cleaned_samples, predictions_and_annotations, streamed_samples
-from wristflow.sources.storage import replace_folder, scratch_folder
+from wristflow.plans.inputs import cleaned_samples, predictions_and_annotations, topic_messages
+from wristflow.sources.storage import scratch_folder
 from wristflow.sources.tables import load_table
 
 
@@ -38,16 +38,16 @@ def confidence_budget_thresholds(spark: SparkSession, data_dir: str) -> DataFram
 def merge_corrections_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the corrected streamed samples to a copy of the feature store and return its state."""
     folder = scratch_folder(spark, "feature-store")
-    retraining.append_to_feature_store(load_table(spark, data_dir, "feature_store"), folder)
+    feature_store.append_entries(load_table(spark, data_dir, "feature_store"), folder)
     predictions, annotations = predictions_and_annotations(spark, data_dir)
-    streamed = streamed_samples(spark, data_dir)
-    return retraining.merge_corrections(streamed, predictions, annotations, folder)
+    messages = topic_messages(spark, data_dir)
+    return feature_store.merge_corrections(messages, predictions, annotations, folder)
 
 
 def compact_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return a snapshot of the feature store with one row per sample."""
-    snapshot = corrections.snapshot(load_table(spark, data_dir, "feature_store"))
-    return replace_folder(snapshot, scratch_folder(spark, "feature-store-snapshot"))
+    store = load_table(spark, data_dir, "feature_store")
+    return feature_store.write_snapshot(store, scratch_folder(spark, "feature-store-snapshot"))
 
 
 def feature_store_as_of_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +59,4 @@ def feature_store_as_of_training(spark: SparkSession, data_dir: str) -> DataFram
 def build_retraining_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the cleaned samples with corrections applied, without the holdout."""
     samples, store = cleaned_samples(spark, data_dir), load_table(spark, data_dir, "feature_store")
-    return retraining.write_retraining_set(samples, store, scratch_folder(spark, "retraining-set"))
+    return feature_store.write_retraining_set(samples, store, scratch_folder(spark, "retraining"))

@@ -5,20 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from wristflow.jobs.training import index_processed
 from wristflow.operators import features
 from wristflow.operators.encoding import FeatureEncoder
-from wristflow.plans.inputs import cleaned_samples, processed_folder
+from wristflow.plans.inputs import cleaned_samples, samples_path
 from wristflow.schema import CATEGORIES, LABEL, MEASUREMENTS, TEXT_COLUMNS
 from wristflow.sources.storage import replace_folder, scratch_folder
 
 
 def fit_category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the values of both categories and of the label by frequency, and save the numbering."""
+    """Number the values of both categories and of the label by frequency, and save the result."""
     vocabulary = features.vocabulary_table(cleaned_samples(spark, data_dir), TEXT_COLUMNS)
     return replace_folder(vocabulary, scratch_folder(spark, "vocabulary"))
 
 
 def index_processed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each processed sample's categories with their numbers; null gets the next free number."""
-    indexed = index_processed(spark, processed_folder(spark, data_dir), handle_invalid="keep")
+    indexed = index_processed(spark, samples_path(data_dir), handle_invalid="keep")
     return indexed.select("sample_id", *CATEGORIES, *(f"{name}_indexed" for name in CATEGORIES))
 
 

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wristflow.jobs.statistics import publish_statistics
+from wristflow.jobs.statistics import load_profile, publish_statistics
 from wristflow.operators.cleaning import keep_labelled
-from wristflow.operators.messages import valid_samples
 from wristflow.operators.sizing import fill_cores
 from wristflow.operators.stored_forests import ForestTables
 from wristflow.schema import MESSAGE_KEY
 from wristflow.sources.catalog import scratch_database
+from wristflow.sources.model_store import ModelStore
 from wristflow.sources.storage import scratch_folder
-from wristflow.sources.tables import load_table
+from wristflow.sources.tables import load_table, table_path
 
 
 def cleaned_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,11 +18,9 @@ def cleaned_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_labelled(load_table(spark, data_dir, "watch_samples"))
 
 
-def processed_folder(spark: SparkSession, data_dir: str) -> str:
-    """Write the cleaned samples as a processed folder, for the jobs that start from one."""
-    folder = scratch_folder(spark, "processed")
-    cleaned_samples(spark, data_dir).write.parquet(folder)
-    return folder
+def samples_path(data_dir: str) -> str:
+    """The recorded samples as a processed folder. Jobs that train take only its labelled rows."""
+    return table_path(data_dir, "watch_samples")
 
 
 def statistics_table(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -31,14 +29,19 @@ def statistics_table(spark: SparkSession, data_dir: str, name: str) -> str:
     return publish_statistics(cleaned_samples(spark, data_dir), database, name)
 
 
+def saved_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of the cleaned samples, published in the catalog and loaded from there."""
+    return load_profile(spark, statistics_table(spark, data_dir, "sample_profile"))
+
+
 def predictions_and_annotations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The prediction log and the annotators' labels."""
     return load_table(spark, data_dir, "prediction_log"), load_table(spark, data_dir, "annotations")
 
 
-def streamed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed content of every valid message on the topic, resent ones included."""
-    return valid_samples(fill_cores(load_table(spark, data_dir, "topic_messages"), *MESSAGE_KEY))
+def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages of the topic, spread over the cores for decoding."""
+    return fill_cores(load_table(spark, data_dir, "topic_messages"), *MESSAGE_KEY)
 
 
 def forest_tables(spark: SparkSession, data_dir: str) -> ForestTables:
@@ -46,3 +49,8 @@ def forest_tables(spark: SparkSession, data_dir: str) -> ForestTables:
     return ForestTables(
         load_table(spark, data_dir, "model_registry"), load_table(spark, data_dir, "forest_nodes")
     )
+
+
+def new_model_store(spark: SparkSession) -> ModelStore:
+    """An empty model store for one run."""
+    return ModelStore(spark, scratch_folder(spark, "models"))

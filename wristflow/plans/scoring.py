@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wristflow.functions.hashing import is_held_out
 from wristflow.jobs import scoring
 from wristflow.operators import annotation
-from wristflow.plans.inputs import cleaned_samples, forest_tables, streamed_samples
+from wristflow.plans.inputs import cleaned_samples, forest_tables, topic_messages
 from wristflow.schema import LABEL
 from wristflow.sources.storage import scratch_folder
 from wristflow.sources.tables import load_table
@@ -23,10 +23,7 @@ def score_unlabelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_disagreement_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled samples on which the current model's trees reach no majority."""
-    tables = forest_tables(spark, data_dir)
-    version = tables.current.model_version
-    routed = _unlabelled_samples(spark, data_dir).selectExpr("*", f"{version}L AS model_version")
-    return annotation.without_majority(tables.load([version]).vote(routed))
+    return scoring.split_votes(_unlabelled_samples(spark, data_dir), forest_tables(spark, data_dir))
 
 
 def backfill_missing_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +34,8 @@ def backfill_missing_predictions(spark: SparkSession, data_dir: str) -> DataFram
         ["stamp", "model_version", "predicted_activity", "confidence"],
     )
     logged.selectExpr("*", "false AS backfilled").write.parquet(folder)
-    streamed, tables = streamed_samples(spark, data_dir), forest_tables(spark, data_dir)
-    return scoring.backfill_predictions(streamed, tables, folder)
+    messages, tables = topic_messages(spark, data_dir), forest_tables(spark, data_dir)
+    return scoring.backfill_predictions(messages, tables, folder)
 
 
 def promote_if_better(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wristflow.jobs.statistics import synthesize_folder
 from wristflow.operators import drift, profiling
 from wristflow.operators.correlation import correlations
-from wristflow.plans.inputs import cleaned_samples, statistics_table, streamed_samples
-from wristflow.sources.storage import scratch_folder
+from wristflow.operators.messages import valid_samples
+from wristflow.operators.synthesis import SampleGenerator
+from wristflow.plans.inputs import cleaned_samples, saved_profile, statistics_table, topic_messages
+from wristflow.schema import MEASUREMENTS
+from wristflow.sources.storage import materialize, scratch_folder
 
 
 def publish_sample_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +39,29 @@ def measurement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthesize_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twice as many samples as were cleaned, generated from their saved profile alone."""
-    profile = statistics_table(spark, data_dir, "sample_profile")
     n_samples = 2 * cleaned_samples(spark, data_dir).count()
-    return synthesize_folder(spark, profile, scratch_folder(spark, "synthetic"), n_samples)
+    folder = scratch_folder(spark, "synthetic")
+    return synthesize_folder(saved_profile(spark, data_dir), folder, n_samples)
+
+
+def synthetic_sample_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely equally many generated samples keep each measurement's real distribution."""
+    generator = SampleGenerator.from_profile(saved_profile(spark, data_dir))
+    generated = generator.table(generator.n_source_samples)
+    return drift.measurement_drift(cleaned_samples(spark, data_dir), generated).toDF(
+        "column_name", "n_real", "n_generated", "mean_real", "mean_generated", "ks_distance"
+    )
 
 
 def topic_measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each measurement's distribution on the topic lies from that in the cleaned data."""
-    base, topic = cleaned_samples(spark, data_dir), streamed_samples(spark, data_dir)
-    return drift.measurement_drift(base, topic)
+    # The comparison reads each side twice, and writing the numbers costs less than decoding again.
+    streamed = valid_samples(topic_messages(spark, data_dir)).selectExpr(*MEASUREMENTS)
+    topic = materialize(streamed, "streamed-measurements")
+    return drift.measurement_drift(cleaned_samples(spark, data_dir), topic)
 
 
 def topic_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of categories and activities on the topic against that in the cleaned data."""
-    base, topic = cleaned_samples(spark, data_dir), streamed_samples(spark, data_dir)
-    return drift.category_drift(base, topic)
+    topic = valid_samples(topic_messages(spark, data_dir))
+    return drift.category_drift(cleaned_samples(spark, data_dir), topic)

@@ -66,6 +66,11 @@ FOREST_NODE_DDL = (
 )
 
 
+def select_ddl(rows: DataFrame, ddl: str) -> DataFrame:
+    """The columns of ``rows`` that a schema names, in its order."""
+    return rows.selectExpr(*StructType.fromDDL(ddl).names)
+
+
 def require_sensor_columns(samples: DataFrame) -> DataFrame:
     """Return ``samples``, or raise if a sensor column is absent or has another type."""
     found = dict(samples.dtypes)

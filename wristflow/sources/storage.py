@@ -65,6 +65,12 @@ def stream_files(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return reader.option("maxFileAge", ANY_FILE_AGE).parquet(path)
 
 
+def stream_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Like ``stream_files``, for a folder that its writer may not have created yet."""
+    make_folder(spark, folder)
+    return stream_files(spark, folder, schema)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

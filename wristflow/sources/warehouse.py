@@ -34,6 +34,7 @@ _SQL_TYPES = {
     "timestamp": "TIMESTAMP",
 }
 _WRITE_ATTEMPTS = 3
+_ROWS_PER_TRIP = 5_000
 _MAX_KEY_RANGES = 100_000
 
 
@@ -86,6 +87,11 @@ def session_database(spark: SparkSession, folder: str) -> Database:
     return Database(url) if url else embedded_database(spark, folder)
 
 
+def has_session_database(spark: SparkSession) -> bool:
+    """True if ``session_database`` can give a database that executors reach."""
+    return bool(spark.conf.get(URL_SETTING, None)) or storage.runs_in_one_process(spark)
+
+
 def scratch_table_name(purpose: str) -> str:
     """A table name of its own for one run, so that the run touches no table in use."""
     return f"{purpose}_{uuid.uuid4().hex[:12]}"
@@ -195,7 +201,9 @@ class WarehouseTable:
         """
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             missing = rows if is_empty and attempt == 1 else self._not_stored(rows)
-            writer = missing.coalesce(self.database.connections).write.option("batchsize", 5000)
+            # In key order, a connection's rows fill one page of the index after another.
+            in_order = missing.coalesce(self.database.connections).sortWithinPartitions(*self.key)
+            writer = in_order.write.option("batchsize", _ROWS_PER_TRIP)
             try:
                 writer.jdbc(self.database.url, self.name, "append", dict(self.database.properties))
                 return
@@ -227,7 +235,21 @@ class WarehouseTable:
     def _scan(
         self, spark: SparkSession, source: str, predicates: list[str] | None = None
     ) -> DataFrame:
-        properties = {"fetchsize": "5000", **self.database.properties}
+        properties = {"fetchsize": str(_ROWS_PER_TRIP), **self.database.properties}
         return spark.read.jdbc(
             self.database.url, source, predicates=predicates, properties=properties
         )
+
+
+def replace_numbered(rows: DataFrame, database: Database, name: str) -> WarehouseTable:
+    """Swap a table's content for rows that have no key of their own, keyed by a ``row_no``."""
+    table = WarehouseTable(database, name, ("row_no",))
+    numbered = rows.select(F.monotonically_increasing_id().alias("row_no"), "*")
+    # Written out first, so that a row keeps its number if it has to be sent again.
+    table.replace_all(storage.materialize(numbered, "numbered-rows"))
+    return table
+
+
+def read_numbered(spark: SparkSession, database: Database, name: str) -> DataFrame:
+    """The rows that ``replace_numbered`` stored."""
+    return WarehouseTable(database, name, ("row_no",)).read(spark).drop("row_no")

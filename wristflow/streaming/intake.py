@@ -6,16 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wristflow.operators import profiling
 from wristflow.operators.cleaning import is_clean, keep_labelled
-from wristflow.operators.encoding import FeatureEncoding
 from wristflow.operators.messages import decode_messages, valid_samples
 from wristflow.schema import MESSAGE_DDL, MESSAGE_KEY, SENSOR_DDL
 from wristflow.sources import catalog, storage
+from wristflow.sources.model_store import load_encoding
 from wristflow.sources.staging import stream_staged_samples
 from wristflow.streaming import runner
 
 CLEANED_DDL = f"file_name string, {SENSOR_DDL}"
 DECODED_DDL = f"{MESSAGE_DDL}, status string, {SENSOR_DDL}"
-ENCODED_DDL = "topic_partition bigint, topic_offset bigint, sample_id bigint, features array<double>"
+ENCODED_DDL = (
+    "topic_partition bigint, topic_offset bigint, sample_id bigint, features array<double>"
+)
 
 
 def start_cleaning(
@@ -47,7 +49,7 @@ def start_encoding(
     messages: DataFrame, encoding_path: str, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the features of each valid message, by a saved encoding, with ``ENCODED_DDL``."""
-    features = FeatureEncoding.load(encoding_path).as_array()
+    features = load_encoding(messages.sparkSession, encoding_path).as_array()
     encoded = valid_samples(messages).select(*MESSAGE_KEY, "sample_id", features)
     return runner.append_to_folder(encoded, folder, interval)
 
