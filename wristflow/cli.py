@@ -9,16 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wristflow.functions.hashing import DEFAULT_SEED
-from wristflow.jobs import ingest, retraining, statistics, training
+from wristflow.jobs import experiments, feature_store, ingest, retraining, statistics, training
 from wristflow.operators.annotation import DOUBT_THRESHOLD
 from wristflow.operators.classifier import ForestSettings
 from wristflow.operators.cleaning import POLICIES
-from wristflow.operators.messages import valid_samples
 from wristflow.plans.index import all_queries
-from wristflow.schema import ANNOTATION_DDL, MESSAGE_DDL, PREDICTION_LOG_DDL
+from wristflow.schema import ANNOTATION_DDL
 from wristflow.settings import Settings
 from wristflow.sources import storage
-from wristflow.sources.catalog import read_processed
 from wristflow.sources.model_store import ModelStore
 from wristflow.sources.staging import read_staged_lines
 from wristflow.sources.topic import DEFAULT_TOPIC_NAME, Topic, open_topic
@@ -29,14 +27,20 @@ from wristflow.streaming.producer import Producer
 
 OPTIONS = {
     "archives": {"default": "data/archives", "help": "folder of zip files"},
+    "processed": {"help": "folder of cleaned samples; by default PROCESSED_PATH"},
     "output": {"required": True, "help": "folder to write to"},
     "policy": {"default": "labelled", "choices": sorted(POLICIES), "help": "samples to keep"},
-    "invalid": {"default": "error", "choices": ["error", "keep", "skip"], "help": "null categories"},
+    "invalid": {
+        "default": "error",
+        "choices": ["error", "keep", "skip"],
+        "help": "what becomes of a null category",
+    },
     "models": {"default": "models", "help": "folder of model versions"},
     "trees": {"type": int, "default": ForestSettings.num_trees, "help": "trees in the forest"},
     "depth": {"type": int, "default": ForestSettings.max_depth, "help": "greatest tree depth"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "random seed"},
-    "statistics-table": {"help": "saved profile; by default sample_profile in DB_NAME"},
+    "statistics-table": {"default": "sample_profile", "help": "table of the saved profile"},
+    "statistics-url": {"help": "JDBC URL, if the profile is kept in a SQL database as well"},
     "rows": {"type": int, "required": True, "help": "samples to generate"},
     "rate": {"type": int, "default": Producer.rate, "help": "samples to generate per micro-batch"},
     "first-id": {"type": int, "default": 2**62, "help": "id of the first generated sample"},
@@ -49,16 +53,20 @@ OPTIONS = {
     "streams": {"default": "streams", "help": "folder for the streams' checkpoints and output"},
     "interval": {"default": "1 second", "help": "time between micro-batches"},
     "once": {"action": "store_true", "help": "work off what is there, then stop"},
-    "messages": {"required": True, "help": "Parquet copy of the topic"},
-    "predictions": {"required": True, "help": "Parquet prediction log"},
-    "annotations": {"required": True, "help": "Parquet table of the annotators' labels"},
+    "annotations": {"default": "data/annotations", "help": "folder of the annotators' labels"},
     "feature-store": {"default": "data/feature_store", "help": "folder of corrected samples"},
-    "retrain-every": {"type": float, "default": 3600, "help": "seconds between looks at the store"},
-    "name": {"required": True, "choices": list(all_queries()), "metavar": "QUERY", "help": "%(choices)s"},
+    "retrain-every": {"type": float, "default": 3600, "help": "seconds between looks for labels"},
+    "name": {
+        "required": True,
+        "choices": list(all_queries()),
+        "metavar": "QUERY",
+        "help": "%(choices)s",
+    },
     "data": {"required": True, "help": "folder of Parquet tables"},
 }
-_FOREST = ("models", "trees", "depth", "seed")
-_PRODUCER = ("statistics-table", "topic", "rate", "first-id", "seed", "streams", "interval")
+_TRAINING = ("processed", "models", "trees", "depth", "seed")
+_PROFILE = ("statistics-table", "statistics-url")
+_PRODUCER = (*_PROFILE, "topic", "rate", "first-id", "seed", "streams", "interval")
 _PREDICTOR = ("topic", "models", "jdbc-url", "threshold", "streams", "interval")
 
 
@@ -73,8 +81,14 @@ class Run:
     def path(self, option: str) -> str:
         return self.settings.resolve(getattr(self.options, option))
 
+    def processed(self) -> str:
+        return self.path("processed") if self.options.processed else self.settings.processed
+
     def samples(self) -> DataFrame:
-        return training.read_training_samples(self.spark, self.settings.processed)
+        return training.read_training_samples(self.spark, self.processed())
+
+    def corrections(self) -> DataFrame:
+        return feature_store.read_feature_store(self.spark, self.path("feature_store"))
 
     def models(self) -> ModelStore:
         return ModelStore(self.spark, self.path("models"))
@@ -90,16 +104,22 @@ class Run:
             return Database(self.options.jdbc_url)
         return session_database(self.spark, self.settings.resolve("database"))
 
-    def profile_table(self) -> str:
-        return self.options.statistics_table or f"{self.settings.database}.sample_profile"
+    def profile(self) -> DataFrame:
+        table, url = self.options.statistics_table, self.options.statistics_url
+        if url:
+            return statistics.load_profile(self.spark, table, Database(url))
+        full_name = table if "." in table else f"{self.settings.database}.{table}"
+        return statistics.load_profile(self.spark, full_name)
 
     def interval(self) -> str | None:
         return None if self.options.once else self.options.interval
 
+    def predictor_folder(self) -> str:
+        return f"{self.path('streams')}/predictor"
+
     def producer(self) -> Producer:
         return Producer(
-            self.spark,
-            self.profile_table(),
+            self.profile(),
             self.topic(),
             f"{self.path('streams')}/producer",
             self.options.first_id,
@@ -134,28 +154,29 @@ def load_archives(run: Run) -> None:
     ingest.load_archives(run.spark, run.path("archives"), run.path("output"))
 
 
-@command("policy")
+@command("processed", "policy")
 def clean(run: Run) -> None:
     """Replace the processed folder and its catalog table with the cleaned staging folder."""
     where, policy = run.settings, run.options.policy
     ingest.clean_staging_folder(
-        run.spark, where.staging, where.processed, where.database, where.table, policy
+        run.spark, where.staging, run.processed(), where.database, where.table, policy
     )
 
 
-@command("policy", "interval", "once")
+@command("processed", "policy", "interval", "once")
 def clean_new_files(run: Run) -> None:
     """Clean staged files as they arrive, into a processed folder that no other job writes."""
-    where, policy = run.settings, run.options.policy
+    staging, policy = run.settings.staging, run.options.policy
     intake.start_cleaning(
-        run.spark, where.staging, where.processed, policy, interval=run.interval()
+        run.spark, staging, run.processed(), policy, interval=run.interval()
     ).awaitTermination()
 
 
 @command("output")
 def quarantine(run: Run) -> None:
     """Write the staged records that cleaning cannot read, with place and reason."""
-    ingest.quarantine_records(read_staged_lines(run.spark, run.settings.staging), run.path("output"))
+    lines = read_staged_lines(run.spark, run.settings.staging)
+    ingest.quarantine_records(lines, run.path("output"))
 
 
 @command("jdbc-url")
@@ -165,38 +186,47 @@ def export(run: Run) -> None:
     ingest.export_table(run.spark, f"{database}.{table}", run.database(), table)
 
 
-@command()
+@command("processed", "statistics-url")
 def publish_statistics(run: Run) -> None:
     """Save the processed samples' statistics, quantiles, category shares and profile."""
-    samples = read_processed(run.spark, run.settings.processed)
+    samples, database = run.samples(), run.settings.database
     for name in statistics.STATISTICS:
-        statistics.publish_statistics(samples, run.settings.database, name)
+        statistics.publish_statistics(samples, database, name)
+    if url := run.options.statistics_url:
+        profile = statistics.load_profile(run.spark, f"{database}.sample_profile")
+        statistics.export_profile(profile, Database(url), "sample_profile")
 
 
-@command("statistics-table", "rows", "seed", "output")
+@command(*_PROFILE, "rows", "seed", "output")
 def synthesize(run: Run) -> None:
     """Generate a Parquet folder of samples from the saved profile."""
     rows, seed = run.options.rows, run.options.seed
-    statistics.synthesize_folder(run.spark, run.profile_table(), run.path("output"), rows, seed)
+    statistics.synthesize_folder(run.profile(), run.path("output"), rows, seed)
 
 
-@command("invalid", "output")
+@command("processed", "invalid", "output")
 def index(run: Run) -> None:
     """Write the processed samples with their categories numbered."""
-    indexed = training.index_processed(run.spark, run.settings.processed, run.options.invalid)
+    indexed = training.index_processed(run.spark, run.processed(), run.options.invalid)
     storage.replace_folder(indexed, run.path("output"))
 
 
-@command(*_FOREST)
+@command(*_TRAINING)
 def train(run: Run) -> None:
     """Fit the activity model on the processed samples and put it into service."""
-    training.train_model(run.spark, run.settings.processed, run.path("models"), run.forest())
+    training.train_model(run.spark, run.processed(), run.path("models"), run.forest())
 
 
-@command("models")
+@command("processed", "models")
 def tune(run: Run) -> None:
     """Cross-validate forest sizes and depths and put the best into service."""
-    training.tune_forest(run.samples(), run.models()).show()
+    experiments.tune_forest(run.samples(), run.models()).show()
+
+
+@command("models", "data")
+def export_models(run: Run) -> None:
+    """Write the saved models as the registry and node table of a data folder."""
+    training.export_models(run.models(), run.path("data"))
 
 
 @command(*_PRODUCER, "once")
@@ -212,45 +242,50 @@ def predict(run: Run) -> None:
         run.topic().read(run.spark),
         run.models(),
         predictor.prediction_table(run.database()),
-        f"{run.path('streams')}/predictor",
+        run.predictor_folder(),
         run.options.threshold,
         run.interval(),
     ).awaitTermination()
 
 
-@command("messages", "predictions", "annotations", "feature-store")
+@command("topic", "streams", "annotations", "feature-store")
 def merge_corrections(run: Run) -> None:
     """Append the streamed samples that annotators corrected to the feature store."""
-    retraining.merge_corrections(
-        valid_samples(run.spark.read.schema(MESSAGE_DDL).parquet(run.path("messages"))),
-        run.spark.read.schema(PREDICTION_LOG_DDL).parquet(run.path("predictions")),
-        run.spark.read.schema(ANNOTATION_DDL).parquet(run.path("annotations")),
+    feature_store.merge_corrections(
+        run.topic().content(run.spark),
+        predictor.read_prediction_log(run.spark, run.predictor_folder()),
+        storage.read_folder(run.spark, run.path("annotations"), ANNOTATION_DDL),
         run.path("feature_store"),
     )
 
 
-@command("feature-store", *_FOREST)
+@command("feature-store", *_TRAINING)
 def retrain(run: Run) -> None:
     """Refit with the feature store's corrections; promote the new model only if it is better."""
-    store = retraining.read_feature_store(run.spark, run.path("feature_store"))
-    retraining.retrain(run.samples(), store, run.models(), run.forest())
+    retraining.retrain(run.samples(), run.corrections(), run.models(), run.forest())
+
 
+@command("feature-store", *_TRAINING)
+def catch_up(run: Run) -> None:
+    """Retrain once for each month of corrections that has no recorded run yet."""
+    retraining.catch_up_monthly(run.samples(), run.corrections(), run.models(), run.forest()).show()
 
-@command(*_PRODUCER, *_PREDICTOR, *_FOREST, "feature-store", "retrain-every")
+
+@command(*_PRODUCER, *_PREDICTOR, *_TRAINING, "annotations", "feature-store", "retrain-every")
 def live(run: Run) -> None:
-    """Run producer and predictor together, and retrain whenever the feature store has grown."""
+    """Run producer and predictor together, and retrain whenever annotators have corrected more."""
     application = LiveApplication(
         run.producer(),
         run.samples(),
         run.models(),
         predictor.prediction_table(run.database()),
-        f"{run.path('streams')}/predictor",
+        run.predictor_folder(),
         run.options.threshold,
         run.forest(),
         run.options.interval,
     )
-    store_folder, pause = run.path("feature_store"), run.options.retrain_every
-    application.run(application.watch_feature_store(store_folder, pause))
+    annotations, store = run.path("annotations"), run.path("feature_store")
+    application.run(application.follow_annotations(annotations, store, run.options.retrain_every))
 
 
 @command("name", "data", "output")
@@ -276,11 +311,17 @@ def parser() -> argparse.ArgumentParser:
     return top
 
 
+def _session(name: str) -> SparkSession:
+    """The running session, or a new one with a metastore, so that tables outlive the command."""
+    builder = SparkSession.builder.appName(name).enableHiveSupport()
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
 def main(argv: Sequence[str] | None = None, environment: Mapping[str, str] = os.environ) -> None:
-    """Run one command. Master, catalog and memory are whatever ``spark-submit`` was given."""
+    """Run one command. Master, metastore and memory are whatever ``spark-submit`` was given."""
     options = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wristflow").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"wristflow {options.command}").getOrCreate()
+    spark = _session(f"wristflow {options.command}")
     job, _ = COMMANDS[options.command]
     job(Run(spark, Settings.from_environment(environment), options))

@@ -131,11 +131,12 @@ def value_counts(samples: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
 def category_shares(samples: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
     """Each category value's ``share`` of its activity, and the activity's ``label_share``."""
-    labels = samples.groupBy(LABEL).agg(F.count("*").alias("n_label"))
+    counts = value_counts(samples, columns, [LABEL])
+    # Every sample is counted once per column, so the counts also give the activities' sizes.
+    labels = counts.groupBy(LABEL).agg(F.expr(f"sum(n) DIV {len(columns)} AS n_label"))
     n_total = labels.agg(F.sum("n_label")).scalar()
     return (
-        value_counts(samples, columns, [LABEL])
-        .join(labels, LABEL)
+        counts.join(labels, LABEL)
         .withColumns({"share": F.expr("n / n_label"), "label_share": F.col("n_label") / n_total})
         .drop("n_label")
     )

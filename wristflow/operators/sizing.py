@@ -24,6 +24,14 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return collected
 
 
+def arrow_bounded(rows: DataFrame, bound: int, what: str) -> pa.Table:
+    """Like ``collect_bounded``, but as an Arrow table, which holds many rows more compactly."""
+    collected = rows.limit(bound + 1).toArrow()
+    if len(collected) > bound:
+        raise TooManyRows(f"More than {bound:,} {what}")
+    return collected
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few rows whose exact size the optimizer knows."""
     schema = StructType.fromDDL(ddl)

@@ -171,15 +171,16 @@ class WarehouseTable:
     def _loaded(self, rows: DataFrame) -> Iterator[tuple]:
         """Load ``rows`` into a side table, then open the transaction that takes them from there."""
         spark = rows.sparkSession
-        incoming = replace(self, name=f"{self.name}_incoming")
+        incoming = replace(self, name=scratch_table_name(self.name))
         self.create(spark, rows.schema)
-        if not incoming.create(spark, rows.schema):
+        incoming.create(spark, rows.schema)
+        try:
+            incoming._insert(rows, is_empty=True)
+            with self.database.transaction(spark) as statement:
+                yield incoming.name, statement
+        finally:
             with self.database.transaction(spark) as statement:
-                statement.executeUpdate(f"DELETE FROM {incoming.name}")
-        incoming._insert(rows, is_empty=True)
-        with self.database.transaction(spark) as statement:
-            yield incoming.name, statement
-            statement.executeUpdate(f"DROP TABLE {incoming.name}")
+                statement.executeUpdate(f"DROP TABLE {incoming.name}")
 
     def _holds_rows(self, spark: SparkSession) -> bool | None:
         """Whether the table has any row; None if there is no such table."""
