@@ -1,10 +1,13 @@
-"""Comparing tables regardless of row order and of rounding in the last digits."""
+"""Second opinions on results, and comparing tables regardless of row order and last digits."""
 
+import hashlib
 import math
+from collections import Counter
 from datetime import datetime
 
 import duckdb
 
+from wristflow.schema import LABEL
 from wristflow.sources.tables import TABLES, table_path
 
 
@@ -41,6 +44,28 @@ def assert_same_rows(actual, expected) -> None:
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
+def is_held_out(sample_id: int) -> bool:
+    """The holdout rule, stated without Spark."""
+    return hashlib.md5(f"42:split:{sample_id}".encode()).hexdigest() >= "cccccccd"
+
+
+def fold_of(key: int) -> int:
+    """The rule for three folds, stated without Spark."""
+    return int(hashlib.md5(f"42:fold:{key}".encode()).hexdigest()[:8], 16) % 3
+
+
+def accuracy(rows: list, prediction: str = "predicted_activity", truth: str = LABEL) -> float:
+    return sum(row[prediction] == row[truth] for row in rows) / len(rows)
+
+
+def counted_f1(rows: list, prediction: str = "predicted_activity") -> float:
+    """The support-weighted F1, counted row by row."""
+    true, predicted = (Counter(row[name] for row in rows) for name in (LABEL, prediction))
+    right = Counter(row[LABEL] for row in rows if row[LABEL] == row[prediction])
+    scores = (n * 2 * right[label] / (n + predicted[label]) for label, n in true.items())
+    return sum(scores) / len(rows)
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over a data folder."""
     with duckdb.connect() as connection:

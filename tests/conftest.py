@@ -7,6 +7,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import model_tables, odd_tables, write_data_folder
+from tests.samples import SMALL_FOREST, frame, learnable_samples
+from wristflow.operators.classifier import train_classifier
+from wristflow.sources.catalog import scratch_database
+from wristflow.sources.model_store import ModelStore
+from wristflow.sources.warehouse import embedded_database
 
 # Spark hands timestamps to Python in the process's own zone.
 os.environ["TZ"] = "UTC"
@@ -52,9 +57,55 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def many_blocks(spark):
+def database(spark, tmp_path):
+    """The name of a catalog database of the test's own."""
+    return scratch_database(spark, str(tmp_path / "catalog"))
+
+
+@pytest.fixture(scope="session")
+def warehouse(spark, tmp_path_factory):
+    """An embedded SQL database; each test gives its tables names of its own."""
+    return embedded_database(spark, str(tmp_path_factory.mktemp("warehouse")))
+
+
+@pytest.fixture(scope="session")
+def learnable(spark):
+    return frame(spark, learnable_samples(600))
+
+
+@pytest.fixture(scope="session")
+def good_model(learnable):
+    return train_classifier(learnable, SMALL_FOREST)
+
+
+@pytest.fixture(scope="session")
+def poor_model(spark):
+    """A model that knows one activity only, which no sample of ``learnable`` has."""
+    swimming = learnable_samples(20, activities=["Swim"])
+    return train_classifier(frame(spark, swimming), SMALL_FOREST)
+
+
+@pytest.fixture
+def models(spark, tmp_path):
+    return ModelStore(spark, str(tmp_path / "models"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes settings of the session until the test ends."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_blocks(settings):
     """Keep tiny shuffles from being merged into one partition, as happens with large data."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -2,12 +2,23 @@
 
 import random
 
-from tests.samples import INF, NAN, annotation, at, csv_line, message, prediction, sample, write_file
+from tests.samples import (
+    INF,
+    NAN,
+    annotation,
+    at,
+    csv_line,
+    message,
+    prediction,
+    sample,
+    write_file,
+)
 from wristflow.functions.csv_records import HEADER_LINE
 from wristflow.schema import CATEGORIES, LABEL, MEASUREMENTS
 from wristflow.sources.tables import TABLES
 
-LABELS = ["Sleep", "Sleep", "Walk", "sleep", "Sleep ", " ", "", "null", "a\t B", "ｚ", "𝒳", "it's \\"]
+ODD_LABELS = ["sleep", "Sleep ", " ", "", "null", "a\t B", "ｚ", "𝒳", "it's \\"]
+LABELS = ["Sleep", "Sleep", "Walk", *ODD_LABELS]
 PLACES = ["home", "home", "Home", "", "__unknown", "ｚ", "𝒳", "${x}", None]
 CLASSES = {1: ["Sleep", "Walk", ""], 2: ["Walk", "Sleep"], 3: ["sleep", "Walk", "Sleep", "𝒳"]}
 VALUES = [0.0, -0.0, -1.0, 0.25, 0.5, 5.0, 1e-40, 3e8]
@@ -68,7 +79,8 @@ def _staging_lines(chance) -> list[dict]:
     files = {
         "big.csv": ["", " ", HEADER_LINE, *chance.choices(records, k=120)],
         "no header é+%20.csv": [csv_line(), *records],
-        "marked.csv": ["﻿" + HEADER_LINE, csv_line()],
+        "marked.csv": ["\ufeff" + HEADER_LINE, csv_line()],
+        "_hidden 10:30 [x]*.csv": [HEADER_LINE, csv_line()],
         "header only.csv": [HEADER_LINE],
         "blank.csv": ["", " "],
     }
@@ -82,7 +94,8 @@ def _staging_lines(chance) -> list[dict]:
 
 
 def _messages(chance) -> list[dict]:
-    faults = [{"sample_id": None}, *({"payload": text} for text in (None, "", "{}", "[1]", '{"yaw":'))]
+    payloads = (None, "", "{}", "[1]", '{"yaw":')
+    faults = [{"sample_id": None}, *({"payload": text} for text in payloads)]
     return [
         message(
             offset,
@@ -147,8 +160,8 @@ def model_tables() -> dict[str, list[dict]]:
     nodes = [
         node
         for entry in registry[1:]
-        for tree_no in range(4)
-        for node in _tree(chance, entry["model_version"], tree_no, len(entry["class_labels"]), tree_no)
+        for n in range(4)
+        for node in _tree(chance, entry["model_version"], n, len(entry["class_labels"]), depth=n)
     ]
     return {"model_registry": registry, "forest_nodes": nodes}
 
@@ -167,7 +180,10 @@ def odd_tables() -> dict[str, list[dict]]:
         }
         for number in range(100)
     ]
-    lonely = [sample(900, None, watch_id=77, stamp=None), sample(901, "Only", speed=NAN, stamp=None)]
+    lonely = [
+        sample(900, None, watch_id=77, stamp=None),
+        sample(901, "Only", speed=NAN, stamp=None),
+    ]
     return {
         "watch_samples": [_reading(chance, number) for number in range(400)] + lonely,
         "staging_lines": _staging_lines(chance),

@@ -12,11 +12,13 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wristflow.operators.classifier import ForestSettings
 from wristflow.schema import LABEL, MEASUREMENTS, SENSOR_COLUMNS
 from wristflow.sources.tables import TABLES
 
 START = datetime(2024, 3, 31, 23, 50, tzinfo=timezone.utc)
 NAN, INF = math.nan, math.inf
+SMALL_FOREST = ForestSettings(num_trees=6, max_depth=4)
 
 
 def at(seconds: float = 0, **more) -> datetime:
@@ -60,7 +62,8 @@ def arrow_table(rows: list[dict], ddl: str) -> pa.Table:
 
 def frame(spark, rows: list[dict], table: str = "watch_samples"):
     """Rows as a DataFrame with the schema of one of the data folder's tables."""
-    return spark.createDataFrame(arrow_table(rows, TABLES[table]), StructType.fromDDL(TABLES[table]))
+    ddl = TABLES[table]
+    return spark.createDataFrame(arrow_table(rows, ddl), StructType.fromDDL(ddl))
 
 
 def write_file(path, rows: list[dict], table: str) -> None:
@@ -69,6 +72,11 @@ def write_file(path, rows: list[dict], table: str) -> None:
     pq.write_table(arrow_table(rows, TABLES[table]), path)
 
 
+def as_float32(value: float | None) -> float | None:
+    """A number as it comes back from a 32-bit column."""
+    return pa.scalar(value, pa.float32()).as_py()
+
+
 def csv_line(**fields: str) -> str:
     """A well-formed record with some fields replaced by raw text."""
     plain = {**sample(), "stamp": "2024-01-01 00:00:01", **fields}
@@ -112,7 +120,7 @@ def prediction(prediction_id: int, sample_id: int, **values) -> dict:
     }
 
 
-def annotation(annotation_id: int, sample_id: int, label: str | None, when: datetime = START) -> dict:
+def annotation(annotation_id: int, sample_id: int, label: str | None, when=START) -> dict:
     return {
         "annotation_id": annotation_id,
         "sample_id": sample_id,
@@ -121,6 +129,41 @@ def annotation(annotation_id: int, sample_id: int, label: str | None, when: date
     }
 
 
+def store_entries(rows: list[dict], when: datetime = START) -> list[dict]:
+    """Samples as entries of the feature store."""
+    return [{**row, "annotation_id": row["sample_id"], "annotated_at": when} for row in rows]
+
+
+def version(number: int, promoted_at: datetime | None) -> dict:
+    """The registry's row for a ``stump``."""
+    return {
+        "model_version": number,
+        "trained_at": at(number, days=-1),
+        "promoted_at": promoted_at,
+        "class_labels": ["Left", "Right"],
+    }
+
+
+def stump(model_version: int, feature_name: str, **split) -> list[dict]:
+    """The nodes of a tree with one split, which predicts the side that a sample goes to."""
+    leaf = {
+        "model_version": model_version,
+        "tree_no": 0,
+        "feature_name": "",
+        "threshold": 0.0,
+        "left_values": [],
+        "missing_left": False,
+        "left_no": -1,
+        "right_no": -1,
+    }
+    root = {"feature_name": feature_name, "left_no": 70, "right_no": 5, **split}
+    return [
+        {**leaf, "node_no": 70, "class_shares": [1.0, 0.0]},
+        {**leaf, "node_no": 0, "class_shares": [], **root},
+        {**leaf, "node_no": 5, "class_shares": [0.0, 1.0]},
+    ]
+
+
 def zip_bytes(members: dict[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", compression) as archive:

@@ -14,14 +14,14 @@ from wristflow.operators.annotation import DOUBT_THRESHOLD
 from wristflow.operators.classifier import ForestSettings
 from wristflow.operators.cleaning import POLICIES
 from wristflow.plans.index import all_queries
-from wristflow.schema import ANNOTATION_DDL
+from wristflow.schema import ANNOTATION_DDL, PREDICTION_LOG_DDL
 from wristflow.settings import Settings
 from wristflow.sources import storage
 from wristflow.sources.model_store import ModelStore
 from wristflow.sources.staging import read_staged_lines
 from wristflow.sources.topic import DEFAULT_TOPIC_NAME, Topic, open_topic
 from wristflow.sources.warehouse import Database, session_database
-from wristflow.streaming import intake, predictor
+from wristflow.streaming import intake, monitoring, predictor, runner
 from wristflow.streaming.live import LiveApplication
 from wristflow.streaming.producer import Producer
 
@@ -114,14 +114,14 @@ class Run:
     def interval(self) -> str | None:
         return None if self.options.once else self.options.interval
 
-    def predictor_folder(self) -> str:
-        return f"{self.path('streams')}/predictor"
+    def stream_folder(self, job: str) -> str:
+        return f"{self.path('streams')}/{job}"
 
     def producer(self) -> Producer:
         return Producer(
             self.profile(),
             self.topic(),
-            f"{self.path('streams')}/producer",
+            self.stream_folder("producer"),
             self.options.first_id,
             self.options.rate,
             self.options.seed,
@@ -235,6 +235,21 @@ def generate(run: Run) -> None:
     run.producer().start(run.interval()).awaitTermination()
 
 
+@command("topic", "streams", "interval", "once")
+def decode(run: Run) -> None:
+    """Keep the topic's samples as typed Parquet rows, and its invalid messages in quarantine."""
+    messages, folder = run.topic().read(run.spark), run.stream_folder("decoded")
+    intake.start_decoding(messages, folder, run.interval()).awaitTermination()
+
+
+@command("topic", "streams", "interval", "once")
+def update_statistics(run: Run) -> None:
+    """Fold the topic's labelled samples into the saved statistics."""
+    messages, folder = run.topic().read(run.spark), run.stream_folder("statistics")
+    table = f"{run.settings.database}.sample_statistics"
+    intake.start_statistics_updates(messages, table, folder, run.interval()).awaitTermination()
+
+
 @command(*_PREDICTOR, "once")
 def predict(run: Run) -> None:
     """Classify the topic, save the predictions and queue doubtful samples for annotation."""
@@ -242,18 +257,36 @@ def predict(run: Run) -> None:
         run.topic().read(run.spark),
         run.models(),
         predictor.prediction_table(run.database()),
-        run.predictor_folder(),
+        run.stream_folder("predictor"),
         run.options.threshold,
         run.interval(),
     ).awaitTermination()
 
 
+@command("streams", "annotations", "jdbc-url", "threshold", "interval", "once")
+def monitor(run: Run) -> None:
+    """Follow the predictor's log: queue, latest answers, hourly totals and reported mistakes."""
+    log_path = predictor.prediction_log_path(run.stream_folder("predictor"))
+    log = storage.stream_folder(run.spark, log_path, PREDICTION_LOG_DDL)
+    labels = storage.stream_folder(run.spark, run.path("annotations"), ANNOTATION_DDL)
+    latest = monitoring.latest_prediction_table(run.database())
+    threshold, interval, folder = run.options.threshold, run.interval(), run.stream_folder
+    runner.wait_for_all(
+        [
+            monitoring.start_annotation_queue(log, folder("queue"), threshold, interval),
+            monitoring.start_latest_predictions(log, latest, folder("latest"), interval),
+            monitoring.start_hourly_totals(log, folder("hourly"), threshold, interval),
+            monitoring.start_matching(log, labels, folder("matches"), interval=interval),
+        ]
+    )
+
+
 @command("topic", "streams", "annotations", "feature-store")
 def merge_corrections(run: Run) -> None:
     """Append the streamed samples that annotators corrected to the feature store."""
     feature_store.merge_corrections(
         run.topic().content(run.spark),
-        predictor.read_prediction_log(run.spark, run.predictor_folder()),
+        predictor.read_prediction_log(run.spark, run.stream_folder("predictor")),
         storage.read_folder(run.spark, run.path("annotations"), ANNOTATION_DDL),
         run.path("feature_store"),
     )
@@ -279,7 +312,7 @@ def live(run: Run) -> None:
         run.samples(),
         run.models(),
         predictor.prediction_table(run.database()),
-        run.predictor_folder(),
+        run.stream_folder("predictor"),
         run.options.threshold,
         run.forest(),
         run.options.interval,

@@ -33,11 +33,12 @@ def activity_summary(spark: SparkSession, cleaned: str) -> DataFrame:
 def label_coverage(samples: DataFrame) -> DataFrame:
     """Per watch, how much of its data is labelled and which activity dominates that part."""
     per_label = samples.groupBy("watch_id", LABEL).agg(F.count("*").alias("n"))
+    ranked = f"struct(-n AS rank, {LABEL} AS activity, n)"
     labels = per_label.groupBy("watch_id").agg(
         F.expr("sum(n) AS n_samples"),
         F.expr(f"sum(IF({LABEL} IS NULL, 0, n)) AS n_labelled"),
         F.expr(f"count({LABEL}) AS n_activities"),
-        F.expr(f"min(IF({LABEL} IS NULL, NULL, struct(-n AS rank, {LABEL} AS activity, n))) AS top"),
+        F.expr(f"min({ranked}) FILTER (WHERE {LABEL} IS NOT NULL) AS top"),
     )
     days = samples.groupBy("watch_id").agg(F.count_distinct(utc_date(STAMP)).alias("n_days"))
     return labels.join(days, "watch_id").selectExpr(

@@ -28,7 +28,8 @@ SELECT sample_id, predicted_activity,
        runner_up, margin
 FROM (
     SELECT sample_id, predicted_activity, max(p) - list(p ORDER BY p DESC)[2] AS margin,
-           first(activity ORDER BY p DESC, slot) FILTER (activity != predicted_activity) AS runner_up
+           first(activity ORDER BY p DESC, slot)
+               FILTER (activity != predicted_activity) AS runner_up
     FROM (
         SELECT sample_id, predicted_activity, unnest(probabilities) AS p,
                unnest(class_labels) AS activity, generate_subscripts(class_labels, 1) AS slot

@@ -18,7 +18,8 @@ FROM (
     SELECT model_version, activity, count(*) FILTER (truth = activity) AS n_true,
            count(*) FILTER (predicted_activity = activity) AS n_predicted,
            count(*) FILTER (truth = activity AND predicted_activity = activity) AS n_correct
-    FROM (SELECT DISTINCT model_version, unnest([truth, predicted_activity]) AS activity FROM judged)
+    FROM (SELECT DISTINCT model_version, unnest([truth, predicted_activity]) AS activity
+          FROM judged)
     JOIN judged USING (model_version) GROUP BY model_version, activity)"""
 
 

@@ -5,7 +5,7 @@ from wristflow.schema import CATEGORIES, LABEL, MEASUREMENTS
 
 VOCABULARIES = f"""
 SELECT column_name, category_value,
-       (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category_value) - 1)::INT
+       row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category_value)::INT - 1
            AS category_index,
        count(*) AS n
 FROM {text_values(CLEANED)} WHERE category_value IS NOT NULL GROUP BY column_name, category_value"""

@@ -71,7 +71,7 @@ ACTIVITY_BOUTS = in_utc(
 SELECT watch_id, bout_no, {LABEL}, min(stamp) AS started_at, max(stamp) AS ended_at,
        count(*) AS n_samples
 FROM (
-    SELECT *, (sum(starts) OVER (PARTITION BY watch_id ORDER BY stamp, sample_id))::BIGINT AS bout_no
+    SELECT *, sum(starts) OVER (PARTITION BY watch_id ORDER BY stamp, sample_id)::BIGINT AS bout_no
     FROM (
         SELECT *, CASE WHEN {LABEL} = lag({LABEL}) OVER in_time
                         AND epoch_us(stamp) - lag(epoch_us(stamp)) OVER in_time <= 60000000

@@ -53,14 +53,14 @@ def _stamp(text: str) -> str:
     zone = r"(Z|[+-]\d\d:\d\d)"
     form = rf"\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?{zone}?"
     zoned = f"CASE WHEN regexp_matches({text}, '{zone}$') THEN {text} ELSE {text} || 'Z' END"
-    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN try_cast({zoned} AS TIMESTAMPTZ) END"
+    return f"CASE WHEN {text} SIMILAR TO '{form}' THEN try_cast({zoned} AS TIMESTAMPTZ) END"
 
 
 def _csv_value(name: str) -> str:
     field = f"fields[{SENSOR_COLUMNS.index(name) + 1}]"
     number = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Inf"
     if name in MEASUREMENTS:
-        return f"CASE WHEN regexp_full_match({field}, '{number}') THEN try_cast({field} AS FLOAT) END"
+        return f"CASE WHEN {field} SIMILAR TO '{number}' THEN try_cast({field} AS FLOAT) END"
     return _stamp(field) if name == STAMP else field
 
 

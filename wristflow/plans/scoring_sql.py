@@ -13,7 +13,8 @@ from wristflow.plans.inputs_sql import (
 )
 from wristflow.schema import LABEL
 
-_UNLABELLED = f"SELECT *, {CURRENT_VERSION} AS model_version FROM watch_samples WHERE {LABEL} IS NULL"
+_UNLABELLED = f"""
+SELECT *, {CURRENT_VERSION} AS model_version FROM watch_samples WHERE {LABEL} IS NULL"""
 _NEVER_SCORED = f"""
 SELECT *, {CURRENT_VERSION} AS model_version FROM {LATEST_MESSAGES}
 WHERE sample_id NOT IN (SELECT sample_id FROM prediction_log)"""

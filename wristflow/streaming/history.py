@@ -78,8 +78,8 @@ class History:
 
     def whole_periods(self, spans: Spans) -> Spans:
         """``spans`` widened to the bounds of their periods."""
-        length = self.period_micros
-        return [(first - first % length, last - last % length + length - 1) for first, last in spans]
+        size = self.period_micros
+        return [(first - first % size, last - last % size + size - 1) for first, last in spans]
 
     def add_unseen(self, rows: DataFrame, key: str, batch_id: int) -> Spans:
         """File the rows whose ``key`` has not been seen, once each, and return their spans.
