@@ -331,6 +331,7 @@ def query(run: Run) -> None:
 def parser() -> argparse.ArgumentParser:
     """The parser of all commands and their options."""
     top = argparse.ArgumentParser(prog="wristflow", description=__doc__)
+    top.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
     commands = top.add_subparsers(dest="command", required=True, metavar="command")
     for name, (job, options) in COMMANDS.items():
         sub = commands.add_parser(
@@ -344,10 +345,14 @@ def parser() -> argparse.ArgumentParser:
     return top
 
 
-def _session(name: str) -> SparkSession:
+def _session(options: argparse.Namespace) -> SparkSession:
     """The running session, or a new one with a metastore, so that tables outlive the command."""
-    builder = SparkSession.builder.appName(name).enableHiveSupport()
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    return SparkSession.getActiveSession() or (
+        SparkSession.builder.appName(f"wristflow {options.command}")
+        .config("spark.ui.enabled", options.ui)
+        .enableHiveSupport()
+        .getOrCreate()
+    )
 
 
 def main(argv: Sequence[str] | None = None, environment: Mapping[str, str] = os.environ) -> None:
@@ -355,6 +360,5 @@ def main(argv: Sequence[str] | None = None, environment: Mapping[str, str] = os.
     options = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wristflow").setLevel(logging.INFO)
-    spark = _session(f"wristflow {options.command}")
     job, _ = COMMANDS[options.command]
-    job(Run(spark, Settings.from_environment(environment), options))
+    job(Run(_session(options), Settings.from_environment(environment), options))

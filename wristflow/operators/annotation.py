@@ -13,6 +13,7 @@ from wristflow.functions.clock import HOUR_MICROS, utc_date
 from wristflow.functions.values import position_of_max
 from wristflow.operators.ordering import latest
 from wristflow.operators.registry import labels_in_registry
+from wristflow.operators.sizing import for_summarising
 from wristflow.operators.skew import salted_join
 
 # A prediction is doubtful if its confidence is strictly below this.
@@ -173,6 +174,30 @@ def backlog_by_day(
     )
 
 
+def disputes(annotations: DataFrame) -> DataFrame:
+    """The samples that annotators have given different labels, as candidates for a second opinion.
+
+    The ``latest_label`` is the one that counts elsewhere. The ``majority_label`` was given most
+    often, ties going to the one given last. Repeats of an annotation count once.
+    """
+    order = f"struct({', '.join(ANNOTATION_ORDER)})"
+    return (
+        _answered(annotations)
+        .distinct()
+        .groupBy("sample_id", "corrected_label")
+        .agg(F.expr("count(*) AS n"), F.expr(f"max({order}) AS last_given"))
+        .groupBy("sample_id")
+        .agg(
+            F.expr("sum(n) AS n_annotations"),
+            F.expr("count(*) AS n_labels"),
+            F.expr("max_by(corrected_label, last_given) AS latest_label"),
+            F.expr("max_by(corrected_label, struct(n, last_given)) AS majority_label"),
+            F.expr("max(n) / sum(n) AS majority_share"),
+        )
+        .where("n_labels > 1")
+    )
+
+
 def budget_cutoffs(predictions: DataFrame, percents: Sequence[int] = (1, 5, 10, 25)) -> DataFrame:
     """Per version and activity, the confidence below which each percentage of predictions lies.
 
@@ -181,7 +206,8 @@ def budget_cutoffs(predictions: DataFrame, percents: Sequence[int] = (1, 5, 10,
     group = ("model_version", "predicted_activity")
     distinct = predictions.select("prediction_id", *group, "confidence").distinct()
     cutoffs = F.percentile_approx("confidence", [pct / 100 for pct in percents], 10_000)
-    per_group = distinct.groupBy(*group).agg(F.count("*").alias("n"), cutoffs.alias("cutoffs"))
+    groups = for_summarising(distinct).groupBy(*group)
+    per_group = groups.agg(F.count("*").alias("n"), cutoffs.alias("cutoffs"))
     return per_group.select("*", F.posexplode("cutoffs").alias("slot", "cutoff")).select(
         *group, F.get(F.lit(list(percents)), "slot").alias("budget_pct"), "n", "cutoff"
     )

@@ -18,7 +18,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wristflow.functions.values import finite_sql, text_array
+from wristflow.functions.values import constant, finite_sql, text_array
 from wristflow.operators.features import Vocabularies, by_frequency, collect_values
 from wristflow.schema import CATEGORIES, MEASUREMENTS
 
@@ -69,11 +69,14 @@ def take_census(samples: DataFrame, text_columns: Sequence[str] = CATEGORIES) ->
 
 
 def _indicators(name: str, values: list[str]) -> Column:
-    """Zeros, a one at the value's place, and zeros; cut so that place 0, "unknown", falls off."""
+    """A view on a constant row of zeros with a one in the middle, shifted by the value's place.
+
+    An unknown value has place 0, which leaves the one just out of view.
+    """
+    zeros = [0] * len(values)
     place = F.coalesce(F.array_position(text_array(values), F.col(name)), F.lit(0)).cast("int")
-    zero = F.lit(0.0)
-    padded = F.concat(F.array_repeat(zero, place), F.lit([1.0]), F.array_repeat(zero, len(values)))
-    return F.slice(padded, 2, len(values))
+    row = constant([*zeros, 1, *zeros], "array<double>")
+    return F.slice(row, len(values) + 2 - place, len(values))
 
 
 class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wristflow.functions import json_payloads
+from wristflow.functions.clock import SECOND_MICROS, utc_hour
 from wristflow.functions.values import fields_of
 from wristflow.operators.ordering import latest
 from wristflow.operators.sizing import prefilter
-from wristflow.schema import MESSAGE_KEY, SENSOR_COLUMNS
+from wristflow.schema import MESSAGE_KEY, SENSOR_COLUMNS, STAMP
 from wristflow.sources.storage import materialize
 
 _ENVELOPE = (*MESSAGE_KEY, "published_at", "sample_id")
@@ -35,6 +36,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def sort_out(messages: DataFrame) -> DataFrame:
+    """Like ``decode_messages``, but only the messages that are not ``ok`` keep their payload."""
+    kept_payload = F.expr("IF(status = 'ok', NULL, payload)")
+    return decode_messages(messages).withColumn("payload", kept_payload)
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The typed samples among decoded messages, with their place on the topic."""
     return decoded.where("status = 'ok'").selectExpr(*_ENVELOPE, *SENSOR_COLUMNS)
@@ -60,3 +67,20 @@ def with_latest_sample(wanted: DataFrame, messages: DataFrame) -> DataFrame:
     order = ["published_at", *MESSAGE_KEY]
     samples = valid_samples(prefilter(messages, wanted, "sample_id"))
     return wanted.join(latest(samples, ["sample_id"], order).drop(*order), "sample_id")
+
+
+def health_by_hour(messages: DataFrame) -> DataFrame:
+    """Per UTC hour of publishing: how many messages came, how many were invalid and how late.
+
+    A valid sample's delay runs from its stamp to its publishing, and is negative if the watch's
+    clock is ahead.
+    """
+    delay = f"(unix_micros(published_at) - unix_micros({STAMP})) / {SECOND_MICROS}"
+    hours = decode_messages(messages).groupBy(utc_hour("published_at").alias("hour_start"))
+    return hours.agg(
+        F.expr("count(*) AS n_messages"),
+        F.expr("count_if(status = 'bad_payload') AS n_bad_payload"),
+        F.expr("count_if(status = 'no_key') AS n_no_key"),
+        F.expr(f"avg({delay}) AS mean_delay_seconds"),
+        F.expr(f"max({delay}) AS max_delay_seconds"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wristflow.functions.values import quoted
+from wristflow.operators.sizing import shuffle_tasks
 from wristflow.sources.storage import materialize
 
 
@@ -37,10 +38,12 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 def in_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Add ``block``, which cuts the sorted rows into numbered stretches of about equal size.
 
-    A window over a key and its block is small however large the key is. The cuts come from
-    sampling and can differ between executions, so consume the result once or materialize it.
+    A window over a key and its block is small however large the key is, and each block gets a task
+    of its own, where hashing would pile several onto one. The cuts come from sampling and can
+    differ between executions, so consume the result once or materialize it.
     """
-    return rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
+    blocks = rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
+    return blocks.repartitionById(shuffle_tasks(rows.sparkSession), "block")
 
 
 def total_before(value: str | Column, keys: Sequence[str], order: str = "block") -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wristflow.functions.values import finite, finite_sql, quoted, text_array
+from wristflow.operators.sizing import for_summarising
 from wristflow.schema import CATEGORIES, LABEL, MEASUREMENTS, SENSOR_COLUMNS
 
 QUANTILE_STEPS = 100
@@ -48,7 +49,7 @@ def _sketch_columns(
     structs = ", ".join(
         f"struct('{name}' AS column_name, {fields.format(x=quoted(name))})" for name in columns
     )
-    wide = samples.groupBy(*by).agg(F.expr(f"array({structs})").alias("columns"))
+    wide = for_summarising(samples).groupBy(*by).agg(F.expr(f"array({structs})").alias("columns"))
     return wide.select(*by, F.inline("columns"))
 
 

@@ -1,4 +1,4 @@
-"""Size checks: what may be collected or broadcast, and when a small input should be spread out."""
+"""Size checks: what may be collected or broadcast, and how many tasks an input should have."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 # This many 64-bit keys make a hash table of under 200 MB.
 MAX_BROADCAST_KEYS = 3_000_000
+# A task's summary of one group takes up to some 150 KB, so a merging task reads under 2.5 GB.
+MAX_SUMMARISING_TASKS = 16_000
 
 
 class TooManyRows(ValueError):
@@ -52,6 +54,21 @@ def prefilter(
     return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def for_summarising(rows: DataFrame) -> DataFrame:
+    """Join the splits of a huge input, without a shuffle, ahead of sketches or histograms.
+
+    One task merges all summaries of a group, and every input task sends one. This keeps their
+    number from growing with the data. No row is left out.
+    """
+    return rows.coalesce(MAX_SUMMARISING_TASKS)
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """True if at most half of the cores would get any rows of a scan without shuffles."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wristflow.operators.sizing import shuffle_tasks
+
 ROWS_PER_PIECE = 1_000
 
 # Only this many of the heaviest keys are split. Every other key is joined whole, and is then less
@@ -41,13 +43,10 @@ def salted_join(
     A row falls into one piece of its own side and is copied for each piece of the other, so two
     rows of a key meet in exactly one cell of the grid.
     """
-    spark = left.sparkSession
     heavy = F.broadcast(_heavy_keys(left, right, keys, rows_per_piece))
     cell = [*keys, "left_piece", "right_piece"]
     # A stated number of tasks keeps Spark from merging the cells again for their small input.
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    tasks = shuffle_tasks(left.sparkSession)
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         content = f"xxhash64({', '.join(rows.columns)})"

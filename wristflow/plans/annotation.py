@@ -25,6 +25,11 @@ def select_misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotation.misclassified(*predictions_and_annotations(spark, data_dir))
 
 
+def disputed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples on which annotators disagree, with their latest and their most frequent label."""
+    return annotation.disputes(load_table(spark, data_dir, "annotations"))
+
+
 def annotation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether annotators keep up with the queue day by day, and how long samples wait."""
     return annotation.backlog_by_day(*predictions_and_annotations(spark, data_dir))

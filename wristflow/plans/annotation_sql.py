@@ -47,6 +47,16 @@ WHERE corrected_label != predicted_activity""",
     "annotated_at",
 )
 
+DISPUTES = """
+WITH answers AS (
+    SELECT *, count(*) OVER (PARTITION BY sample_id, corrected_label) AS votes
+    FROM (SELECT DISTINCT * FROM annotations WHERE corrected_label IS NOT NULL))
+SELECT sample_id, count(*) AS n_annotations, count(DISTINCT corrected_label) AS n_labels,
+       last(corrected_label ORDER BY annotated_at, annotation_id) AS latest_label,
+       last(corrected_label ORDER BY votes, annotated_at, annotation_id) AS majority_label,
+       max(votes) / count(*) AS majority_share
+FROM answers GROUP BY sample_id HAVING n_labels > 1"""
+
 DAILY_BACKLOG = f"""
 WITH samples AS (
     SELECT queued_at, CASE WHEN labelled_at IS NOT NULL THEN greatest(labelled_at, queued_at) END

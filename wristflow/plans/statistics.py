@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wristflow.jobs.statistics import synthesize_folder
 from wristflow.operators import drift, profiling
 from wristflow.operators.correlation import correlations
-from wristflow.operators.messages import valid_samples
+from wristflow.operators.messages import health_by_hour, valid_samples
 from wristflow.operators.synthesis import SampleGenerator
 from wristflow.plans.inputs import cleaned_samples, saved_profile, statistics_table, topic_messages
 from wristflow.schema import MEASUREMENTS
@@ -65,3 +65,8 @@ def topic_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of categories and activities on the topic against that in the cleaned data."""
     topic = valid_samples(topic_messages(spark, data_dir))
     return drift.category_drift(cleaned_samples(spark, data_dir), topic)
+
+
+def topic_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's load, invalid messages and delays hour by hour, to spot a failing producer."""
+    return health_by_hour(topic_messages(spark, data_dir))

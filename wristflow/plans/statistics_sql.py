@@ -2,7 +2,13 @@
 
 from itertools import combinations
 
-from wristflow.plans.inputs_sql import CLEANED, VALID_MESSAGES, measurement_values, text_values
+from wristflow.plans.inputs_sql import (
+    CLEANED,
+    DECODED_MESSAGES,
+    VALID_MESSAGES,
+    measurement_values,
+    text_values,
+)
 from wristflow.schema import CATEGORIES, LABEL, MEASUREMENTS
 
 
@@ -57,3 +63,11 @@ FROM (
     FROM (SELECT *, true AS base FROM {text_values(CLEANED)}
           UNION ALL SELECT *, false FROM {text_values(VALID_MESSAGES)})
     WHERE category_value IS NOT NULL GROUP BY column_name, category_value)"""
+
+TOPIC_HEALTH = f"""
+SELECT date_trunc('hour', make_timestamp(epoch_us(published_at))) AS hour_start,
+       count(*) AS n_messages, count(*) FILTER (status = 'bad_payload') AS n_bad_payload,
+       count(*) FILTER (status = 'no_key') AS n_no_key,
+       avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds
+FROM (SELECT *, (epoch_us(published_at) - epoch_us(stamp)) / 1e6 AS delay FROM {DECODED_MESSAGES})
+GROUP BY hour_start"""

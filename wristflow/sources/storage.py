@@ -5,12 +5,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
-ANY_FILE_AGE = "36500d"
+_ANY_FILE_AGE = "36500d"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
@@ -55,14 +56,18 @@ def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(fields).parquet(path).selectExpr(*fields.names)
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A stream of the Parquet files that appear at ``path``.
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file, however old its date.
 
     A backlog is worked off in micro-batches of a few tasks per core, not in one giant batch.
     """
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.option("maxFileAge", ANY_FILE_AGE).parquet(path)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A stream of the Parquet files that appear at ``path``."""
+    return file_stream_reader(spark).schema(schema).parquet(path)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

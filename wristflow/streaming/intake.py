@@ -1,12 +1,11 @@
 """Streams that take in raw data: new CSV files and the topic's messages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wristflow.operators import profiling
 from wristflow.operators.cleaning import is_clean, keep_labelled
-from wristflow.operators.messages import decode_messages, valid_samples
+from wristflow.operators.messages import sort_out, valid_samples
 from wristflow.schema import MESSAGE_DDL, MESSAGE_KEY, SENSOR_DDL
 from wristflow.sources import catalog, storage
 from wristflow.sources.model_store import load_encoding
@@ -25,11 +24,10 @@ def start_cleaning(
     staging_folder: str,
     processed_folder: str,
     policy: str = "labelled",
-    files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Clean each staged file as it arrives and append its samples, with ``CLEANED_DDL``."""
-    samples = stream_staged_samples(spark, staging_folder, files_per_batch)
+    samples = stream_staged_samples(spark, staging_folder)
     return runner.append_to_folder(samples.where(is_clean(policy)), processed_folder, interval)
 
 
@@ -39,9 +37,8 @@ def start_decoding(messages: DataFrame, folder: str, interval: str | None = None
     Typed samples go to ``status=ok``. The other partitions are the quarantine, and only they keep
     the raw payload. One sink writes both, so each message is parsed and committed once.
     """
-    kept_payload = F.expr("IF(status = 'ok', NULL, payload)")
-    decoded = decode_messages(messages).withColumn("payload", kept_payload)
-    writer = decoded.writeStream.format("parquet").partitionBy("status").option("path", folder)
+    by_status = sort_out(messages).writeStream.partitionBy("status")
+    writer = by_status.format("parquet").option("path", folder)
     return runner.start(writer, folder, interval)
 
 
