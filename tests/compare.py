@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 from collections import Counter
 from datetime import datetime
 
@@ -71,7 +72,8 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in TABLES:
             path = table_path(data_dir, name)
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -24,6 +24,16 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         storage.scratch_folder(cluster_session({}), "trial")
 
 
+def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path):
+    for count in (5, 3):
+        assert storage.replace_folder(spark.range(count), str(tmp_path / "result")).count() == count
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            storage.replace_folder(spark.range(1), str(path))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["notes.txt", "result"]
+
+
 def test_a_record_is_written_only_once(spark, tmp_path):
     path = str(tmp_path / "records/1.json")
     assert storage.read_record(spark, path) is None

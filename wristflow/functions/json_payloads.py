@@ -17,7 +17,11 @@ from wristflow.schema import MEASUREMENTS, SENSOR_COLUMNS, STAMP, TEXT_COLUMNS
 
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _FAULT = "_unreadable_payload"
-_READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULT}
+_READ_OPTIONS = {
+    "allowSingleQuotes": False,
+    "allowNonNumericNumbers": False,
+    "columnNameOfCorruptRecord": _FAULT,
+}
 
 _RAW_FIELDS = ", ".join(
     f"{name} {'float' if name in MEASUREMENTS else 'string'}" for name in SENSOR_COLUMNS
@@ -29,15 +33,23 @@ def to_payload() -> Column:
     return F.to_json(F.expr(f"struct({', '.join(SENSOR_COLUMNS)})"), _WRITE_OPTIONS)
 
 
-def parse_payload(payload: str) -> Column:
-    """Parse a payload column into the struct that ``checked_object`` takes.
+def parse_payload(payload: str, special_numbers: bool = False) -> Column:
+    """Parse a payload column. NaN and the infinities are faults unless ``special_numbers``.
 
     ``from_json`` stops after the first value and overlooks anything glued to it. Read as the
     content of a list, such a payload is a syntax error or has a second element.
     """
     wrapped = F.concat(F.lit('{"items":['), F.col(payload), F.lit('],"closed":true}'))
     schema = f"items array<struct<{_RAW_FIELDS}>>, closed boolean, {_FAULT} string"
-    return F.from_json(wrapped, schema, _READ_OPTIONS)
+    options = {**_READ_OPTIONS, "allowNonNumericNumbers": special_numbers}
+    return F.from_json(wrapped, schema, options)
+
+
+def allow_special_numbers(payload: str, parsed: str) -> Column:
+    """The first parse, or a second one where that may have stumbled over ``"NaN"`` or the like."""
+    return F.when(F.isnull(f"{parsed}.{_FAULT}"), F.col(parsed)).when(
+        _spells_numbers_properly(payload), parse_payload(payload, special_numbers=True)
+    )
 
 
 def checked_object(payload: str, parsed: str) -> Column:
@@ -46,7 +58,6 @@ def checked_object(payload: str, parsed: str) -> Column:
     checks = (
         F.expr(f"{parsed}.{_FAULT} IS NULL AND {parsed}.closed AND size({parsed}.items) = 1"),
         F.coalesce(is_stamp(F.expr(f"{item}.{STAMP}")), F.lit(True)),
-        _spells_numbers_properly(payload),
         *(_came_as_string(payload, name, f"{item}.{name}") for name in TEXT_COLUMNS),
     )
     return F.when(reduce(and_, checks), F.expr(item))
@@ -71,11 +82,6 @@ def _came_as_string(payload: str, name: str, text: str) -> Column:
 
 def _spells_numbers_properly(payload: str) -> Column:
     """False for a bare ``NaN`` or a ``"+INF"``, which Spark admits along with ``"NaN"``."""
-    in_doubt = " OR ".join(f"contains({payload}, '{word}')" for word in ("NaN", "INF", "Infinity"))
-    as_texts = F.from_json(
-        F.col(payload),
-        ", ".join(f"{name} string" for name in (*MEASUREMENTS, _FAULT)),
-        {**_READ_OPTIONS, "allowNonNumericNumbers": "false"},
-    )
-    misspelled = F.to_json(as_texts).rlike(rf'"(?:{_FAULT}|[+-]INF|\+Infinity)"')
-    return F.when(F.expr(in_doubt), ~misspelled).otherwise(True)
+    all_texts = ", ".join(f"{name} string" for name in (*MEASUREMENTS, _FAULT))
+    as_texts = F.from_json(F.col(payload), all_texts, _READ_OPTIONS)
+    return ~F.to_json(as_texts).rlike(rf'"(?:{_FAULT}|[+-]INF|\+Infinity)"')

@@ -13,7 +13,7 @@ from wristflow.functions.clock import HOUR_MICROS, utc_date
 from wristflow.functions.values import position_of_max
 from wristflow.operators.ordering import latest
 from wristflow.operators.registry import labels_in_registry
-from wristflow.operators.sizing import for_summarising
+from wristflow.operators.sizing import for_summarising, prefilter
 from wristflow.operators.skew import salted_join
 
 # A prediction is doubtful if its confidence is strictly below this.
@@ -105,7 +105,8 @@ def without_majority(voted: DataFrame) -> DataFrame:
 
 def annotated_predictions(predictions: DataFrame, annotations: DataFrame) -> DataFrame:
     """Each sample's last prediction next to its last label, for samples that have both."""
-    both = latest_predictions(predictions).join(latest_labels(annotations), "sample_id")
+    relevant = prefilter(predictions, annotations, "sample_id")
+    both = latest_predictions(relevant).join(latest_labels(annotations), "sample_id")
     return both.select("sample_id", *_VERDICT, "corrected_label", "annotation_id", "annotated_at")
 
 

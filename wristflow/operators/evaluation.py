@@ -18,6 +18,7 @@ from wristflow.operators.annotation import (
 )
 from wristflow.operators.ordering import earliest, in_blocks, total_before
 from wristflow.operators.registry import labels_in_registry
+from wristflow.operators.sizing import prefilter
 
 _VERSION = ("model_version",)
 _IS_RIGHT = "predicted_activity = true_activity"
@@ -31,7 +32,8 @@ def judge(
     predictions: DataFrame, annotations: DataFrame, columns: Sequence[str] = ("confidence",)
 ) -> DataFrame:
     """Each version's latest prediction for every annotated sample, with its ``true_activity``."""
-    newest = latest_predictions(predictions, ["predicted_activity", *columns], per_version=True)
+    relevant = prefilter(predictions, annotations, "sample_id")
+    newest = latest_predictions(relevant, ["predicted_activity", *columns], per_version=True)
     return newest.join(_truths(annotations), "sample_id")
 
 

@@ -25,11 +25,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The status is ``bad_payload`` if the payload cannot be decoded, else ``no_key`` without a
     ``sample_id``, else ``ok``. Only ``ok`` messages have sensor values.
     """
-    parsed = json_payloads.parse_payload("payload").alias("parsed")
     checked = json_payloads.checked_object("payload", "parsed").alias("checked")
     status = "IF(checked IS NULL, 'bad_payload', IF(sample_id IS NULL, 'no_key', 'ok')) AS status"
     return (
-        messages.select("*", fields_of(F.struct(parsed)))
+        messages.withColumn("parsed", json_payloads.parse_payload("payload"))
+        .withColumn("parsed", json_payloads.allow_special_numbers("payload", "parsed"))
         .select("*", fields_of(F.struct(checked)))
         .selectExpr("*", status, "IF(sample_id IS NULL, NULL, checked) AS sample")
         .selectExpr(*messages.columns, "status", *json_payloads.sample_fields("sample"))

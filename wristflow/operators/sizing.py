@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# This many 64-bit keys make a hash table of under 200 MB.
-MAX_BROADCAST_KEYS = 3_000_000
+# This many 64-bit keys make a hash table of under 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
 # A task's summary of one group takes up to some 150 KB, so a merging task reads under 2.5 GB.
 MAX_SUMMARISING_TASKS = 16_000
 

@@ -13,6 +13,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # By default a file stream ignores files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+# The names of data files, markers, drafts and checksums that a Spark write leaves in its folder.
+_SPARK_OUTPUT = "{part-*,_*,.*.crc}"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -33,14 +35,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def replace_folder(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet in place of the folder's content and return them as written."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write ``rows`` as Parquet in place of an earlier result, and return them as written.
+
+    Spark's overwrite empties the whole folder, so a path that holds anything but the files of a
+    Spark write is refused. A mistyped setting then costs an error and not the data.
+    """
+    if _holds_other_files(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are no earlier result; not replacing it")
+    return _write(rows, path, "overwrite")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
-    return replace_folder(rows, scratch_folder(rows.sparkSession, purpose))
+    return _write(rows, scratch_folder(rows.sparkSession, purpose), "errorifexists")
+
+
+def _write(rows: DataFrame, path: str, mode: str) -> DataFrame:
+    rows.write.mode(mode).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _holds_other_files(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return False
+    from_spark = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(_SPARK_OUTPUT)
+    return len(file_system.listStatus(location, from_spark)) < len(file_system.listStatus(location))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -7,7 +7,7 @@ from wristflow.operators import profiling
 from wristflow.operators.cleaning import is_clean, keep_labelled
 from wristflow.operators.messages import sort_out, valid_samples
 from wristflow.schema import MESSAGE_DDL, MESSAGE_KEY, SENSOR_DDL
-from wristflow.sources import catalog, storage
+from wristflow.sources import storage
 from wristflow.sources.model_store import load_encoding
 from wristflow.sources.staging import stream_staged_samples
 from wristflow.streaming import runner
@@ -67,7 +67,8 @@ def start_statistics_updates(
 
     def update(streamed: DataFrame, _: int) -> None:
         baseline = storage.read_folder(spark, baseline_path, streamed.schema)
-        catalog.save_table(profiling.merge_moments(baseline, streamed), statistics_table)
+        merged = profiling.merge_moments(baseline, streamed)
+        merged.write.insertInto(statistics_table, overwrite=True)
 
     moments = profiling.moments(keep_labelled(valid_samples(messages)))
     writer = moments.writeStream.outputMode("complete").foreachBatch(update)
