@@ -31,9 +31,9 @@ class Census:
     means: list[float]
     vocabularies: Vocabularies
 
-    def encoding(self) -> "FeatureEncoding":
-        """The encoding with these means and the categories' vocabularies."""
-        categories = {name: self.vocabularies[name] for name in CATEGORIES}
+    def encoding(self, max_values: int | None = None) -> "FeatureEncoding":
+        """The encoding with these means, and with each category's most frequent values or all."""
+        categories = {name: self.vocabularies[name][:max_values] for name in CATEGORIES}
         return FeatureEncoding.of(self.means, categories)
 
 

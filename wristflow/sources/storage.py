@@ -45,6 +45,12 @@ def replace_folder(rows: DataFrame, path: str) -> DataFrame:
     return _write(rows, path, "overwrite")
 
 
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write ``rows`` as Parquet in place of the partitions that they lie in; the others stay."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
     return _write(rows, scratch_folder(rows.sparkSession, purpose), "errorifexists")

@@ -1,15 +1,16 @@
-"""What a streaming job remembers of earlier micro-batches, kept as a Parquet table.
+"""What a streaming job remembers of earlier micro-batches, kept as Parquet tables.
 
 Jobs here must recognise a repeat or find a partner however late it comes, so no watermark may let
 them forget anything. Spark's state store would then grow without end and keep a hot key in one
 task. A table costs executors nothing between batches, and batch joins against it get Spark's skew
-handling. It is partitioned by event time, so a batch reads only the stretch of history that its own
-rows touch.
+handling. The tables are partitioned by event time and micro-batch, so a batch opens only the files
+that its own rows can concern, and a replay replaces what its first attempt wrote.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,74 +21,99 @@ from wristflow.sources import storage
 # Stretches of event time, as first and last microsecond.
 Spans = list[tuple[int, int]]
 
-_MAX_PERIODS = 1_000_000
+_WEEK_MICROS = 7 * DAY_MICROS
+# More weeks than lie between the years 1 and 9999.
+_MAX_WEEKS = 1_000_000
+
+
+def week_of(time_column: str) -> Column:
+    """The number of the seven days, counted from the epoch, that hold a time."""
+    at = f"unix_micros({time_column})"
+    return F.expr(f"({at} - pmod({at}, {_WEEK_MICROS})) DIV {_WEEK_MICROS} AS week")
 
 
 @dataclass(frozen=True)
 class History:
-    """Rows with ``schema``, filed by the period of their non-null ``time_column``."""
+    """Rows with ``schema``, each filed once by its ``key`` under its non-null ``time_column``.
+
+    Rows with equal keys must be copies, so that a repeat lies at the same event time. A batch's
+    folder is named after its latest time, so rows that arrive in order meet hardly any old files.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
+    key: str
     time_column: str
-    period_micros: int = 7 * DAY_MICROS
-
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        at, length = f"unix_micros({self.time_column})", self.period_micros
-        period = f"({at} - pmod({at}, {length})) DIV {length}"
-        return rows.selectExpr("*", f"{at} AS event_micros", f"{period} AS period")
 
-    def spans(self, rows: DataFrame) -> Spans:
-        """The time that ``rows`` cover within each period."""
-        bounds = F.min("event_micros"), F.max("event_micros")
-        per_period = self._with_period(rows).groupBy("period").agg(*bounds).drop("period")
-        return [tuple(row) for row in collect_bounded(per_period, _MAX_PERIODS, "periods")]
-
-    def _write(self, rows: DataFrame, *partitions: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partitions).parquet(self.folder)
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """File a micro-batch's rows. A replay replaces what its first attempt wrote."""
-        filed = self._with_period(rows).withColumn("micro_batch", F.lit(batch_id))
-        self._write(filed, "period", "micro_batch")
-
-    def replace_periods(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the periods they lie in, for a table that is never added to."""
-        self._write(self._with_period(rows), "period")
+    def add_unseen(self, rows: DataFrame, batch_id: int) -> Spans:
+        """File those of a micro-batch's rows that are new, and return the time that all cover."""
+        timed = rows.select(
+            "*", week_of(self.time_column), F.unix_micros(self.time_column).alias("event_micros")
+        )
+        bounds = timed.groupBy("week").agg(F.min("event_micros"), F.max("event_micros"))
+        spans = [(first, last) for _, first, last in collect_bounded(bounds, _MAX_WEEKS, "weeks")]
+        if spans:
+            seen = self.read(spans, range(batch_id)).select(self.key)
+            unseen = timed.distinct().join(seen, self.key, "left_anti")
+            place = {"until": F.lit(max(spans)[1]), "micro_batch": F.lit(batch_id)}
+            storage.replace_partitions(unseen.withColumns(place), self.folder, "week", *place)
+        return spans
 
     def read(self, spans: Spans, batches: range) -> DataFrame:
         """What ``batches`` added within ``spans``, and perhaps some rows between the spans."""
-        wanted = {
-            f"period={period}"
+        paths = {
+            f"{self.folder}/week={week}/until={until}"
             for first, last in spans
-            for period in range(first // self.period_micros, last // self.period_micros + 1)
+            for week in range(first // _WEEK_MICROS, last // _WEEK_MICROS + 1)
+            for until in _partition_values(self.spark, f"{self.folder}/week={week}")
+            if until >= first
         }
-        names = wanted.intersection(storage.list_names(self.spark, self.folder))
-        if not names or not batches:
+        if not paths or not batches:
             return storage.no_rows(self.spark, self.schema)
-        ddl = f"{self.schema.toDDL()}, event_micros bigint, period bigint, micro_batch bigint"
-        reader = self.spark.read.schema(ddl).option("basePath", self.folder)
+        ddl = f"{self.schema.toDDL()}, event_micros bigint"
         return (
-            reader.parquet(*(f"{self.folder}/{name}" for name in sorted(names)))
+            self.spark.read.schema(ddl)
+            .option("basePath", self.folder)
+            .parquet(*sorted(paths))
             .where(f"micro_batch BETWEEN {batches[0]} AND {batches[-1]}")
-            .where(f"event_micros BETWEEN {min(spans)[0]} AND {max(last for _, last in spans)}")
+            .where(f"event_micros BETWEEN {min(spans)[0]} AND {max(spans)[1]}")
             .selectExpr(*self.schema.names)
         )
 
-    def whole_periods(self, spans: Spans) -> Spans:
-        """``spans`` widened to the bounds of their periods."""
-        size = self.period_micros
-        return [(first - first % size, last - last % size + size - 1) for first, last in spans]
 
-    def add_unseen(self, rows: DataFrame, key: str, batch_id: int) -> Spans:
-        """File the rows whose ``key`` has not been seen, once each, and return their spans.
+@dataclass(frozen=True)
+class RunningSums:
+    """Sums per ``week`` and ``keys``, saved anew by each micro-batch that adds to the week."""
 
-        Rows with equal keys must be copies, so that a repeat lies at the same event time.
-        """
-        spans = self.spans(rows)
-        if spans:
-            seen = self.read(spans, range(batch_id)).select(key)
-            self.add(rows.distinct().join(seen, key, "left_anti"), batch_id)
-        return spans
+    spark: SparkSession
+    folder: str
+    keys: Sequence[str]
+
+    def add(self, amounts: DataFrame, batch_id: int) -> DataFrame:
+        """Add up a micro-batch's other columns, and return the sums of the weeks that changed."""
+        touched = collect_bounded(amounts.select("week").distinct(), _MAX_WEEKS, "weeks")
+        weeks = [f"{self.folder}/week={row.week}" for row in touched]
+        summed = [name for name in amounts.columns if name not in ("week", *self.keys)]
+        sums = (
+            amounts.union(self._as_before(batch_id, weeks, amounts.schema))
+            .groupBy("week", *self.keys)
+            .agg(*(F.sum(name).alias(name) for name in summed))
+            .withColumn("micro_batch", F.lit(batch_id))
+        )
+        storage.replace_partitions(sums, self.folder, "week", "micro_batch")
+        return self._as_before(batch_id + 1, weeks, amounts.schema)
+
+    def _as_before(self, batch_id: int, weeks: Sequence[str], schema: StructType) -> DataFrame:
+        paths = []
+        for week in weeks:
+            if earlier := [n for n in _partition_values(self.spark, week) if n < batch_id]:
+                paths.append(f"{week}/micro_batch={max(earlier)}")
+        if not paths:
+            return storage.no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*paths).selectExpr(*schema.names)
+
+
+def _partition_values(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name.partition("=")[2]) for name in storage.list_names(spark, folder)]
