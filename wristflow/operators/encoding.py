@@ -8,7 +8,6 @@ and it copes with infinities, wholly missing columns and empty text, on which th
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import fsum
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wristflow.functions.values import constant, finite_sql, text_array
 from wristflow.operators.features import Vocabularies, by_frequency, collect_values
+from wristflow.operators.profiling import value_counts
 from wristflow.schema import CATEGORIES, MEASUREMENTS
 
 
@@ -46,26 +46,16 @@ class Slot(NamedTuple):
 
 
 def take_census(samples: DataFrame, text_columns: Sequence[str] = CATEGORIES) -> Census:
-    """Count the values of ``text_columns`` and average the measurements, in one pass.
+    """Count the values of ``text_columns`` and average the measurements, reading each column once.
 
     A measurement without any finite value gets the mean 0.
     """
-    totals = {"n": "count(*)"}
-    for name in MEASUREMENTS:
-        totals |= {f"{kind}_{name}": f"{kind}({finite_sql(name)})" for kind in ("sum", "count")}
-    per_value = (
-        samples.groupBy(*text_columns)
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
-        .unpivot(list(map(F.expr, totals)), list(text_columns), "column_name", "category_value")
-        .groupBy("column_name", "category_value")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals))
-    )
-    rows = collect_values(per_value, text_columns)
-    # Every sample is counted once under each text column, if only as a null.
-    once = [row for row in rows if row.column_name == text_columns[0]]
-    overall = {name: fsum(row[name] for row in once) for name in totals}
-    means = [overall[f"sum_{name}"] / max(1, overall[f"count_{name}"]) for name in MEASUREMENTS]
-    return Census(int(overall["n"]), means, by_frequency(rows, text_columns))
+    means = ", ".join(f"coalesce(avg({finite_sql(name)}), 0D)" for name in MEASUREMENTS)
+    overall = samples.selectExpr("count(*) AS n", f"array({means}) AS means")
+    both = value_counts(samples, text_columns).unionByName(overall, allowMissingColumns=True)
+    rows = collect_values(both, text_columns)
+    [totals] = (row for row in rows if row.column_name is None)
+    return Census(totals.n, totals.means, by_frequency(rows, text_columns))
 
 
 def _indicators(name: str, values: list[str]) -> Column:

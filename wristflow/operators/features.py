@@ -46,9 +46,8 @@ def vocabulary_table(samples: DataFrame, columns: Sequence[str] = CATEGORIES) ->
 
 
 def collect_values(counts: DataFrame, columns: Sequence[str]) -> list[Row]:
-    """The rows for ``columns`` in a table of value counts, if they are few enough for a model."""
-    wanted = counts.where(F.col("column_name").isin(*columns))
-    return collect_bounded(wanted, MAX_VOCABULARY_VALUES, f"values in {', '.join(columns)}")
+    """The rows of a table that counts the values of ``columns``, if a model can hold that many."""
+    return collect_bounded(counts, MAX_VOCABULARY_VALUES, f"values in {', '.join(columns)}")
 
 
 def by_frequency(counts: Sequence[Row], columns: Sequence[str]) -> Vocabularies:
@@ -62,7 +61,8 @@ def by_frequency(counts: Sequence[Row], columns: Sequence[str]) -> Vocabularies:
 
 def load_vocabularies(table: DataFrame, columns: Sequence[str] = CATEGORIES) -> Vocabularies:
     """The values of ``columns`` in a ``vocabulary_table``, as lists in index order."""
-    return by_frequency(collect_values(table, columns), columns)
+    wanted = table.where(F.col("column_name").isin(*columns))
+    return by_frequency(collect_values(wanted, columns), columns)
 
 
 def fit_vocabularies(samples: DataFrame, columns: Sequence[str] = CATEGORIES) -> Vocabularies:
