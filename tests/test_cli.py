@@ -74,6 +74,10 @@ def test_the_learning_loop(spark, run, rows_in, database, tmp_path):
     assert ModelStore(spark, str(tmp_path / "models")).versions() == [1, 2]
     run("export-models --data tables")
     assert rows_in("tables/model_registry.parquet") == 2
+    run("catch-up --models monthly --trees 1 --depth 1")
+    assert len(list((tmp_path / "monthly/runs").glob("*.json"))) == 2
+    run("tune --models tuned")
+    assert ModelStore(spark, str(tmp_path / "tuned")).versions() == [1]
 
 
 def test_settings_have_defaults_and_follow_the_environment():
