@@ -13,8 +13,6 @@ from wristflow.sources.catalog import scratch_database
 from wristflow.sources.model_store import ModelStore
 from wristflow.sources.warehouse import embedded_database
 
-_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 # Spark hands timestamps to Python in the process's own zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -27,8 +25,6 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        # Tests run many short jobs, on which the JVM's optimising compiler only costs time.
-        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
