@@ -62,7 +62,7 @@ def _write(rows: DataFrame, path: str, mode: str) -> DataFrame:
 
 
 def _holds_other_files(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return False
     from_spark = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(_SPARK_OUTPUT)
@@ -102,40 +102,41 @@ def stream_folder(spark: SparkSession, folder: str, schema: StructType | str) ->
     return stream_files(spark, folder, schema)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is still free."""
-    file_system, old = _locate(spark, source)
-    _, new = _locate(spark, target)
+    file_system, old = locate(spark, source)
+    _, new = locate(spark, target)
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"Cannot move {source} to {target}")
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The visible entries of a small folder; none if it does not exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -144,7 +145,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def read_record(spark: SparkSession, path: str) -> dict | None:
     """The JSON record at ``path``, or None if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -156,8 +157,8 @@ def read_record(spark: SparkSession, path: str) -> dict | None:
 
 def write_record(spark: SparkSession, path: str, record: dict) -> None:
     """Publish a new JSON record. Readers see all of it or nothing, so it can mark finished work."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}.draft")
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(record).encode())
