@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     prose,
     words,
 )
-from wristflow.llm import near_duplicates
+from wristflow.llm import near_duplicates, stars
 from wristflow.llm.minhash import MinHashSettings, shingle_sets, signatures
 from wristflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from wristflow.llm.queries import text_duplicates
@@ -56,7 +56,8 @@ def test_bins_agree_as_often_as_the_sets_are_similar(size):
     assert np.mean(agreement) == pytest.approx(0.75, abs=0.025)
 
 
-def test_chains_loose_groups_and_the_exact_threshold(spark):
+def test_chains_loose_groups_and_the_exact_threshold(spark, monkeypatch):
+    monkeypatch.setattr(stars, "PART_SHINGLES", 2000)
     long, base, exact = words(1, 400), words(2, 200), [f"w{n}" for n in range(44)]
     texts = [" ".join(long[start : start + 100]) for start in range(0, 300, 12)]
     texts += [edited(base, 2 + seed % 6, seed) for seed in range(90)]
@@ -76,13 +77,14 @@ def test_members_unlike_the_centre_are_still_linked_with_each_other(spark):
 
 
 def test_hot_groups_and_passages_give_few_candidates(spark, monkeypatch):
-    compared, confirm = [], near_duplicates._confirm
+    compared = []
 
-    def counting(pairs, sets, percent):
-        compared.append(pairs.select("doc_id", "centre").distinct().count())
-        return confirm(pairs, sets, percent)
+    def counting(work, rows, sets, percent):
+        pairs = F.count_if("is_centre") * F.count_if(~F.col("is_centre"))
+        compared.extend(row[1] for row in rows.distinct().groupBy("star").agg(pairs).collect())
+        return stars.confirm_stars(work, rows, sets, percent)
 
-    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    monkeypatch.setattr(near_duplicates, "confirm_stars", counting)
     texts = [prose(1)] * 500 + [edited(words(2, 200), 1, seed) for seed in range(500)]
     texts += [f"{prose(3, 160)} own{n} {prose(n + 9, 39)}" for n in range(500)]
     groups = near_duplicate_groups(documents(spark, enumerate(texts)))

@@ -3,12 +3,12 @@
 1. Documents with equal shingle sets are represented by one of them.
 2. Each member of a band bucket is compared with the bucket's centre only, so a bucket of ``m``
    documents gives ``m - 1`` candidates. Every link is confirmed on the whole sets.
-3. One star misses links between members that are unlike its centre. Buckets that still span several
-   components therefore get further centres, until no pair across components is left undecided.
+3. One star misses links between members that are unlike its centre. Where a bucket still spans
+   several components, these become centres in turn, until no pair across them is left undecided.
    Counting the shingles that occur in more than one component decides most of those pairs without
    forming them, such as all pairs that merely quote the same passage.
 
-No bucket is capped, and the components are those that comparing all pairs of each bucket gives.
+No bucket is capped, and every link that comparing all pairs of a bucket would find takes effect.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from wristflow.functions.values import quoted
 from wristflow.llm.components import connect, with_root
 from wristflow.llm.minhash import MinHashSettings, shingles, sketch
-from wristflow.operators.sizing import prefilter
+from wristflow.llm.stars import confirm_stars
 from wristflow.sources.storage import materialize
 from wristflow.sources.workspace import SavedTable, Workspace
 
 _DIGEST = ["digest_a", "digest_b"]
-_MORE_CENTRES = 8
+_MEMBER = ["bucket", "doc_id", "n_shingles"]
+_CENTRE_GROWTH = 32
 
 
 def _reaches(percent: int, common: Column, size: str, other_size: str) -> Column:
     """True if two sets with so many ``common`` shingles are similar enough."""
-    return 100 * common.cast("bigint") >= percent * (F.col(size) + F.col(other_size) - common)
+    sizes = F.col(size).cast("bigint") + F.col(other_size)
+    return (100 + percent) * common.cast("bigint") >= percent * sizes
 
 
 def _with_originals(work: Workspace, sketches: DataFrame) -> DataFrame:
@@ -41,8 +43,8 @@ def _with_originals(work: Workspace, sketches: DataFrame) -> DataFrame:
     return joined.withColumn("original", F.coalesce("original", "doc_id"))
 
 
-def _first_stars(work: Workspace, originals: DataFrame) -> DataFrame:
-    """The members of all shared buckets, each with the bucket's centre and size.
+def _spokes(work: Workspace, originals: DataFrame) -> DataFrame:
+    """The members of all buckets but their centres, each with the bucket's centre and size.
 
     The centre is the smallest set. It has the least text of its own, so most members are like it.
     """
@@ -56,41 +58,34 @@ def _first_stars(work: Workspace, originals: DataFrame) -> DataFrame:
     return work.save(members.join(shared.lookup(), "bucket").where("doc_id != centre")).rows
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of ``doc_id`` and ``centre`` whose whole sets are similar enough.
-
-    The centre is joined last, when its rows are heavy enough for Spark to see and split a hot one.
-    """
-    joined = (
-        pairs.select("doc_id", "centre")
-        .distinct()
-        .join(sets, "doc_id")
-        .join(sets.toDF("centre", "others"), "centre")
-        .withColumns({"size": F.size("shingles"), "centre_size": F.size("others")})
+def _around_first_centres(spokes: DataFrame, percent: int) -> DataFrame:
+    """The stars of all buckets, merged by centre, without the spokes whose size rules them out."""
+    in_reach = spokes.where(_reaches(percent, F.col("centre_size"), "n_shingles", "centre_size"))
+    return in_reach.selectExpr(
+        "centre AS star",
+        "stack(2, centre, centre_size, true, doc_id, n_shingles, false) "
+        "AS (doc_id, n_shingles, is_centre)",
     )
-    common = F.size(F.array_intersect("shingles", "others")).cast("bigint")
-    is_link = (100 + percent) * common >= percent * F.expr("bigint(size) + centre_size")
-    return joined.where(is_link).select("doc_id", "centre")
 
 
 def _undecided(work: Workspace, members: DataFrame, roots: SavedTable, percent: int) -> SavedTable:
     """The members of the buckets that span several components.
 
-    ``n_shared`` bounds what a member has in common with any other component. Every pair across
-    components includes an outsider, that is, a member outside the bucket's ``main`` component.
+    ``n_shared`` bounds what a member has in common with any other component, and ``main`` is the
+    component with the most members in the bucket.
     """
-    placed = with_root(members, roots, "doc_id", "component")
+    placed = with_root(members.select(*_MEMBER, "n_shared"), roots, "doc_id", "component")
     buckets = (
         placed.groupBy("bucket", "component")
         .agg(F.count("*").alias("n"), F.min("n_shingles").alias("smallest"))
         .groupBy("bucket")
         .agg(
+            F.count("*").alias("n_components"),
             F.max_by("component", "n").alias("main"),
-            (F.sum("n") - F.max("n")).alias("n_outsiders"),
             F.min("smallest").alias("smallest"),
         )
     )
-    split = work.save(buckets.where("n_outsiders > 0"))
+    split = work.save(buckets.where("n_components > 1"))
     has_chance = _reaches(percent, F.col("n_shared"), "n_shingles", "smallest")
     return work.save(placed.join(split.lookup(), "bucket").where(has_chance).drop("smallest"))
 
@@ -108,39 +103,49 @@ def _count_shared(work: Workspace, members: DataFrame, sets: DataFrame, percent:
     bridges = work.save(spread.where("spans").select("shingle"))
     on_bridges = occurrences.join(bridges.lookup(), "shingle", "left_semi")
     counts = work.save(on_bridges.groupBy("doc_id").agg(F.count("*").alias("n_shared")))
-    counted = members.select("bucket", "doc_id", "n_shingles").join(counts.lookup(), "doc_id")
+    counted = members.select(*_MEMBER).join(counts.lookup(), "doc_id")
     return counted.where(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
 
 
+def _around_components(
+    work: Workspace, members: DataFrame, n_centres: int, percent: int
+) -> DataFrame:
+    """Stars around about ``n_centres`` components of each bucket, beginning with its main one."""
+    lot = f"pmod(xxhash64(component), {2**52}) / {2**52}"
+    turn = F.expr(f"IF(component = main, 0, 1 + {lot} * (n_components - 1)) AS turn")
+    parties = work.save(
+        members.groupBy("bucket", "component", turn).agg(
+            F.min("n_shingles").alias("n_shingles"), F.max("n_shared").alias("n_shared")
+        )
+    ).rows
+    centres = parties.where(F.col("turn") < n_centres).toDF(
+        "bucket", "star", "centre_turn", "centre_size", "centre_shared"
+    )
+    edges = parties.join(SavedTable(centres).lookup(), "bucket").where(
+        F.expr("struct(centre_turn AS turn, star AS component) < struct(turn, component)")
+        & _reaches(percent, F.least("n_shared", "centre_shared"), "n_shingles", "centre_size")
+    )
+    ends = edges.selectExpr("star", "stack(2, star, true, component, false) AS (component, is_centre)")
+    docs = work.save(members.select("component", "doc_id", "n_shingles").distinct()).rows
+    return docs.join(work.save(ends.distinct()).lookup(), "component").drop("component")
+
+
 def _further_stars(
     work: Workspace, members: DataFrame, sets: DataFrame, roots: SavedTable, percent: int
 ) -> SavedTable:
-    """Make ever more outsiders the centres of stars, until no bucket has any left.
+    """Make ever more of a bucket's components the centres of stars, until all have been one.
 
-    A few centres come first because they usually merge a bucket, which spares all the others.
+    The main one comes first because it draws in most of the others, which then need no star.
     """
-    undecided = _undecided(work, members.withColumn("n_shared", F.col("n_shingles")), roots, percent)
-    if not undecided.count:
+    unbounded = members.withColumn("n_shared", F.col("n_shingles"))
+    if not (undecided := _undecided(work, unbounded, roots, percent)).count:
         return roots
-    members = _count_shared(work, undecided.rows, sets, percent)
-    n_centres = _MORE_CENTRES
+    members, n_centres = _count_shared(work, undecided.rows, sets, percent), 1
     while (undecided := _undecided(work, members, roots, percent)).count:
-        has_turn = F.expr(f"pmod(xxhash64(doc_id), {2**31}) / {2**31} * n_outsiders") < n_centres
-        is_centre = has_turn & (F.col("component") != F.col("main"))
-        centres = SavedTable(
-            undecided.rows.where(is_centre)
-            .select("bucket", "doc_id", "component", "n_shingles", "n_shared")
-            .toDF("bucket", "centre", "centre_component", "centre_size", "centre_shared")
-        )
-        pairs = undecided.rows.join(centres.lookup(), "bucket").where(
-            (F.col("component") != F.col("centre_component"))
-            & (~is_centre | (F.col("doc_id") > F.col("centre")))
-            & _reaches(percent, F.least("n_shared", "centre_shared"), "n_shingles", "centre_size")
-        )
-        links = _confirm(pairs, prefilter(sets, undecided.rows, "doc_id"), percent)
-        roots = connect(work, links, roots)
-        members = undecided.rows.where(~is_centre).select(*members.columns)
-        n_centres *= _MORE_CENTRES
+        stars = _around_components(work, undecided.rows, n_centres, percent)
+        roots = connect(work, confirm_stars(work, stars, sets, percent), roots)
+        members = undecided.rows.where(F.col("n_components") > max(2, n_centres))
+        n_centres *= _CENTRE_GROWTH
     return roots
 
 
@@ -163,16 +168,16 @@ def near_duplicate_groups(
         sketched = texts.select("doc_id", sketch(settings).alias("sketch"))
         sketches = work.save(sketched.select("doc_id", "sketch.*")).rows
         usable = _with_originals(work, sketches)
-        spokes = _first_stars(work, usable.where("doc_id = original"))
+        spokes = _spokes(work, usable.where("doc_id = original"))
 
         ends = spokes.select(F.explode(F.array("doc_id", "centre")).alias("doc_id"))
         candidates = texts.join(work.save(ends.distinct()).lookup(), "doc_id", "left_semi")
         sets = work.save(_distinct_sets(candidates, settings)).rows
 
-        in_reach = _reaches(percent, F.col("centre_size"), "n_shingles", "centre_size")
+        links = confirm_stars(work, _around_first_centres(spokes, percent), sets, percent)
         copies = usable.where("doc_id != original").select("doc_id", "original")
-        roots = connect(work, _confirm(spokes.where(in_reach), sets, percent).union(copies))
-        crowded = spokes.where("n_members > 2").select("bucket", "doc_id", "n_shingles")
+        roots = connect(work, links.union(copies))
+        crowded = spokes.where("n_members > 2").select(*_MEMBER)
         roots = _further_stars(work, crowded, sets, roots, percent)
 
         groups = with_root(sketches.select("doc_id", "n_shingles"), roots, "doc_id", "component_id")
