@@ -6,11 +6,13 @@ with room for it. Groups do not communicate, and a task holds only one tree and
 """
 
 import math
+import os
 import zlib
 from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +29,8 @@ from wristflow.operators.sizing import shuffle_tasks
 
 _ID_BYTES = 4
 _PIECE_DDL = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_TEXTS_PER_CALL = 4096
+_TEXTS_PER_CALL = 128
+_DIVIDER = b" \x01 "
 
 
 @dataclass(frozen=True)
@@ -84,14 +87,25 @@ def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], tuple[np.nd
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # A task has one core, so the library's own threads would only compete with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+    def one_by_one(texts: list[bytes]) -> list[bytes]:
+        decoded = [text.decode() for text in texts]
+        encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    [divider_ids] = one_by_one([_DIVIDER])
+
+    def as_one_text(words: list[bytes]) -> list[bytes]:
+        """Spare the cost per call, unless the divider's ids also turn up within a word."""
+        parts = one_by_one([_DIVIDER.join(words)])[0].split(divider_ids) if divider_ids else []
+        is_sound = len(parts) == len(words) and not any(len(part) % _ID_BYTES for part in parts)
+        return parts if is_sound else one_by_one(words)
 
     def packed_ids(texts: list[bytes]) -> list[bytes]:
-        ids = []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode() for text in texts[first : first + _TEXTS_PER_CALL]]
-            encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        return ids
+        calls = (texts[n : n + _TEXTS_PER_CALL] for n in range(0, len(texts), _TEXTS_PER_CALL))
+        return list(chain.from_iterable(map(as_one_text if by_word else one_by_one, calls)))
 
     memo = batches.Memo(packed_ids)
 
