@@ -4,8 +4,9 @@ A neighbour of a neighbour is likely to be a neighbour. Every pass joins the edg
 node, the *pivot*, with the vectors at their far ends, compares those with each other, and merges the
 better pairs into the graph. Pairs of two edges that have met before are skipped.
 
-Pivots are handled in hash blocks of bounded size, and a vector is sent to a block once however many
-pivots need it there. A hub brings only a sample of its incoming edges to a pass, as the method asks.
+Pivots are handled in hash blocks of bounded size. A vector is sent to a block once, however many
+pivots need it there, and in half precision, which is enough to choose links. A hub brings only a
+sample of its incoming edges to a pass, as the method asks.
 """
 
 import math
@@ -42,7 +43,7 @@ class DescentSettings:
 
 def block_count(vectors: DistinctVectors, degree: int) -> int:
     """So many blocks that the vectors around one block's nodes fit a task, and no core idles."""
-    node_bytes = 2 * degree * (4 * vectors.dimension + 64)
+    node_bytes = 2 * degree * (2 * vectors.dimension + 64)
     cores = vectors.nodes.sparkSession.sparkContext.defaultParallelism
     for_cores = min(cores, math.ceil(vectors.n_nodes / _LEAST_BLOCK_NODES))
     return max(1, for_cores, math.ceil(vectors.n_nodes * node_bytes / _BLOCK_BYTES))
@@ -62,6 +63,25 @@ def _lists(nodes, neighbours: np.ndarray, scores: np.ndarray, offsets: np.ndarra
     return pa.table(columns, ["node", "neighbours", "scores"])
 
 
+def _in_half_precision(nodes: DataFrame) -> DataFrame:
+    """``node`` and the bytes of its ``vector``, scaled so that no number of any vector exceeds 1."""
+    extremes = nodes.selectExpr("max(greatest(array_max(vector), -array_min(vector)))")
+    largest = float(extremes.first()[0])
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        values, offsets = batches.from_lists(vectors)
+        halves = (values.astype(float) / largest).astype(np.float16)
+        return batches.to_binaries(halves, 2 * offsets).cast(pa.binary())
+
+    return nodes.select("node", pack("vector").alias("vector"))
+
+
+def _unpack(vectors: pa.ChunkedArray) -> np.ndarray:
+    halves = batches.raw_bytes(vectors.combine_chunks())[0].view(np.float16)
+    return halves.astype(np.float32).reshape(len(vectors), -1)
+
+
 def _random_start(points: DataFrame, n_nodes: int, settings: DescentSettings) -> DataFrame:
     """Offer each node the nearer ones of two small random groups that it is dealt into."""
     n_groups = math.ceil(n_nodes / (2 * settings.degree))
@@ -70,7 +90,7 @@ def _random_start(points: DataFrame, n_nodes: int, settings: DescentSettings) ->
 
     def nearer(group: pa.Table) -> pa.Table:
         group = group.sort_by("node")
-        nodes, vectors = group["node"].to_numpy(), batches.to_matrix(group["vector"])
+        nodes, vectors = group["node"].to_numpy(), _unpack(group["vector"])
         scores = vectors @ vectors.T
         np.fill_diagonal(scores, -np.inf)
         best = np.argsort(-scores, axis=1, kind="stable")[:, : min(wanted, len(nodes) - 1)]
@@ -93,7 +113,7 @@ def _compare_around_pivots(block: pa.Table) -> pa.Table:
     """Offer each member of each pivot its best fellow members, if they beat its worst neighbour."""
     block = block.sort_by("node")
     nodes, floors = block["node"].to_numpy(), block["floor"].to_numpy()
-    vectors = batches.to_matrix(block["vector"])
+    vectors = _unpack(block["vector"])
     routes = block["routes"].combine_chunks()
     pivots, is_new = (field.to_numpy(zero_copy_only=False) for field in routes.flatten().flatten())
     members = batches.owners(batches.offsets_of(routes.value_lengths().to_numpy()))
@@ -144,7 +164,7 @@ def _neighbours_of_neighbours(
         .agg(F.collect_list(F.struct("pivot", "is_new")).alias("routes"))
     )
     floors = graph.selectExpr("node", f"coalesce(get(scores, {degree - 1}), float('-inf')) AS floor")
-    members = routes.join(floors, "node").join(points, "node")
+    members = routes.join(points.join(floors, "node"), "node")
     return by_block(members).applyInArrow(_compare_around_pivots, _LISTS_DDL)
 
 
@@ -182,18 +202,15 @@ def neighbour_graph(
     random first neighbours, which keep far-apart clusters connected.
     """
     degree, n_blocks = settings.degree, block_count(vectors, settings.degree)
-    largest = "max(greatest(array_max(vector), -array_min(vector)))"
-    scale = float(vectors.nodes.selectExpr(largest).first()[0])
-    scaled = F.transform("vector", lambda x: (x / scale).cast("float")).alias("vector")
-    points = work.save(vectors.nodes.select("node", scaled)).rows
-
+    points = work.save(_in_half_precision(vectors.nodes)).rows
     offers = _random_start(points, vectors.n_nodes, settings)
     graph = first = work.save(_merge(None, offers, n_blocks, degree)).rows
     for number in range(settings.max_passes):
         offers = _neighbours_of_neighbours(graph, points, n_blocks, degree, settings.seed + number)
         graph = work.save(_merge(graph, offers, n_blocks, degree)).rows
-        new, edges = graph.selectExpr("sum(size(array_remove(is_new, false)))", "sum(size(is_new))").first()
-        if new <= settings.settled_share * edges:
+        ages = graph.select(F.explode("is_new").alias("is_new"))
+        n_new, n_edges = ages.agg(F.count_if("is_new"), F.count("*")).first()
+        if n_new <= settings.settled_share * n_edges:
             break
 
     edges = graph.selectExpr("node", "inline(arrays_zip(neighbours, scores)) AS (neighbour, score)")
