@@ -13,14 +13,15 @@ import numpy as np
 
 from wristflow.llm import batches
 
-_BLOCKS = 4
-_LEAST_DIMENSION = 32
+_BLOCKS = 3
+_LEAST_DIMENSION = 33
 # With this many directions per code and vector, unrelated vectors seldom share a filter.
-_DIRECTIONS_PER_VECTOR = 4096
+_DIRECTIONS_PER_VECTOR = 256
 # The caps are as high as lets this share of all directions in space pass some filter of a code.
-_COVERED_SHARE = 0.5
-_TRIALS = 4000
-_VECTORS_AT_ONCE = 1024
+# Lower caps need fewer codes, but some vectors then pass hundreds of nearly equal filters.
+_COVERED_SHARE = 0.15
+_TRIALS = 8000
+_VECTORS_AT_ONCE = 512
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -107,10 +108,12 @@ def design_filters(
     one, aside = unit_rows(random.standard_normal((2, _TRIALS, _width(dimension))))
     aside = unit_rows(aside - one * (one * aside).sum(axis=1, keepdims=True))
     other = threshold * one + math.sqrt(1 - threshold**2) * aside
-    reach = _word_scores(one, code).max(axis=2).sum(axis=1)
-    height = float(np.quantile(reach, 1 - _COVERED_SHARE))
-    lists = [set(zip(*list_decode(side, code, height))) for side in (one, other)]
-    caught = len({row for row, _ in lists[0] & lists[1]}) / _TRIALS
+    trials = np.array_split(np.stack([one, other]), _TRIALS // _VECTORS_AT_ONCE, axis=1)
+    reach = [_word_scores(some, code).max(axis=2).sum(axis=1) for some, _ in trials]
+    height, caught = float(np.quantile(np.concatenate(reach), 1 - _COVERED_SHARE)), 0.0
+    for sides in trials:
+        lists = [set(zip(*list_decode(side, code, height))) for side in sides]
+        caught += len({row for row, _ in lists[0] & lists[1]}) / _TRIALS
     if caught < 0.005:
         raise ValueError(f"A cosine of {threshold} is too low for these filters")
     n_codes = math.ceil(math.log(miss_rate) / math.log1p(-caught))
