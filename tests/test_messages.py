@@ -103,3 +103,12 @@ def test_an_address_names_a_kafka_topic_or_a_folder():
     assert topic.open_topic("kafka://a:1,b:2/raw") == topic.KafkaTopic("a:1,b:2", "raw")
     assert topic.open_topic("kafka://a:1").name == topic.DEFAULT_TOPIC_NAME
     assert topic.open_topic("s3a://bucket/topic") == topic.FolderTopic("s3a://bucket/topic")
+
+
+def test_a_payload_cannot_break_out_of_its_wrapper(spark):
+    # These payloads are made up to close the list that the decoder reads them in.
+    seal = '{"_payload_seal":"0"}'
+    forged = ['{}],"x":[1', '{}],"closed":true}', '{}],"items":[{},{}', f"{{}},{seal}]}}"]
+    rows = [message(n, sample(n), payload=text) for n, text in enumerate([*forged, seal])]
+    decoded = decode_messages(frame(spark, rows, "topic_messages")).orderBy("sample_id")
+    assert [row.status for row in decoded.collect()] == ["bad_payload"] * len(forged) + ["ok"]

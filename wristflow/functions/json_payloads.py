@@ -17,6 +17,7 @@ from wristflow.schema import MEASUREMENTS, SENSOR_COLUMNS, STAMP, TEXT_COLUMNS
 
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _FAULT = "_unreadable_payload"
+_SEAL = "_payload_seal"
 _READ_OPTIONS = {
     "allowSingleQuotes": False,
     "allowNonNumericNumbers": False,
@@ -36,11 +37,14 @@ def to_payload() -> Column:
 def parse_payload(payload: str, special_numbers: bool = False) -> Column:
     """Parse a payload column. NaN and the infinities are faults unless ``special_numbers``.
 
-    ``from_json`` stops after the first value and overlooks anything glued to it. Read as the
-    content of a list, such a payload is a syntax error or has a second element.
+    ``from_json`` stops after the first value and overlooks anything glued to it. So the payload is
+    read as the middle of a list between two seals. It cannot close that list and forge a seal,
+    because the seals carry its own digest.
     """
-    wrapped = F.concat(F.lit('{"items":['), F.col(payload), F.lit('],"closed":true}'))
-    schema = f"items array<struct<{_RAW_FIELDS}>>, closed boolean, {_FAULT} string"
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), F.md5(payload), F.lit('"}'))
+    items = (seal, F.lit(","), F.col(payload), F.lit(","), seal)
+    wrapped = F.concat(F.lit('{"items":['), *items, F.lit("]}"))
+    schema = f"items array<struct<{_RAW_FIELDS}, {_SEAL} string>>, {_FAULT} string"
     options = {**_READ_OPTIONS, "allowNonNumericNumbers": special_numbers}
     return F.from_json(wrapped, schema, options)
 
@@ -54,9 +58,10 @@ def allow_special_numbers(payload: str, parsed: str) -> Column:
 
 def checked_object(payload: str, parsed: str) -> Column:
     """The payload's object, for ``sample_fields``; null unless the payload is decodable."""
-    item = f"get({parsed}.items, 0)"
+    before, item, after = (f"get({parsed}.items, {place})" for place in range(3))
     checks = (
-        F.expr(f"{parsed}.{_FAULT} IS NULL AND {parsed}.closed AND size({parsed}.items) = 1"),
+        F.expr(f"{parsed}.{_FAULT} IS NULL AND size({parsed}.items) = 3"),
+        F.expr(f"{before}.{_SEAL} = {after}.{_SEAL} AND {after}.{_SEAL} = md5({payload})"),
         F.coalesce(is_stamp(F.expr(f"{item}.{STAMP}")), F.lit(True)),
         *(_came_as_string(payload, name, f"{item}.{name}") for name in TEXT_COLUMNS),
     )
