@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wristflow.operators import classifier
 from wristflow.operators.annotation import DOUBT_THRESHOLD, latest_labels
 from wristflow.operators.classifier import ForestSettings
+from wristflow.operators.encoding import Census
 from wristflow.operators.messages import with_latest_sample
 from wristflow.schema import FEATURES, LABEL
 from wristflow.sources import storage
@@ -40,7 +41,8 @@ def learn_actively(
     models = ModelStore(spark, folder)
     waiting = pool.selectExpr("*", "double(NULL) AS last_confidence", "int(NULL) AS picked_round")
     picks: list[DataFrame] = []
-    model = _model_after(picks, samples, models, settings)
+    census = classifier.training_census(samples)
+    model = _model_after(picks, samples, census, models, settings)
     for number in range(1, max_rounds + 1):
         path = f"{folder}/picks/{number}"
         if number + 1 not in models.versions():
@@ -55,13 +57,19 @@ def learn_actively(
         if picked.isEmpty():
             break
         picks.append(picked)
-        model = _model_after(picks, samples, models, settings)
+        census += classifier.training_census(picked)
+        model = _model_after(picks, samples, census, models, settings)
+    models.promote(len(picks) + 1)
     whole_pool = reduce(DataFrame.union, picks, waiting)
     return classifier.with_predictions(whole_pool, final_prediction=model)
 
 
 def _model_after(
-    picks: Sequence[DataFrame], samples: DataFrame, models: ModelStore, settings: ForestSettings
+    picks: Sequence[DataFrame],
+    samples: DataFrame,
+    census: Census,
+    models: ModelStore,
+    settings: ForestSettings,
 ) -> PipelineModel:
     """The forest that has learned these picks: as an earlier run saved it, or else fitted now."""
     version = len(picks) + 1
@@ -69,6 +77,6 @@ def _model_after(
         return models.load(version)
     columns = ("string(sample_id) AS sample_id", *FEATURES, LABEL)
     parts = (part.selectExpr(*columns) for part in (samples, *picks))
-    model = classifier.train_classifier(reduce(DataFrame.union, parts), settings)
-    models.publish(model)
+    model = classifier.train_classifier(reduce(DataFrame.union, parts), settings, census)
+    models.save(model)
     return model

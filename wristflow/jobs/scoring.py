@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wristflow.functions.values import constant
 from wristflow.operators.annotation import without_majority
-from wristflow.operators.evaluation import overall_scores
+from wristflow.operators.evaluation import LEAST_GAIN, overall_scores
 from wristflow.operators.messages import with_latest_sample
 from wristflow.operators.registry import registry_versions
 from wristflow.operators.sizing import local_frame
@@ -22,9 +22,6 @@ PREDICTION_TABLE_DDL = (
     "confidence double, backfilled boolean"
 )
 
-# A gain in weighted F1 up to this is taken for rounding, not for improvement.
-_LEAST_GAIN = 1e-9
-
 
 class HoldoutScore(NamedTuple):
     """How a forest did on a holdout. The measures are None if that was empty."""
@@ -106,7 +103,7 @@ def promote_waiting_models(
     serving, promoted_at = start.model_version, {}
     for candidate in waiting:
         candidate_f1, serving_f1 = scores[candidate].weighted_f1, scores[serving].weighted_f1
-        if candidate_f1 is not None and candidate_f1 - serving_f1 > _LEAST_GAIN:
+        if candidate_f1 is not None and candidate_f1 - serving_f1 > LEAST_GAIN:
             serving, promoted_at[candidate] = candidate, now + len(promoted_at)
 
     registry = [

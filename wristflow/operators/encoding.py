@@ -6,8 +6,10 @@ then one indicator per known value of each category. It equals a chain of MLlib'
 and it copes with infinities, wholly missing columns and empty text, on which those stages fail.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import add
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
@@ -18,23 +20,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wristflow.functions.values import constant, finite_sql, text_array
-from wristflow.operators.features import Vocabularies, by_frequency, collect_values
+from wristflow.operators.features import (
+    Vocabularies,
+    assemble,
+    by_frequency,
+    collect_values,
+    indicator_vectors,
+    tally,
+)
 from wristflow.operators.profiling import value_counts
 from wristflow.schema import CATEGORIES, MEASUREMENTS
 
+# Longer vectors are built sparse. The values are the same either way.
+_DENSE_SLOTS = 128
+
 
 @dataclass(frozen=True)
 class Census:
-    """What an encoding needs to know of the training samples."""
+    """What an encoding needs to know of the training samples. Two of them can be added."""
 
     n_samples: int
-    means: list[float]
-    vocabularies: Vocabularies
+    sums: list[float]
+    n_finite: list[int]
+    counts: dict[str, Counter]
+
+    def __add__(self, other: "Census") -> "Census":
+        return Census(
+            self.n_samples + other.n_samples,
+            list(map(add, self.sums, other.sums)),
+            list(map(add, self.n_finite, other.n_finite)),
+            {name: counts + other.counts[name] for name, counts in self.counts.items()},
+        )
 
-    def encoding(self, max_values: int | None = None) -> "FeatureEncoding":
-        """The encoding with these means, and with each category's most frequent values or all."""
-        categories = {name: self.vocabularies[name][:max_values] for name in CATEGORIES}
-        return FeatureEncoding.of(self.means, categories)
+    def vocabulary(self, column: str) -> list[str]:
+        return by_frequency(self.counts[column])
+
+    def encoding(self) -> "FeatureEncoding":
+        """The encoding with every category value. A wholly missing measurement has the mean 0."""
+        means = [total / max(n, 1) for total, n in zip(self.sums, self.n_finite)]
+        return FeatureEncoding.of(means, {name: self.vocabulary(name) for name in CATEGORIES})
 
 
 class Slot(NamedTuple):
@@ -46,16 +70,17 @@ class Slot(NamedTuple):
 
 
 def take_census(samples: DataFrame, text_columns: Sequence[str] = CATEGORIES) -> Census:
-    """Count the values of ``text_columns`` and average the measurements, reading each column once.
-
-    A measurement without any finite value gets the mean 0.
-    """
-    means = ", ".join(f"coalesce(avg({finite_sql(name)}), 0D)" for name in MEASUREMENTS)
-    overall = samples.selectExpr("count(*) AS n", f"array({means}) AS means")
+    """Count the values of ``text_columns`` and sum the measurements, reading each column once."""
+    values = list(map(finite_sql, MEASUREMENTS))
+    overall = samples.selectExpr(
+        "count(*) AS n",
+        f"array({', '.join(f'coalesce(sum({value}), 0D)' for value in values)}) AS sums",
+        f"array({', '.join(f'count({value})' for value in values)}) AS n_finite",
+    )
     both = value_counts(samples, text_columns).unionByName(overall, allowMissingColumns=True)
     rows = collect_values(both, text_columns)
     [totals] = (row for row in rows if row.column_name is None)
-    return Census(totals.n, totals.means, by_frequency(rows, text_columns))
+    return Census(totals.n, totals.sums, totals.n_finite, tally(rows, text_columns))
 
 
 def _indicators(name: str, values: list[str]) -> Column:
@@ -92,20 +117,34 @@ class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):
             *(Slot(name, value=value) for name in CATEGORIES for value in vocabularies[name]),
         ]
 
-    def as_array(self) -> Column:
-        """The features as an ``array<double>`` column."""
-        vocabularies = self.getOrDefault(self.vocabularies)
+    def _measurements(self) -> Column:
         filled = ", ".join(
             f"coalesce({finite_sql(name)}, {mean!r}D)"
             for name, mean in zip(MEASUREMENTS, self.getOrDefault(self.means), strict=True)
         )
+        return F.expr(f"array({filled})")
+
+    def as_array(self) -> Column:
+        """The features as an ``array<double>`` column."""
+        vocabularies = self.getOrDefault(self.vocabularies)
         indicators = (_indicators(name, vocabularies[name]) for name in CATEGORIES)
-        return F.concat(F.expr(f"array({filled})"), *indicators).alias("features")
+        return F.concat(self._measurements(), *indicators).alias("features")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        size = {"ml_attr": {"num_attrs": len(self.slots())}}
-        vector = array_to_vector(self.as_array())
-        return dataset.select("*", vector.alias("features", metadata=size))
+        n_slots = len(self.slots())
+        if n_slots <= _DENSE_SLOTS:
+            dense = array_to_vector(self.as_array())
+            return dataset.select("*", _sized(dense, "features", n_slots))
+        vocabularies = self.getOrDefault(self.vocabularies)
+        filled = {name: vocabularies[name] for name in CATEGORIES if vocabularies[name]}
+        numbers = _sized(array_to_vector(self._measurements()), "numbers", len(MEASUREMENTS))
+        parts = indicator_vectors(dataset, filled).select("*", numbers)
+        whole = assemble(parts, ["numbers", *(f"{name}_vector" for name in filled)])
+        return whole.select(*dataset.columns, _sized(F.col("features"), "features", n_slots))
+
+
+def _sized(vector: Column, name: str, n_slots: int) -> Column:
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": n_slots}})
 
 
 class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):

@@ -20,6 +20,9 @@ from wristflow.operators.ordering import earliest, in_blocks, total_before
 from wristflow.operators.registry import labels_in_registry
 from wristflow.operators.sizing import prefilter
 
+# A gain in weighted F1 up to this is taken for rounding, not for improvement.
+LEAST_GAIN = 1e-9
+
 _VERSION = ("model_version",)
 _IS_RIGHT = "predicted_activity = true_activity"
 

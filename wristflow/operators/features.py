@@ -3,15 +3,10 @@
 ``encoding.FeatureEncoder`` is the fused form of these steps that the classifier uses.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.ml.feature import (
-    OneHotEncoder,
-    StringIndexerModel,
-    Tokenizer,
-    VectorAssembler,
-    VectorIndexer,
-)
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,6 +22,8 @@ MAX_VOCABULARY_VALUES = 100_000
 
 Vocabularies = dict[str, list[str]]
 
+_WHITE_SPACE = " \t\n\x0b\f\r"
+
 
 def _present_value_counts(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     return value_counts(samples, columns).where("category_value IS NOT NULL")
@@ -50,19 +47,25 @@ def collect_values(counts: DataFrame, columns: Sequence[str]) -> list[Row]:
     return collect_bounded(counts, MAX_VOCABULARY_VALUES, f"values in {', '.join(columns)}")
 
 
-def by_frequency(counts: Sequence[Row], columns: Sequence[str]) -> Vocabularies:
-    """Each column's non-null values, the most frequent first and ties by code point."""
-    present = (row for row in counts if row.category_value is not None)
-    ordered = sorted(present, key=lambda row: (-row.n, row.category_value))
+def tally(counts: Sequence[Row], columns: Sequence[str]) -> dict[str, Counter]:
+    """How often each column has each non-null value."""
+    present = [row for row in counts if row.category_value is not None]
     return {
-        name: [row.category_value for row in ordered if row.column_name == name] for name in columns
+        name: Counter({row.category_value: row.n for row in present if row.column_name == name})
+        for name in columns
     }
 
 
+def by_frequency(counts: Counter) -> list[str]:
+    """The counted values, the most frequent first and ties by code point."""
+    return sorted(counts, key=lambda value: (-counts[value], value))
+
+
 def load_vocabularies(table: DataFrame, columns: Sequence[str] = CATEGORIES) -> Vocabularies:
     """The values of ``columns`` in a ``vocabulary_table``, as lists in index order."""
     wanted = table.where(F.col("column_name").isin(*columns))
-    return by_frequency(collect_values(wanted, columns), columns)
+    counts = tally(collect_values(wanted, columns), columns)
+    return {name: by_frequency(counts[name]) for name in columns}
 
 
 def fit_vocabularies(samples: DataFrame, columns: Sequence[str] = CATEGORIES) -> Vocabularies:
@@ -84,23 +87,49 @@ def index_categories(
     return samples
 
 
-def one_hot(samples: DataFrame, vocabularies: Vocabularies, drop_last: bool = True) -> DataFrame:
-    """Add ``<column>_vector``, an array with one indicator per vocabulary value.
+def index_by_table(
+    samples: DataFrame,
+    vocabulary: DataFrame,
+    columns: Sequence[str] = CATEGORIES,
+    handle_invalid: str = "error",
+) -> DataFrame:
+    """Like ``index_categories``, but by joins with a saved ``vocabulary_table`` of any size."""
+    if handle_invalid not in ("error", "keep", "skip"):
+        raise ValueError(f"Unknown way {handle_invalid!r} to handle invalid categories")
+    sizes = Counter(dict(vocabulary.groupBy("column_name").count().collect()))
+    for name in columns:
+        own = vocabulary.where(F.col("column_name") == name)
+        numbers = own.select(F.col("category_value").alias(name), "category_index")
+        refusal = F.raise_error(F.format_string(f"NULL or unseen value in {name}: %s", name))
+        otherwise = refusal if handle_invalid == "error" else F.lit(sizes[name])
+        number = F.coalesce("category_index", otherwise).cast("double").alias(f"{name}_indexed")
+        joined = samples.join(numbers, name, "inner" if handle_invalid == "skip" else "left")
+        samples = joined.select(*samples.columns, number)
+    return samples
 
-    With ``drop_last`` the rarest value has no indicator. Null and unseen values give all zeros.
-    """
+
+def indicator_vectors(samples: DataFrame, vocabularies: Vocabularies) -> DataFrame:
+    """Add ``<column>_vector``, a sparse MLlib vector with one slot per value and at least one."""
     encoded = index_categories(samples, vocabularies, "keep")
-    vectors = {}
     for name, values in vocabularies.items():
-        # The encoder refuses empty text as a slot name and fewer than two slots, so it is told
-        # only a size, with room to spare, and the spare slots are cut off again.
-        slots = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 2}}
+        # The encoder refuses empty text as a slot name, so it is told only a size. It drops the
+        # last slot, which is that of unknown values.
+        slots = {"ml_attr": {"type": "nominal", "num_vals": max(1, len(values)) + 1}}
         encoded = encoded.withMetadata(f"{name}_indexed", slots)
         encoder = OneHotEncoder(inputCol=f"{name}_indexed", outputCol=f"{name}_vector")
-        encoded = encoder.fit(encoded).transform(encoded)
-        width = max(0, len(values) - drop_last)
-        vectors[f"{name}_vector"] = F.slice(vector_to_array(F.col(f"{name}_vector")), 1, width)
-    return encoded.withColumns(vectors).select(*samples.columns, *vectors)
+        encoded = encoder.fit(encoded).transform(encoded).drop(f"{name}_indexed")
+    return encoded
+
+
+def one_hot(samples: DataFrame, vocabularies: Vocabularies, drop_last: bool = True) -> DataFrame:
+    """Add ``<column>_vector``, an array with one indicator per vocabulary value.
+
+    With ``drop_last`` the rarest value has no indicator. Null and unseen values give all zeros.
+    """
+    widths = {f"{name}_vector": len(values) - drop_last for name, values in vocabularies.items()}
+    return indicator_vectors(samples, vocabularies).withColumns(
+        {name: F.slice(vector_to_array(F.col(name)), 1, max(0, n)) for name, n in widths.items()}
+    )
 
 
 def assemble(
@@ -144,5 +173,9 @@ def tokenize(samples: DataFrame, column: str) -> DataFrame:
 
     Empty tokens stay, except at the end. ``n_tokens`` is their number.
     """
-    tokenized = Tokenizer(inputCol=column, outputCol="tokens").transform(samples)
-    return tokenized.withColumn("n_tokens", F.size("tokens"))
+    # Under this collation, case follows Unicode's own rules and not the JVM's locale.
+    lowered = F.collate(F.lower(F.collate(column, "UNICODE")), "UTF8_BINARY")
+    words = F.rtrim(lowered, F.lit(_WHITE_SPACE))
+    is_blank = (words == "") & (F.col(column) != "")
+    tokens = F.when(is_blank, F.array()).otherwise(F.split(words, f"[{_WHITE_SPACE}]"))
+    return samples.withColumn("tokens", tokens).withColumn("n_tokens", F.size("tokens"))

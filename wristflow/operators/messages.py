@@ -10,6 +10,7 @@ from wristflow.operators.ordering import latest
 from wristflow.operators.sizing import prefilter
 from wristflow.schema import MESSAGE_KEY, SENSOR_COLUMNS, STAMP
 from wristflow.sources.storage import materialize
+from wristflow.sources.workspace import Workspace
 
 _ENVELOPE = (*MESSAGE_KEY, "published_at", "sample_id")
 
@@ -57,13 +58,16 @@ def valid_samples(messages: DataFrame) -> DataFrame:
     return accepted(decode_messages(messages))
 
 
-def with_latest_sample(wanted: DataFrame, messages: DataFrame) -> DataFrame:
+def with_latest_sample(
+    wanted: DataFrame, messages: DataFrame, work: Workspace | None = None
+) -> DataFrame:
     """Add the sensor columns of the valid message published last for each wanted ``sample_id``.
 
     ``wanted`` has one row per sample; those without a valid message are left out. Decoding is the
     costly part, so other samples' messages are dropped ahead of it where possible. Batch only.
+    A job that runs again and again passes its ``work``, so that it leaves no table behind.
     """
-    wanted = materialize(wanted, "wanted-samples")
+    wanted = work.save(wanted).rows if work else materialize(wanted, "wanted-samples")
     order = ["published_at", *MESSAGE_KEY]
     samples = valid_samples(prefilter(messages, wanted, "sample_id"))
     return wanted.join(latest(samples, ["sample_id"], order).drop(*order), "sample_id")

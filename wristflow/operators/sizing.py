@@ -1,6 +1,7 @@
 """Size checks: what may be collected or broadcast, and how many tasks an input should have."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -54,6 +55,15 @@ def prefilter(
     return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are used several times, and let them go afterwards."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, but at least one per core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
