@@ -13,10 +13,6 @@ from wristflow.operators.sizing import shuffle_tasks
 
 ROWS_PER_PIECE = 1_000
 
-# Only this many of the heaviest keys are split. Every other key is joined whole, and is then less
-# than a ten-thousandth of the work.
-_SPLIT_KEYS = 10_000
-
 
 def _heavy_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_piece: int
@@ -30,8 +26,6 @@ def _heavy_keys(
             F.expr(f"ceil(count_if(NOT is_left) / {rows_per_piece}) AS right_pieces"),
         )
         .where("left_pieces > 1 OR right_pieces > 1")
-        .orderBy(F.expr("(left_pieces + 1) * (right_pieces + 1)").desc(), *keys)
-        .limit(_SPLIT_KEYS)
     )
 
 
@@ -43,7 +37,7 @@ def salted_join(
     A row falls into one piece of its own side and is copied for each piece of the other, so two
     rows of a key meet in exactly one cell of the grid.
     """
-    heavy = F.broadcast(_heavy_keys(left, right, keys, rows_per_piece))
+    heavy = _heavy_keys(left, right, keys, rows_per_piece)
     cell = [*keys, "left_piece", "right_piece"]
     # A stated number of tasks keeps Spark from merging the cells again for their small input.
     tasks = shuffle_tasks(left.sparkSession)

@@ -3,19 +3,25 @@
 Jobs here must recognise a repeat or find a partner however late it comes, so no watermark may let
 them forget anything. Spark's state store would then grow without end and keep a hot key in one
 task. A table costs executors nothing between batches, and batch joins against it get Spark's skew
-handling. The tables are partitioned by event time and micro-batch, so a batch opens only the files
-that its own rows can concern, and a replay replaces what its first attempt wrote.
+handling. The tables are partitioned by week of event time, a replay replaces what its first attempt
+wrote, and a week's small folders are merged as they pile up. So the folders that a micro-batch
+lists and opens grow only with the logarithm of the stream's age.
+
+A job removes only superseded folders that it wrote since it was started. The few that each restart
+leaves behind are ignored.
 """
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wristflow.functions.clock import DAY_MICROS
-from wristflow.operators.sizing import collect_bounded
+from wristflow.operators.sizing import collect_bounded, local_frame
 from wristflow.sources import storage
 
 # Stretches of event time, as first and last microsecond.
@@ -24,6 +30,8 @@ Spans = list[tuple[int, int]]
 _WEEK_MICROS = 7 * DAY_MICROS
 # More weeks than lie between the years 1 and 9999.
 _MAX_WEEKS = 1_000_000
+_MERGED_AT_ONCE = 8
+_PLACE_DDL = "week bigint, segment string, micro_batch bigint"
 
 
 def week_of(time_column: str) -> Column:
@@ -32,12 +40,63 @@ def week_of(time_column: str) -> Column:
     return F.expr(f"({at} - pmod({at}, {_WEEK_MICROS})) DIV {_WEEK_MICROS} AS week")
 
 
+class _Segment(NamedTuple):
+    """A folder with what some consecutive micro-batches added to a week, between two times."""
+
+    week: int
+    first_batch: int
+    last_batch: int
+    merges: int
+    since: int
+    until: int
+
+    @property
+    def name(self) -> str:
+        return "_".join(map(str, self[1:]))
+
+    def path(self, folder: str) -> str:
+        return f"{folder}/week={self.week}/segment={self.name}"
+
+
+def _segments(spark: SparkSession, folder: str, week: int) -> list[_Segment]:
+    """A week's segments from the oldest on, without those that a merged one has replaced."""
+    names = storage.list_names(spark, f"{folder}/week={week}")
+    found = (_Segment(week, *map(int, name.partition("=")[2].split("_"))) for name in names)
+    current = []
+    for segment in sorted(found, key=lambda each: (each.first_batch, -each.last_batch)):
+        if not current or segment.first_batch > current[-1].last_batch:
+            current.append(segment)
+    return current
+
+
+def _read_segments(
+    spark: SparkSession, folder: str, segments: Sequence[_Segment], ddl: str
+) -> DataFrame:
+    if not segments:
+        return storage.no_rows(spark, ddl)
+    return spark.read.schema(ddl).parquet(*(segment.path(folder) for segment in segments))
+
+
+def read_history(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
+    """Everything that a ``History`` has filed in ``folder``."""
+    weeks = _partition_values(spark, folder)
+    segments = [segment for week in weeks for segment in _segments(spark, folder, week)]
+    return _read_segments(spark, folder, segments, ddl)
+
+
+def _remove_own(spark: SparkSession, own: set[str], paths: Sequence[str]) -> None:
+    for path in own.intersection(paths):
+        file_system, location = storage.locate(spark, path)
+        file_system.delete(location, True)
+        own.remove(path)
+
+
 @dataclass(frozen=True)
 class History:
     """Rows with ``schema``, each filed once by its ``key`` under its non-null ``time_column``.
 
-    Rows with equal keys must be copies, so that a repeat lies at the same event time. A batch's
-    folder is named after its latest time, so rows that arrive in order meet hardly any old files.
+    Rows with equal keys must be copies, so that a repeat lies at the same event time. Rows that
+    arrive in order therefore meet hardly any old files, and a late one only those of its own time.
     """
 
     spark: SparkSession
@@ -45,6 +104,7 @@ class History:
     schema: StructType
     key: str
     time_column: str
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False)
 
     def add_unseen(self, rows: DataFrame, batch_id: int) -> Spans:
         """File those of a micro-batch's rows that are new, and return the time that all cover."""
@@ -52,35 +112,65 @@ class History:
             "*", week_of(self.time_column), F.unix_micros(self.time_column).alias("event_micros")
         )
         bounds = timed.groupBy("week").agg(F.min("event_micros"), F.max("event_micros"))
-        spans = [(first, last) for _, first, last in collect_bounded(bounds, _MAX_WEEKS, "weeks")]
-        if spans:
+        weeks = collect_bounded(bounds, _MAX_WEEKS, "weeks")
+        added = [_Segment(week, batch_id, batch_id, 0, *times) for week, *times in weeks]
+        spans = [(segment.since, segment.until) for segment in added]
+        if added:
+            for segment in added:
+                self._compact(segment.week, batch_id)
             seen = self.read(spans, range(batch_id)).select(self.key)
-            unseen = timed.distinct().join(seen, self.key, "left_anti")
-            place = {"until": F.lit(max(spans)[1]), "micro_batch": F.lit(batch_id)}
-            storage.replace_partitions(unseen.withColumns(place), self.folder, "week", *place)
+            names = [(segment.week, segment.name, batch_id) for segment in added]
+            places = local_frame(self.spark, names, _PLACE_DDL)
+            unseen = timed.distinct().join(seen, self.key, "left_anti").join(places, "week")
+            storage.replace_partitions(_in_time_order(unseen), self.folder, "week", "segment")
+            self._own_folders.update(segment.path(self.folder) for segment in added)
         return spans
 
     def read(self, spans: Spans, batches: range) -> DataFrame:
         """What ``batches`` added within ``spans``, and perhaps some rows between the spans."""
-        paths = {
-            f"{self.folder}/week={week}/until={until}"
-            for first, last in spans
-            for week in range(first // _WEEK_MICROS, last // _WEEK_MICROS + 1)
-            for until in _partition_values(self.spark, f"{self.folder}/week={week}")
-            if until >= first
-        }
-        if not paths or not batches:
+        if not spans or not batches:
             return storage.no_rows(self.spark, self.schema)
-        ddl = f"{self.schema.toDDL()}, event_micros bigint"
+        weeks = {week for a, b in spans for week in range(a // _WEEK_MICROS, b // _WEEK_MICROS + 1)}
+        segments = [
+            segment
+            for week in sorted(weeks)
+            for segment in _segments(self.spark, self.folder, week)
+            if segment.first_batch <= batches[-1] and segment.last_batch >= batches[0]
+            if any(segment.since <= last and segment.until >= first for first, last in spans)
+        ]
         return (
-            self.spark.read.schema(ddl)
-            .option("basePath", self.folder)
-            .parquet(*sorted(paths))
+            self._rows(segments)
             .where(f"micro_batch BETWEEN {batches[0]} AND {batches[-1]}")
             .where(f"event_micros BETWEEN {min(spans)[0]} AND {max(spans)[1]}")
             .selectExpr(*self.schema.names)
         )
 
+    def _rows(self, segments: Sequence[_Segment]) -> DataFrame:
+        ddl = f"{self.schema.toDDL()}, event_micros bigint, micro_batch bigint"
+        return _read_segments(self.spark, self.folder, segments, ddl)
+
+    def _compact(self, week: int, batch_id: int) -> None:
+        """Merge a week's newest finished segments whenever enough of them are equally merged."""
+        finished = [s for s in _segments(self.spark, self.folder, week) if s.last_batch < batch_id]
+        while len(parts := finished[-_MERGED_AT_ONCE:]) == _MERGED_AT_ONCE:
+            oldest, newest = parts[0], parts[-1]
+            if oldest.merges != newest.merges:
+                return
+            times = min(part.since for part in parts), max(part.until for part in parts)
+            batches = oldest.first_batch, newest.last_batch
+            merged = _Segment(week, *batches, oldest.merges + 1, *times)
+            draft = f"{self.folder}/_merging-{uuid.uuid4().hex}"
+            _in_time_order(self._rows(parts)).write.parquet(draft)
+            storage.move(self.spark, draft, merged.path(self.folder))
+            self._own_folders.add(merged.path(self.folder))
+            _remove_own(self.spark, self._own_folders, [part.path(self.folder) for part in parts])
+            finished[-_MERGED_AT_ONCE:] = [merged]
+
+
+def _in_time_order(rows: DataFrame) -> DataFrame:
+    """Few files, each with a short stretch of time, so that Parquet's statistics skip most."""
+    return rows.repartitionByRange("event_micros").sortWithinPartitions("event_micros")
+
 
 @dataclass(frozen=True)
 class RunningSums:
@@ -89,6 +179,7 @@ class RunningSums:
     spark: SparkSession
     folder: str
     keys: Sequence[str]
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False)
 
     def add(self, amounts: DataFrame, batch_id: int) -> DataFrame:
         """Add up a micro-batch's other columns, and return the sums of the weeks that changed."""
@@ -102,6 +193,12 @@ class RunningSums:
             .withColumn("micro_batch", F.lit(batch_id))
         )
         storage.replace_partitions(sums, self.folder, "week", "micro_batch")
+        for week in weeks:
+            self._own_folders.add(f"{week}/micro_batch={batch_id}")
+            # A replay of this batch needs the sums before it, and nothing older.
+            earlier = sorted(n for n in _partition_values(self.spark, week) if n < batch_id)
+            paths = [f"{week}/micro_batch={n}" for n in earlier[:-1]]
+            _remove_own(self.spark, self._own_folders, paths)
         return self._as_before(batch_id + 1, weeks, amounts.schema)
 
     def _as_before(self, batch_id: int, weeks: Sequence[str], schema: StructType) -> DataFrame:
