@@ -45,6 +45,8 @@ def test_batch_commands(spark, run, rows_in, database, tmp_path, odd_dir):
     warehouse = embedded_database(spark, str(tmp_path / "database"))
     run("export")
     assert read_numbered(spark, warehouse, "samples").count() == 300
+    run("load-warehouse")
+    assert read_numbered(spark, warehouse, "samples").count() == 300
     run(f"publish-statistics --statistics-url {warehouse.url}")
     run(f"synthesize --statistics-url {warehouse.url} --rows 77 --output generated")
     run(f"query --name measurement_correlations --data {odd_dir} --output pairs")
@@ -61,8 +63,9 @@ def test_the_learning_loop(spark, run, rows_in, database, tmp_path):
     warehouse = embedded_database(spark, str(tmp_path / "database"))
     assert predictor.prediction_table(warehouse).read(spark).count() == 40
     assert rows_in("streams/decoded") == 40
-    counted = spark.table(f"{database}.sample_statistics").where("column_name = 'yaw'")
-    assert counted.selectExpr("sum(n)").first()[0] == 340
+    for table in ("sample_statistics", "sample_profile"):
+        counted = spark.table(f"{database}.{table}").where("column_name = 'yaw'")
+        assert counted.selectExpr("sum(n)").first()[0] == 340
 
     labels = [annotation(n, 100 + n, "Swim", datetime.now(timezone.utc)) for n in range(5)]
     write_file(tmp_path / "data/annotations/first.parquet", labels, "annotations")
@@ -77,7 +80,12 @@ def test_the_learning_loop(spark, run, rows_in, database, tmp_path):
     run("catch-up --models monthly --trees 1 --depth 1")
     assert len(list((tmp_path / "monthly/runs").glob("*.json"))) == 2
     run("tune --models tuned")
-    assert ModelStore(spark, str(tmp_path / "tuned")).versions() == [1]
+    assert ModelStore(spark, str(tmp_path / "tuned")).versions() == [1, 2]
+    assert ModelStore(spark, str(tmp_path / "tuned")).current_version() == 2
+    run("promote --version 1")
+    run("close-loop --once")
+    served = spark.read.parquet(str(tmp_path / "streams/loop/predictions"))
+    assert served.where("model_version = 1").count() == 40
 
 
 def test_settings_have_defaults_and_follow_the_environment():

@@ -1,7 +1,10 @@
 """Writing to a SQL database without losing or doubling rows."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.samples import NAN, frame, sample
@@ -22,6 +25,26 @@ def test_an_export_that_stopped_midway_is_completed(spark, warehouse):
     for _ in range(2):
         exported = export_table(spark, "all_samples", warehouse, "resumed")
         assert_same_rows(exported.read(spark), samples)
+    shrunk = export_table(spark, "some_samples", warehouse, "resumed")
+    assert_same_rows(shrunk.read(spark), spark.table("some_samples"))
+
+
+def test_transactions_are_bounded_and_an_outlying_key_skews_no_read(spark, warehouse, monkeypatch):
+    def task_sizes(rows) -> list[int]:
+        return [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    def measured_write(writer, *arguments):
+        transactions.extend(task_sizes(writer._df))
+        write(writer, *arguments)
+
+    transactions, write = [], DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", measured_write)
+    table = WarehouseTable(replace(warehouse, rows_per_transaction=400), "outlier", ("id",))
+    rows = spark.range(5000).union(spark.range(2**62, 2**62 + 1))
+    table.replace_all(rows)
+    assert sum(transactions) == 5001 and max(transactions) < 500
+    assert_same_rows(table.read(spark), rows)
+    assert max(task_sizes(table.read(spark))) <= 2500
 
 
 def test_samples_without_ids_keep_their_repeats_and_are_not_doubled(spark, warehouse):

@@ -22,11 +22,14 @@ from wristflow.sources.staging import read_staged_lines
 from wristflow.sources.topic import DEFAULT_TOPIC_NAME, Topic, open_topic
 from wristflow.sources.warehouse import Database, session_database
 from wristflow.streaming import intake, monitoring, predictor, runner
+from wristflow.streaming.annotation_loop import AnnotationLoop, as_events
 from wristflow.streaming.live import LiveApplication
 from wristflow.streaming.producer import Producer
 
 OPTIONS = {
     "archives": {"default": "data/archives", "help": "folder of zip files"},
+    "loads": {"default": "data/loads", "help": "folder in which each bulk load is staged"},
+    "version": {"type": int, "required": True, "help": "number of a saved model version"},
     "processed": {"help": "folder of cleaned samples; by default PROCESSED_PATH"},
     "output": {"required": True, "help": "folder to write to"},
     "policy": {"default": "labelled", "choices": sorted(POLICIES), "help": "samples to keep"},
@@ -186,6 +189,15 @@ def export(run: Run) -> None:
     ingest.export_table(run.spark, f"{database}.{table}", run.database(), table)
 
 
+@command("archives", "loads", "processed", "jdbc-url")
+def load_warehouse(run: Run) -> None:
+    """Stage and clean the archives, and mirror the catalog table in the SQL database."""
+    table = f"{run.settings.database}.{run.settings.table}"
+    ingest.load_warehouse(
+        run.spark, run.path("archives"), run.path("loads"), run.processed(), table, run.database()
+    )
+
+
 @command("processed", "statistics-url")
 def publish_statistics(run: Run) -> None:
     """Save the processed samples' statistics, quantiles, category shares and profile."""
@@ -213,14 +225,23 @@ def index(run: Run) -> None:
 
 @command(*_TRAINING)
 def train(run: Run) -> None:
-    """Fit the activity model on the processed samples and put it into service."""
+    """Fit and save the activity model; it goes into service only if it is better."""
     training.train_model(run.spark, run.processed(), run.path("models"), run.forest())
 
 
 @command("processed", "models")
 def tune(run: Run) -> None:
-    """Cross-validate forest sizes and depths and put the best into service."""
-    experiments.tune_forest(run.samples(), run.models()).show()
+    """Cross-validate forest sizes and depths, and let the best challenge the model in service."""
+    scores = experiments.tune_forest(run.samples(), run.models())
+    scores.show()
+    best = ForestSettings(*scores.where("chosen").select("num_trees", "max_depth").first())
+    training.train_model(run.spark, run.processed(), run.path("models"), best)
+
+
+@command("models", "version")
+def promote(run: Run) -> None:
+    """Put a saved model version into service without a comparison, for instance to roll back."""
+    run.models().promote(run.options.version)
 
 
 @command("models", "data")
@@ -244,10 +265,15 @@ def decode(run: Run) -> None:
 
 @command("topic", "streams", "interval", "once")
 def update_statistics(run: Run) -> None:
-    """Fold the topic's labelled samples into the saved statistics."""
-    messages, folder = run.topic().read(run.spark), run.stream_folder("statistics")
-    table = f"{run.settings.database}.sample_statistics"
-    intake.start_statistics_updates(messages, table, folder, run.interval()).awaitTermination()
+    """Fold the topic's labelled samples into the saved statistics and the generator's profile."""
+    messages, database = run.topic().read(run.spark), run.settings.database
+    jobs = {"statistics": intake.start_statistics_updates, "profile": intake.start_profile_updates}
+    runner.wait_for_all(
+        [
+            start(messages, f"{database}.sample_{name}", run.stream_folder(name), run.interval())
+            for name, start in jobs.items()
+        ]
+    )
 
 
 @command(*_PREDICTOR, "once")
@@ -321,6 +347,15 @@ def live(run: Run) -> None:
     application.run(application.follow_annotations(annotations, store, run.options.retrain_every))
 
 
+@command(*_TRAINING, "topic", "annotations", "threshold", "streams", "interval", "once")
+def close_loop(run: Run) -> None:
+    """Classify the topic, store corrections of queued samples and retrain as each month begins."""
+    folder, threshold = run.stream_folder("loop"), run.options.threshold
+    loop = AnnotationLoop(run.samples(), run.models(), folder, threshold, run.forest())
+    labels = storage.stream_folder(run.spark, run.path("annotations"), ANNOTATION_DDL)
+    loop.start(as_events(run.topic().read(run.spark), labels), run.interval()).awaitTermination()
+
+
 @command("name", "data", "output")
 def query(run: Run) -> None:
     """Run a ready-made query over a data folder and write its result as Parquet."""

@@ -94,6 +94,17 @@ def merge_moments(first: DataFrame, second: DataFrame, by: Sequence[str] = (LABE
     )
 
 
+def inner_steps_sql() -> str:
+    """The shares of all quantiles of a curve but its ends."""
+    return f"array({', '.join(f'{s / QUANTILE_STEPS}D' for s in range(1, QUANTILE_STEPS))})"
+
+
+def curve_sql(x: str) -> str:
+    """An aggregate that gives the 101 quantiles of ``x``, or null if it has no value."""
+    inner = f"percentile_approx({x}, {inner_steps_sql()}, {_QUANTILE_ACCURACY})"
+    return f"concat(array(min({x})), {inner}, array(max({x})))"
+
+
 def quantile_curves(
     samples: DataFrame, columns: Sequence[str] = MEASUREMENTS, by: Sequence[str] = (LABEL,)
 ) -> DataFrame:
@@ -101,12 +112,7 @@ def quantile_curves(
 
     The ends are the exact minimum and maximum; the values between come from a mergeable sketch.
     """
-    inner = "array(" + ", ".join(f"{s / QUANTILE_STEPS}D" for s in range(1, QUANTILE_STEPS)) + ")"
-    fields = (
-        "count({x}) AS n, concat(array(min({x})), "
-        f"percentile_approx({{x}}, {inner}, {_QUANTILE_ACCURACY}), "
-        "array(max({x}))) AS quantiles"
-    )
+    fields = f"count({{x}}) AS n, {curve_sql('{x}')} AS quantiles"
     values = samples.select(*by, *map(finite, columns))
     parts = (
         _sketch_columns(values, columns[start : start + _SKETCHES_PER_SCAN], fields, by)

@@ -11,6 +11,10 @@ from wristflow.sources.catalog import scratch_database
 from wristflow.sources.model_store import ModelStore
 from wristflow.sources.storage import scratch_folder
 from wristflow.sources.tables import load_table, table_path
+from wristflow.sources.topic import FolderTopic
+from wristflow.sources.warehouse import WarehouseTable, scratch_table_name, session_database
+from wristflow.streaming.predictor import prediction_table
+from wristflow.streaming.producer import Producer, next_sample_id
 
 
 def cleaned_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +58,17 @@ def forest_tables(spark: SparkSession, data_dir: str) -> ForestTables:
 def new_model_store(spark: SparkSession) -> ModelStore:
     """An empty model store for one run."""
     return ModelStore(spark, scratch_folder(spark, "models"))
+
+
+def new_producer(spark: SparkSession, data_dir: str, **options) -> Producer:
+    """A producer with a topic of its own, which imitates the cleaned samples under new ids."""
+    folder = scratch_folder(spark, "producer")
+    first_id = next_sample_id(load_table(spark, data_dir, "watch_samples"))
+    topic = FolderTopic(f"{folder}/topic")
+    return Producer(saved_profile(spark, data_dir), topic, folder, first_id, **options)
+
+
+def new_prediction_table(spark: SparkSession) -> WarehouseTable:
+    """An empty table in the session's SQL database. On a cluster, having none is an error."""
+    database = session_database(spark, scratch_folder(spark, "database"))
+    return prediction_table(database, scratch_table_name("predictions"))

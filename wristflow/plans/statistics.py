@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wristflow.jobs.statistics import synthesize_folder
+from wristflow.jobs.statistics import publish_statistics, synthesize_folder
 from wristflow.operators import drift, profiling
 from wristflow.operators.correlation import correlations
 from wristflow.operators.messages import health_by_hour, valid_samples
@@ -13,8 +13,13 @@ from wristflow.sources.storage import materialize, scratch_folder
 
 
 def publish_sample_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, spread and range per activity and measurement, as saved in the catalog."""
-    return spark.table(statistics_table(spark, data_dir, "sample_statistics"))
+    """Count, mean, spread and range per activity and measurement, as saved in the catalog.
+
+    The profile that the generator loads is published next to them.
+    """
+    table = statistics_table(spark, data_dir, "sample_statistics")
+    publish_statistics(cleaned_samples(spark, data_dir), table.partition(".")[0], "sample_profile")
+    return spark.table(table)
 
 
 def profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,19 +7,22 @@ enforce, and a write that may have been begun before sends only the rows that ar
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from math import ceil
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wristflow.operators.ordering import latest
 from wristflow.operators.sizing import collect_bounded
 from wristflow.sources import storage
+from wristflow.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -40,16 +43,26 @@ _MAX_KEY_RANGES = 100_000
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a SQL database, and how many connections it can take at once."""
+    """How to reach a SQL database, and how many connections and rows it can take at once."""
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 32
+    rows_per_transaction: int = 250_000
+
+    @property
+    def _is_like_db2(self) -> bool:
+        return self.url.startswith(("jdbc:derby:", "jdbc:db2:"))
 
     @property
     def text_type(self) -> str:
         """The column type for text of any length."""
-        return "CLOB" if self.url.startswith(("jdbc:derby:", "jdbc:db2:")) else "TEXT"
+        return "CLOB" if self._is_like_db2 else "TEXT"
+
+    def rename_sql(self, old: str, new: str) -> str:
+        """The statement that gives a table another name within its schema."""
+        form = "RENAME TABLE {} TO {}" if self._is_like_db2 else "ALTER TABLE {} RENAME TO {}"
+        return form.format(old, new.rpartition(".")[2])
 
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator:
@@ -87,11 +100,6 @@ def session_database(spark: SparkSession, folder: str) -> Database:
     return Database(url) if url else embedded_database(spark, folder)
 
 
-def has_session_database(spark: SparkSession) -> bool:
-    """True if ``session_database`` can give a database that executors reach."""
-    return bool(spark.conf.get(URL_SETTING, None)) or storage.runs_in_one_process(spark)
-
-
 def scratch_table_name(purpose: str) -> str:
     """A table name of its own for one run, so that the run touches no table in use."""
     return f"{purpose}_{uuid.uuid4().hex[:12]}"
@@ -101,6 +109,38 @@ def _names(columns: Sequence[str], owner: str = "") -> str:
     return ", ".join(f'{owner}"{name}"' for name in columns)
 
 
+class _KeyRange(NamedTuple):
+    """Stored rows whose ``subject``, the last key column after any conditions, lies in a range."""
+
+    subject: str
+    low: int
+    high: int
+    n_rows: int = 0
+
+    @property
+    def condition(self) -> str:
+        return f"{self.subject} BETWEEN {self.low} AND {self.high}"
+
+
+def _even_parts(
+    ranges: list[_KeyRange], measured: Callable[[_KeyRange], _KeyRange], n_parts: int
+) -> list[_KeyRange]:
+    """Halve every range that holds clearly more than a fair share of the rows.
+
+    A half shrinks to the keys that it really holds, so an outlying key costs a single step.
+    """
+    most = 1.25 * ceil(sum(each.n_rows for each in ranges) / n_parts)
+    parts, waiting = [], list(ranges)
+    while waiting:
+        part = waiting.pop()
+        if part.n_rows > most and part.low < part.high:
+            middle = (part.low + part.high) // 2
+            waiting += map(measured, [part._replace(high=middle), part._replace(low=middle + 1)])
+        elif part.n_rows:
+            parts.append(part)
+    return parts
+
+
 @dataclass(frozen=True)
 class WarehouseTable:
     """A database table whose primary key is made of integer columns.
@@ -159,13 +199,13 @@ class WarehouseTable:
             )
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Swap the table's content for ``rows``. A stop midway leaves the old content."""
-        columns = _names(rows.columns)
+        """Load ``rows`` into a new table and swap it in. A stop midway leaves the old one.
+
+        The final transaction moves no rows. Grants and indexes of the old table go with it.
+        """
         with self._loaded(rows) as (incoming, statement):
-            statement.executeUpdate(f"DELETE FROM {self.name}")
-            statement.executeUpdate(
-                f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {incoming}"
-            )
+            statement.executeUpdate(f"DROP TABLE {self.name}")
+            statement.executeUpdate(self.database.rename_sql(incoming, self.name))
 
     @contextmanager
     def _loaded(self, rows: DataFrame) -> Iterator[tuple]:
@@ -179,8 +219,9 @@ class WarehouseTable:
             with self.database.transaction(spark) as statement:
                 yield incoming.name, statement
         finally:
-            with self.database.transaction(spark) as statement:
-                statement.executeUpdate(f"DROP TABLE {incoming.name}")
+            if incoming._holds_rows(spark) is not None:
+                with self.database.transaction(spark) as statement:
+                    statement.executeUpdate(f"DROP TABLE {incoming.name}")
 
     def _holds_rows(self, spark: SparkSession) -> bool | None:
         """Whether the table has any row; None if there is no such table."""
@@ -195,7 +236,15 @@ class WarehouseTable:
             return None
 
     def _insert(self, rows: DataFrame, is_empty: bool) -> None:
-        """Append the missing rows.
+        """Append the missing rows, in waves of one bounded transaction per connection."""
+        wave_rows = self.database.connections * self.database.rows_per_transaction
+        with Workspace(rows.sparkSession, "warehouse") as work:
+            saved = work.save(rows)
+            for wave in work.cut(saved, self.key, ceil(saved.count / wave_rows)):
+                self._send(wave, is_empty)
+
+    def _send(self, rows: DataFrame, is_empty: bool) -> None:
+        """Append the missing rows of one wave.
 
         If an executor is lost just after its commit, Spark's retry of that task runs into the
         primary key. The next attempt here finds those rows stored and goes on without them.
@@ -203,7 +252,8 @@ class WarehouseTable:
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             missing = rows if is_empty and attempt == 1 else self._not_stored(rows)
             # In key order, a connection's rows fill one page of the index after another.
-            in_order = missing.coalesce(self.database.connections).sortWithinPartitions(*self.key)
+            shares = missing.repartitionByRange(self.database.connections, *self.key)
+            in_order = shares.sortWithinPartitions(*self.key)
             writer = in_order.write.option("batchsize", _ROWS_PER_TRIP)
             try:
                 writer.jdbc(self.database.url, self.name, "append", dict(self.database.properties))
@@ -220,18 +270,27 @@ class WarehouseTable:
         return rows.join(self._read_ranges(ranges).select(*self.key), list(self.key), "left_anti")
 
     def _read_ranges(self, ranges: DataFrame) -> DataFrame:
-        *leading, last = self.key
+        """The rows within ``low`` and ``high`` of the last key column, in tasks of similar size."""
+        spark, (*leading, last) = ranges.sparkSession, self.key
         found = collect_bounded(ranges.dropna(), _MAX_KEY_RANGES, f"key ranges in {self.name}")
-        cuts = max(1, self.database.connections // max(1, len(found)))
-        predicates = []
-        for bounds in found:
-            prefix = "".join(f'"{name}" = {int(bounds[name])} AND ' for name in leading)
-            width = (bounds.high - bounds.low) // cuts + 1
-            predicates += [
-                f'{prefix}"{last}" BETWEEN {start} AND {min(start + width - 1, bounds.high)}'
-                for start in range(bounds.low, bounds.high + 1, width)
-            ]
-        return self._scan(ranges.sparkSession, self.name, predicates or ["1 = 0"])
+        with self.database.transaction(spark) as statement:
+
+            def measured(wanted: _KeyRange) -> _KeyRange:
+                result = statement.executeQuery(
+                    f'SELECT MIN("{last}"), MAX("{last}"), COUNT(*) FROM {self.name} '
+                    f"WHERE {wanted.condition}"
+                )
+                result.next()
+                return _KeyRange(wanted.subject, *(result.getLong(n) for n in (1, 2, 3)))
+
+            def subject(row: Row) -> str:
+                fixed = (f'"{name}" = {int(row[name])}' for name in leading)
+                return " AND ".join([*fixed, f'"{last}"'])
+
+            whole = [measured(_KeyRange(subject(row), row.low, row.high)) for row in found]
+            parts = _even_parts(whole, measured, self.database.connections)
+        conditions = [part.condition for part in parts] or ["1 = 0"]
+        return self._scan(spark, self.name, conditions).coalesce(self.database.connections)
 
     def _scan(
         self, spark: SparkSession, source: str, predicates: list[str] | None = None
@@ -245,9 +304,7 @@ class WarehouseTable:
 def replace_numbered(rows: DataFrame, database: Database, name: str) -> WarehouseTable:
     """Swap a table's content for rows that have no key of their own, keyed by a ``row_no``."""
     table = WarehouseTable(database, name, ("row_no",))
-    numbered = rows.select(F.monotonically_increasing_id().alias("row_no"), "*")
-    # Written out first, so that a row keeps its number if it has to be sent again.
-    table.replace_all(storage.materialize(numbered, "numbered-rows"))
+    table.replace_all(rows.select(F.monotonically_increasing_id().alias("row_no"), "*"))
     return table
 
 

@@ -1,5 +1,6 @@
 """The intermediate tables of one job: on shared storage while it runs, and gone when it ends."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristflow.operators import sizing
-from wristflow.sources.storage import locate, scratch_folder
+from wristflow.sources.storage import list_names, locate, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -53,3 +54,14 @@ class Workspace:
         path = f"{self.folder}/{next(self._numbers)}"
         rows.write.parquet(path)
         return SavedTable(self.spark.read.schema(rows.schema).parquet(path))
+
+    def cut(self, table: SavedTable, order: Sequence[str], n_parts: int) -> Iterator[DataFrame]:
+        """A table as consecutive stretches of about equal size, each of which is read alone."""
+        if n_parts <= 1:
+            return iter([table.rows] * n_parts)
+        path = f"{self.folder}/{next(self._numbers)}"
+        parts = table.rows.repartitionByRange(n_parts, *order)
+        numbered = parts.withColumn("stretch", F.spark_partition_id())
+        numbered.write.partitionBy("stretch").parquet(path)
+        reader = self.spark.read.schema(table.rows.schema)
+        return (reader.parquet(f"{path}/{name}") for name in list_names(self.spark, path))

@@ -1,9 +1,11 @@
 """Streams that take in raw data: new CSV files and the topic's messages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wristflow.operators import profiling
+from wristflow.operators import profiling, synthesis
 from wristflow.operators.cleaning import is_clean, keep_labelled
 from wristflow.operators.messages import sort_out, valid_samples
 from wristflow.schema import MESSAGE_DDL, MESSAGE_KEY, SENSOR_DDL
@@ -54,22 +56,40 @@ def start_encoding(
 def start_statistics_updates(
     messages: DataFrame, statistics_table: str, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Fold labelled messages into a saved table of ``profiling.moments``.
+    """Fold labelled messages into a saved table of ``profiling.moments``."""
+    moments = profiling.moments(keep_labelled(valid_samples(messages)))
+    return _keep_current(moments, profiling.merge_moments, statistics_table, folder, interval)
+
+
+def start_profile_updates(
+    messages: DataFrame, profile_table: str, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Fold labelled messages into the saved profile, so that the generator imitates them too."""
+    profile = synthesis.running_profile(keep_labelled(valid_samples(messages)))
+    return _keep_current(profile, synthesis.merge_profiles, profile_table, folder, interval)
 
-    The table as it is at the first start is set aside in ``folder``. Spark's state holds the
-    stream's own moments, one row per activity and measurement. Each micro-batch replaces the table
-    with the merge of the two, so a replay counts nothing twice.
+
+def _keep_current(
+    summary: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    table: str,
+    folder: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Keep a catalog table equal to what it first was, merged with a streaming aggregate.
+
+    The table as it is at the first start is set aside in ``folder``, and Spark's state holds the
+    stream's own summary. Each micro-batch replaces the table with the merge of the two, so a replay
+    counts nothing twice and no rounding builds up.
     """
-    spark, baseline_path = messages.sparkSession, f"{folder}/baseline"
+    spark, baseline_path = summary.sparkSession, f"{folder}/baseline"
     if not storage.exists(spark, f"{folder}/baseline.json"):
-        storage.replace_folder(spark.table(statistics_table), baseline_path)
-        storage.write_record(spark, f"{folder}/baseline.json", {"table": statistics_table})
+        storage.replace_folder(spark.table(table), baseline_path)
+        storage.write_record(spark, f"{folder}/baseline.json", {"table": table})
 
     def update(streamed: DataFrame, _: int) -> None:
         baseline = storage.read_folder(spark, baseline_path, streamed.schema)
-        merged = profiling.merge_moments(baseline, streamed)
-        merged.write.insertInto(statistics_table, overwrite=True)
+        merge(baseline, streamed).write.insertInto(table, overwrite=True)
 
-    moments = profiling.moments(keep_labelled(valid_samples(messages)))
-    writer = moments.writeStream.outputMode("complete").foreachBatch(update)
+    writer = summary.writeStream.outputMode("complete").foreachBatch(update)
     return runner.start(writer, folder, interval)
