@@ -7,6 +7,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ Source = TypeVar("Source")
 Built = TypeVar("Built")
 
 CHUNK_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_KEYS_PER_CALL = 2**14
 
 
 def offsets_of(lengths) -> np.ndarray:
@@ -106,6 +109,30 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send small Arrow batches, unless their size has been set.
+
+    By default a batch of texts grows to 64 MB, of which the JVM keeps several copies outside its
+    heap and Python some more. No result depends on the size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, CHUNK_BYTES)
+
+
+def regrouped(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows in batches with about ``size`` bytes of ``text``, however they arrive."""
+    held, n_bytes = [], 0
+    for part in parts:
+        for chunk in chunks(part["text"]):
+            held.append(part[chunk])
+            n_bytes += held[-1].nbytes
+            if n_bytes >= size:
+                joined, held, n_bytes = pa.concat_batches(held), [], 0
+                yield joined
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_text() -> Column:
     """The column ``text`` as operators read it: null is empty, and a stray byte is U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
@@ -157,28 +184,38 @@ class Memo:
     """Maps byte strings by a costly function and remembers a bounded number of short ones.
 
     Frequent words turn up early, so a full memo just stops growing. It starts afresh only after
-    many misses, which is what a change of language looks like.
+    many misses, which is what a change of language looks like. Its entries lie in Arrow arrays,
+    which take a quarter of a dictionary's memory, and each call scans them once.
     """
 
     LONGEST_KEY = 48
 
-    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], capacity: int = 1_200_000):
+    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], capacity: int = 1_000_000):
         self._compute = compute
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._keys = self._values = pa.chunked_array([], pa.binary())
         self._misses = 0
 
     def __call__(self, keys: pa.Array) -> pa.LargeBinaryArray:
         if self._misses > 16 * self._capacity:
-            self._known, self._misses = {}, 0
-        coded = keys.cast(pa.large_binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, distinct))
-        missing = [place for place, value in enumerate(values) if value is None]
-        new_keys = [distinct[place] for place in missing]
-        self._misses += len(missing)
-        for place, key, value in zip(missing, new_keys, self._compute(new_keys)):
-            values[place] = value
-            if len(self._known) < self._capacity and len(key) <= self.LONGEST_KEY:
-                self._known[key] = value
-        return pa.array(values, pa.large_binary()).take(coded.indices)
+            self._keys = self._values = pa.chunked_array([], pa.binary())
+            self._misses = 0
+        coded = keys.cast(pa.binary()).dictionary_encode()
+        places = pc.index_in(self._keys, coded.dictionary)
+        hits, found = places.drop_null().to_numpy(), self._values.filter(places.is_valid())
+        missing = np.delete(np.arange(len(coded.dictionary)), hits)
+        values = pa.concat_arrays([*found.chunks, self._learn(coded.dictionary.take(missing))])
+        order = np.empty(len(values), np.int32)
+        order[np.concatenate([hits, missing])] = np.arange(len(values))
+        return values.cast(pa.large_binary()).take(order[coded.indices.to_numpy()])
+
+    def _learn(self, keys: pa.Array) -> pa.Array:
+        calls = (keys.slice(n, _KEYS_PER_CALL) for n in range(0, len(keys) + 1, _KEYS_PER_CALL))
+        lists = (self._compute(some.to_numpy(zero_copy_only=False).tolist()) for some in calls)
+        values = pa.concat_arrays([pa.array(each, pa.binary()) for each in lists])
+        self._misses += len(keys)
+        short = np.flatnonzero(pc.binary_length(keys).to_numpy() <= self.LONGEST_KEY)
+        if len(kept := short[: self._capacity - len(self._keys)]):
+            self._keys = pa.chunked_array([*self._keys.chunks, keys.take(kept)])
+            self._values = pa.chunked_array([*self._values.chunks, values.take(kept)])
+        return values

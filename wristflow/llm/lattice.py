@@ -91,7 +91,7 @@ def _text_sums(vocabulary: Vocabulary, counts: WordCounts) -> Column:
             rare_words=batches.to_lists(words.filter(is_rare), rare_firsts),
         )
 
-    return batches.per_text(add_up, _SUMS_DDL, 2 * batches.CHUNK_BYTES)
+    return batches.per_text(add_up, _SUMS_DDL)
 
 
 def score_documents(docs: DataFrame, vocabulary: Vocabulary, counts: WordCounts) -> DataFrame:

@@ -161,7 +161,7 @@ def _grouped_pieces(
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for part in parts:
-            for chunk in batches.chunks(part["text"], 2 * batches.CHUNK_BYTES):
+            for chunk in batches.chunks(part["text"]):
                 ids, offsets = encoder()(part["text"][chunk])
                 ended = np.insert(ids, offsets[1:], tokenisation.end_id)
                 offsets = offsets + np.arange(len(offsets))

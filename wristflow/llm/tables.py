@@ -4,12 +4,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wristflow.llm.batches import limit_batches
 from wristflow.operators.sizing import fill_cores
 from wristflow.sources.tables import table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels`` (``doc_id``, ``quality``, ``toxic``) or ``embeddings``."""
+    """``documents``, ``labels`` (``doc_id``, ``quality``, ``toxic``) or ``embeddings``.
+
+    This also gives the session the small Arrow batches that suit such wide rows.
+    """
+    limit_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

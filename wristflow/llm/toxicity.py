@@ -88,22 +88,21 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 def _texts_per_term(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word and stem of a batch of folded texts, the texts and toxic texts that have it."""
-    for part in parts:
-        for chunk in batches.chunks(part["text"], 4 * batches.CHUNK_BYTES):
-            words, firsts = split_words(part["text"][chunk])
-            is_toxic = part["toxic"][chunk].to_numpy(zero_copy_only=False)
-            coded, text_of = words.dictionary_encode(), batches.owners(firsts)
-            for letters in (None, *_STEM_LETTERS):
-                forms = pc.utf8_slice_codeunits(coded.dictionary, 0, letters).dictionary_encode()
-                terms = forms.dictionary
-                pairs = np.sort(text_of << 32 | forms.indices.take(coded.indices).to_numpy())
-                pairs = pairs[batches.run_starts(pairs)]
-                term_of = pairs & (2**32 - 1)
-                n_texts = np.bincount(term_of, minlength=len(terms))
-                n_toxic = np.bincount(term_of[is_toxic[pairs >> 32]], minlength=len(terms))
-                marked = pc.binary_join_element_wise(terms, "*" if letters else "", "")
-                counts = pa.record_batch({"term": marked, "n": n_texts, "n_toxic": n_toxic})
-                yield counts.filter(pc.greater_equal(pc.utf8_length(terms), letters or 1))
+    for part in batches.regrouped(parts, 2 * batches.CHUNK_BYTES):
+        words, firsts = split_words(part["text"])
+        is_toxic = part["toxic"].to_numpy(zero_copy_only=False)
+        coded, text_of = words.dictionary_encode(), batches.owners(firsts)
+        for letters in (None, *_STEM_LETTERS):
+            forms = pc.utf8_slice_codeunits(coded.dictionary, 0, letters).dictionary_encode()
+            terms = forms.dictionary
+            pairs = np.sort(text_of << 32 | forms.indices.take(coded.indices).to_numpy())
+            pairs = pairs[batches.run_starts(pairs)]
+            term_of = pairs & (2**32 - 1)
+            n_texts = np.bincount(term_of, minlength=len(terms))
+            n_toxic = np.bincount(term_of[is_toxic[pairs >> 32]], minlength=len(terms))
+            marked = pc.binary_join_element_wise(terms, "*" if letters else "", "")
+            counts = pa.record_batch({"term": marked, "n": n_texts, "n_toxic": n_toxic})
+            yield counts.filter(pc.greater_equal(pc.utf8_length(terms), letters or 1))
 
 
 def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:

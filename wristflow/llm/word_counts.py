@@ -52,10 +52,9 @@ def count_words(docs: DataFrame, max_frequent: int = MAX_FREQUENT_WORDS) -> Word
     """
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for chunk in batches.chunks(part["text"], _COUNTING_BYTES):
-                words, _ = split_words(pc.ascii_lower(part["text"][chunk]))
-                yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
+        for part in batches.regrouped(parts, _COUNTING_BYTES):
+            words, _ = split_words(pc.ascii_lower(part["text"]))
+            yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
 
     partial = docs.select(batches.whole_text()).mapInArrow(count, "word string, n bigint")
     table = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
