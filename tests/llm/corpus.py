@@ -44,7 +44,7 @@ def odd_documents() -> list[tuple]:
         (None, "a row without an id"),
         (904, prose(904, 60_000)),
         (905, "x" * 30_000),
-        (906, "ÄÖ İ ß 日本語 \U0001f600 é a b ▁ \x00 <|endoftext|> it's 42"),
+        (906, "ÄÖ İ ß 日本語 \U0001f600 e\u0301 a\u00a0b ▁ \x00 <|endoftext|> it's 42"),
         (907, "The same row twice"),
         (907, "The same row twice"),
     ]

@@ -54,7 +54,7 @@ def test_descent_and_search_on_clusters_of_varied_length_with_many_copies(spark)
 
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0]]
-    usable = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [1.0, 5.0]), (12, [1.0, 0.0]), (13, [-2.0, 0.0])]
+    usable = [(10, [1.0, 0.0])] * 2 + [(11, [1.0, 5.0]), (12, [1.0, 0.0]), (13, [-2.0, 0.0])]
     rows = [*enumerate(unusable), *usable, (None, [9.0, 9.0])]
     embeddings = documents(spark, rows, EMBEDDING_DDL).withColumns(
         {"node": F.lit("x"), "score": F.lit(None)}

@@ -1,4 +1,4 @@
-"""Personal data is found under its disguises. All addresses and numbers are made up for the test."""
+"""Personal data is found under its disguises. All addresses and numbers are made up."""
 
 import hashlib
 import re
@@ -50,13 +50,13 @@ def texts_of(*parts: str):
     return st.lists(st.sampled_from(parts), max_size=14).map("".join)
 
 
-@given(texts_of("a", "@", ".", "b.c", "1", "0", "256", "1.2.", " ", "-", "+", "(", "4111", "1111", "é"))
+@given(texts_of(" ", *"a @ . b.c 1 0 256 1.2. - + ( 4111 1111 é".split()))
 @settings(deadline=None, max_examples=1500)
 def test_the_linear_searches_equal_the_plain_patterns(text):
     assert find_identifiers(text) == by_plain_patterns(text)
 
 
-@given(texts_of("a", " at ", " dot ", "[at]", "(dot)", "com", "one ", "two", "＠", ".", "​", "plus "))
+@given(texts_of(*"a| at | dot |[at]|(dot)|com|one |two|＠|.|\u200b|plus ".split("|")))
 @settings(deadline=None, max_examples=1000)
 def test_spans_lie_in_the_source_and_the_quick_test_misses_none(text):
     spans = personal_spans(text, DEOBFUSCATE)
@@ -74,7 +74,7 @@ def test_spans_lie_in_the_source_and_the_quick_test_misses_none(text):
         ("email", "jane @ example.com"),
         ("email", "juana arroba example punto es"),
         ("email", "jаnе＠ехаmple．соm"),
-        ("email", "ja​ne@​example.com"),
+        ("email", "ja\u200bne@\u200bexample.com"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("ip", "１９２．０．２．１"),
@@ -87,7 +87,7 @@ def test_spans_lie_in_the_source_and_the_quick_test_misses_none(text):
     ],
 )
 def test_a_disguise_maps_back_to_its_own_characters(kind, disguised):
-    before = "Sé​e \U0001f600 here: "
+    before = "Sé\u200be \U0001f600 here: "
     spans = personal_spans(f"{before}{disguised}; thanks", DEOBFUSCATE)
     assert spans == [(kind, len(before), len(before) + len(disguised), True)]
 
@@ -112,7 +112,7 @@ def test_a_plain_span_stays_beside_the_wider_disguised_one():
     assert spans == [("email", 0, 24, True), ("email", 9, 24, False)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "+1 ", "a@", " ", "a at ", "one ", "a dot "])
+@pytest.mark.parametrize("unit", "a|1|1.|1 |+1 |a@| |a at |one |a dot ".split("|"))
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     personal_spans(unit * 100_000, DEOBFUSCATE)

@@ -21,7 +21,7 @@ LABEL_DDL = "doc_id bigint, toxic int"
         ("You IDIOT!!", 1),
         ("1d10t, m0r0n and 5cum", 3),
         ("іdіоt in Cyrillic, ＩＤＩＯＴ in full width, 𝐢𝐝𝐢𝐨𝐭 in bold", 3),
-        ("id​iot ídïòt", 2),
+        ("id\u200biot ídïòt", 2),
         ("a$$hole c1own $tupid sh!t", 4),
         ("scum$$$ trash###", 2),
         ("shut \n up, idiots", 2),

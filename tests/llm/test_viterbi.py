@@ -45,12 +45,13 @@ def test_no_segmentation_scores_higher(text):
     ids = list(codec.stream(text))
     every = segmentations(text)
     assert ids in every
-    assert sum(codec.weights[n] for n in ids) == max(sum(codec.weights[n] for n in s) for s in every)
+    scores = [sum(codec.weights[n] for n in each) for each in every]
+    assert scores[every.index(ids)] == max(scores)
 
 
 def test_ids_are_committed_while_the_text_still_flows(vocabulary):
     read = []
-    endless = (read.append(character) or character for character in cycle(prose(1).replace(" ", "")))
+    endless = (read.append(letter) or letter for letter in cycle(prose(1).replace(" ", "")))
     decoded = 0
     for piece_id in islice(PieceCodec(vocabulary).stream(endless), 5000):
         decoded += len(vocabulary.surfaces[piece_id].decode())
@@ -59,7 +60,8 @@ def test_ids_are_committed_while_the_text_still_flows(vocabulary):
 
 def test_a_unigram_model_encodes_as_in_the_sentencepiece_library(vocabulary, tmp_path):
     scores = {
-        vocabulary.surfaces[n].decode(): vocabulary.log_probabilities[n] for n in vocabulary.text_ids
+        vocabulary.surfaces[n].decode(): vocabulary.log_probabilities[n]
+        for n in vocabulary.text_ids
     }
     (tmp_path / "unigram.model").write_bytes(unigram_model_file(scores))
     library = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
@@ -100,7 +102,7 @@ def test_odd_ids_decode(spark, vocabulary):
     half_a_letter = vocabulary.byte_ids[0xC3]
     lists = [(None,), ([],), ([1, 2],), ([None, -5, 10**6],), ([half_a_letter],)]
     decoded = decode_pieces(documents(spark, lists, "piece_ids array<int>"), vocabulary)
-    assert [row.text for row in decoded.collect()] == ["", "", "", "���", "�"]
+    assert [row.text for row in decoded.collect()] == ["", "", "", "\ufffd\ufffd\ufffd", "\ufffd"]
 
 
 def test_the_query_encodes_the_whole_table(spark, data_dir):

@@ -55,14 +55,16 @@ def _with_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
 
 
 def _shared_filters(work: Workspace, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``filter`` where the filter has company, with its smallest node as ``leader``."""
+    """``node`` and ``filter`` for shared filters, with each one's smallest node as ``leader``."""
     passes = nodes.select("node", F.explode("filters").alias("filter"))
     filters = passes.groupBy("filter").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     shared = work.save(filters.where("n > 1").drop("n"))
     return work.save(passes.join(shared.lookup(), "filter")).rows
 
 
-def _in_cells(work: Workspace, nodes: DataFrame, met: DataFrame, settings: CapSettings) -> DataFrame:
+def _in_cells(
+    work: Workspace, nodes: DataFrame, met: DataFrame, settings: CapSettings
+) -> DataFrame:
     """The nodes that meet others, each with its ``cell`` and whether it lies in the ``core``."""
     cells = work.save(met.groupBy("node").agg(F.min("leader").alias("cell")))
     placed = nodes.drop("filters").join(cells.lookup(), "node")
@@ -140,7 +142,7 @@ def _tile_sides(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray,
 
 
 def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
-    """For each linked node of each tile: ``node``, ``n_links`` there, and a connected ``partner``."""
+    """Each linked ``node`` of each tile, with its ``n_links`` there and a connected ``partner``."""
 
     def verify(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -176,7 +178,11 @@ def embedding_duplicate_groups(
     with Workspace(embeddings.sparkSession, "embedding-duplicates") as work:
         vectors = distinct_vectors(work, embeddings)
         filters = design_filters(
-            vectors.dimension, vectors.n_nodes, settings.threshold, settings.miss_rate, settings.seed
+            vectors.dimension,
+            vectors.n_nodes,
+            settings.threshold,
+            settings.miss_rate,
+            settings.seed,
         )
         nodes = work.save(_with_filters(vectors.nodes, filters)).rows
         met = _shared_filters(work, nodes)

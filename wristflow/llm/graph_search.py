@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by greedy search of a distributed neighbour graph.
 
-The graph lies in hash blocks and is never gathered or broadcast. Each query keeps a beam of the best
-nodes that it has seen. In every step it visits the blocks that hold the links of its newly opened
-nodes; they score those and open the best of them in turn. A query ends when its beam stops changing.
-All queries step together, so the number of Spark jobs follows the length of the longest walk.
+The graph lies in hash blocks and is never gathered or broadcast. Each query keeps a beam of the
+best nodes that it has seen. In every step it visits the blocks that hold the links of its newly
+opened nodes; they score those and open the best of them in turn. A query ends when its beam stops
+changing. All queries step together, so the number of Spark jobs follows the length of the longest
+walk.
 """
 
 import math
@@ -39,7 +40,7 @@ _BEAM_DDL = (
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """``nodes`` has ``node``, ``vector``, ``links`` and ``block``; ``members`` maps ids to nodes."""
+    """``nodes`` has ``node``, ``vector``, ``links`` and ``block``; ``members`` has their ids."""
 
     nodes: DataFrame
     members: DataFrame
@@ -122,7 +123,8 @@ def _advance(seen: DataFrame, n_tasks: int, n_blocks: int, beam: int) -> DataFra
         rows = rows.sort_by([("query_id", "ascending"), ("is_reply", "ascending")])
         own = np.flatnonzero(~rows["is_reply"].to_numpy())
         n_held = np.diff(batches.from_lists(rows["nodes"])[1])[own]
-        lists = (_runs(rows[name], own) for name in ("vector", "nodes", "scores", "opened", "links"))
+        names = ("vector", "nodes", "scores", "opened", "links")
+        lists = (_runs(rows[name], own) for name in names)
         beams = []
         for query_id, held, vector, nodes, scores, opened, links in zip(
             rows["query_id"].to_numpy()[own], n_held, *lists
@@ -147,7 +149,7 @@ def _advance(seen: DataFrame, n_tasks: int, n_blocks: int, beam: int) -> DataFra
 
 
 def _walk(work: Workspace, index: GraphIndex, starts: DataFrame, beam: int) -> DataFrame:
-    """The final beam of every query. ``starts`` has its ``vector`` and the ``links`` to try first."""
+    """The final beam of every query. ``starts`` has its ``vector`` and its first ``links``."""
     spark = work.spark
     n_opened = math.ceil(1.5 * beam / index.n_blocks)
     cores = min(index.n_blocks, spark.sparkContext.defaultParallelism)

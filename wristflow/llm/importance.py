@@ -114,7 +114,8 @@ def fit_importance(
     expected = raw_shares * in_target.sum()
     ordinary = in_raw <= np.quantile(np.append(in_raw[in_raw > 0], 0), 0.9)
     usual = (in_target[ordinary].sum() + 1) / (expected[ordinary].sum() + 1)
-    target_shares = raw_shares * (in_target + _PRIOR_FEATURES * usual) / (expected + _PRIOR_FEATURES)
+    ratios = (in_target + _PRIOR_FEATURES * usual) / (expected + _PRIOR_FEATURES)
+    target_shares = raw_shares * ratios
     return ImportanceModel(np.log(target_shares / target_shares.sum() / raw_shares))
 
 

@@ -125,7 +125,9 @@ def _around_components(
         F.expr("struct(centre_turn AS turn, star AS component) < struct(turn, component)")
         & _reaches(percent, F.least("n_shared", "centre_shared"), "n_shingles", "centre_size")
     )
-    ends = edges.selectExpr("star", "stack(2, star, true, component, false) AS (component, is_centre)")
+    ends = edges.selectExpr(
+        "star", "stack(2, star, true, component, false) AS (component, is_centre)"
+    )
     docs = work.save(members.select("component", "doc_id", "n_shingles").distinct()).rows
     return docs.join(work.save(ends.distinct()).lookup(), "component").drop("component")
 

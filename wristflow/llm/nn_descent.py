@@ -1,8 +1,8 @@
 """A graph of nearest neighbours by inner product, built by NN-descent (Dong et al., 2011).
 
 A neighbour of a neighbour is likely to be a neighbour. Every pass joins the edges that meet in one
-node, the *pivot*, with the vectors at their far ends, compares those with each other, and merges the
-better pairs into the graph. Pairs of two edges that have met before are skipped.
+node, the *pivot*, with the vectors at their far ends, compares those with each other, and merges
+the better pairs into the graph. Pairs of two edges that have met before are skipped.
 
 Pivots are handled in hash blocks of bounded size. A vector is sent to a block once, however many
 pivots need it there, and in half precision, which is enough to choose links. A hub brings only a
@@ -64,7 +64,7 @@ def _lists(nodes, neighbours: np.ndarray, scores: np.ndarray, offsets: np.ndarra
 
 
 def _in_half_precision(nodes: DataFrame) -> DataFrame:
-    """``node`` and the bytes of its ``vector``, scaled so that no number of any vector exceeds 1."""
+    """``node`` and the bytes of its ``vector``, scaled so that no number anywhere exceeds 1."""
     extremes = nodes.selectExpr("max(greatest(array_max(vector), -array_min(vector)))")
     largest = float(extremes.first()[0])
 
@@ -154,7 +154,9 @@ def _neighbours_of_neighbours(
     graph: DataFrame, points: DataFrame, n_blocks: int, degree: int, salt: int
 ) -> DataFrame:
     """Better neighbours for each node among those that share a pivot with it."""
-    edges = graph.selectExpr("node", "inline(arrays_zip(neighbours, is_new)) AS (neighbour, is_new)")
+    edges = graph.selectExpr(
+        "node", "inline(arrays_zip(neighbours, is_new)) AS (neighbour, is_new)"
+    )
     incoming = _best_incoming(edges, F.hash("node", "neighbour", F.lit(salt)), degree)
     outgoing = edges.select("neighbour", "node", "is_new")
     routes = (
@@ -163,7 +165,8 @@ def _neighbours_of_neighbours(
         .groupBy("node", _block_of("pivot", n_blocks))
         .agg(F.collect_list(F.struct("pivot", "is_new")).alias("routes"))
     )
-    floors = graph.selectExpr("node", f"coalesce(get(scores, {degree - 1}), float('-inf')) AS floor")
+    floor = f"coalesce(get(scores, {degree - 1}), float('-inf')) AS floor"
+    floors = graph.selectExpr("node", floor)
     members = routes.join(points.join(floors, "node"), "node")
     return by_block(members).applyInArrow(_compare_around_pivots, _LISTS_DDL)
 

@@ -212,8 +212,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
     """The sequences themselves: ``sequence_id``, ``input_ids``, ``n_tokens`` and ``pieces``.
 
-    ``pieces`` lists the offset, length and ``doc_id`` of each piece, for attention masks. A sequence
-    is padded to ``capacity`` unless its length is a power of two.
+    ``pieces`` lists the offset, length and ``doc_id`` of each piece, for attention masks. A
+    sequence is padded to ``capacity`` unless its length is a power of two.
     """
 
     @F.arrow_udf("array<int>")

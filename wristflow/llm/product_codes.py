@@ -47,7 +47,9 @@ def _word_scores(units: np.ndarray, code: np.ndarray) -> np.ndarray:
     return np.tensordot(units.astype(np.float32), code, 1)
 
 
-def list_decode(units: np.ndarray, code: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
+def list_decode(
+    units: np.ndarray, code: np.ndarray, height: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The row and direction number of every cap that a unit vector lies in.
 
     A choice of words for the first blocks is extended only if the best words of the other blocks

@@ -182,7 +182,8 @@ def fit_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_examples`` labelled documents
     are used, picked by a hash of their id. Labels with a null are ignored, and of conflicting ones
-    the toxic one counts. Unless both classes occur, the lexicon and the default curve stay as given.
+    the toxic one counts. Unless both classes occur, the lexicon and the default curve stay as
+    given.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")

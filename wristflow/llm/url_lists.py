@@ -39,7 +39,7 @@ _URL = (
 
 
 def _with_url_parts(rows: DataFrame, column: str) -> DataFrame:
-    """Add the normalised ``host``, ``path`` and ``query`` of a URL, which need not have a scheme."""
+    """Add the normalised ``host``, ``path`` and ``query`` of a URL, with or without scheme."""
     url = F.btrim(F.col(column).cast("string"), F.lit(" \t\r\n"))
     host, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3))
     return rows.withColumns(
@@ -138,7 +138,8 @@ def _covering_patterns(visits: DataFrame, listed: DataFrame) -> DataFrame:
             transform(sequence(1, least(size(labels), {labels})), n ->
                 struct('domain' AS kind, array_join(slice(labels, -n, n), '.') AS pattern)),
             transform(sequence(1, least(size(segments), {segments})), n ->
-                struct('prefix' AS kind, host || array_join(slice(segments, 1, n), '/') AS pattern)),
+                struct('prefix' AS kind,
+                       host || array_join(slice(segments, 1, n), '/') AS pattern)),
             array(
                 struct('host' AS kind, host AS pattern),
                 struct('url' AS kind, host || path || query AS pattern))))""",
@@ -174,9 +175,10 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """Add ``blocked`` and the deciding interval to rows with a ``url`` and ``fetched_at``.
 
     ``intervals`` comes from ``validity_intervals``. Of those in force, the narrowest kind decides,
-    then the longest pattern; on a tie, block beats allow and then the last list name wins. A capture
-    that none covers is not blocked and has nulls for the interval, and so has one whose URL or time
-    is null or whose URL has no host. Every row stays, repeated ones too. No captures give no rows.
+    then the longest pattern; on a tie, block beats allow and then the last list name wins. A
+    capture that none covers is not blocked and has nulls for the interval, and so has one whose URL
+    or time is null or whose URL has no host. Every row stays, repeated ones too. No captures give
+    no rows.
     """
     verdicts = _verdicts(captures, intervals).alias("verdicts")
     same_visit = "captures.url = verdicts.url AND captures.fetched_at = verdicts.fetched_at"

@@ -27,7 +27,7 @@ class PieceCodec:
         self._vocabulary = vocabulary
         self.weights = [round(_SCORE_STEPS * log) for log in vocabulary.log_probabilities]
         self._trie = vocabulary.trie(self.weights)
-        self._surfaces = pa.array([*vocabulary.surfaces, "�".encode()], pa.large_binary())
+        self._surfaces = pa.array([*vocabulary.surfaces, "\ufffd".encode()], pa.large_binary())
         self._memo = batches.Memo(
             lambda parts: [array("i", self.stream(part.decode())).tobytes() for part in parts]
         )
