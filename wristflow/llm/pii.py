@@ -6,7 +6,6 @@ Everything happens row by row, without a shuffle.
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
