@@ -55,14 +55,19 @@ def total_before(value: str | Column, keys: Sequence[str], order: str = "block")
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str
 ) -> DataFrame:
-    """Number each non-null key's rows from 1 by ``order`` without gathering a key in one task."""
-    within_block = Window.partitionBy(*keys, "block").orderBy(*order)
-    numbered = materialize(
-        in_blocks(rows, [*keys, *order]).withColumn(name, F.row_number().over(within_block)),
-        "numbered-rows",
+    """Number each non-null key's rows from 1 by ``order`` without gathering a key in one task.
+
+    The rows are sorted by one shuffle, and each task counts its own. A key's first position in each
+    task then tells how far those counts are off.
+    """
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    positions = {"block": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    numbered = materialize(in_order.withColumns(positions), "numbered-rows")
+    stretches = numbered.groupBy(*keys, "block").agg(
+        F.count("*").alias("block_size"), F.min(name).alias("first_position")
     )
-    sizes = numbered.groupBy(*keys, "block").agg(F.count("*").alias("block_size"))
-    offsets = sizes.select(*keys, "block", total_before("block_size", keys).alias("rows_before"))
-    return numbered.join(offsets, [*keys, "block"]).select(
-        *rows.columns, (F.col("rows_before") + F.col(name)).alias(name)
+    shift = total_before("block_size", keys) + 1 - F.col("first_position")
+    shifts = stretches.select(*keys, "block", shift.alias("shift"))
+    return numbered.join(shifts, [*keys, "block"]).select(
+        *rows.columns, (F.col(name) + F.col("shift")).alias(name)
     )

@@ -12,7 +12,6 @@ from wristflow.sources.storage import materialize
 _ACTIVITY_SUMMARY = f"""
 SELECT {LABEL},
        count(*) AS n_samples,
-       count(*) / (SELECT count(*) FROM IDENTIFIER(:cleaned)) AS share,
        count(DISTINCT watch_id) AS n_watches,
        avg(IF(speed >= 0, {finite_sql("speed")}, NULL)) AS mean_speed,
        min({STAMP}) AS first_stamp,
@@ -25,23 +24,33 @@ GROUP BY {LABEL}
 def activity_summary(spark: SparkSession, cleaned: str) -> DataFrame:
     """Samples, watches, mean speed and time span per activity in the table or view ``cleaned``.
 
-    A negative speed means that the watch had no fix, and is left out of the mean.
+    A negative speed means that the watch had no fix, and is left out of the mean. The samples are
+    read once; the shares come from the saved summary.
     """
-    return spark.sql(_ACTIVITY_SUMMARY, {"cleaned": cleaned})
+    summary = materialize(spark.sql(_ACTIVITY_SUMMARY, {"cleaned": cleaned}), "activity-summary")
+    share = F.col("n_samples") / summary.agg(F.sum("n_samples")).scalar()
+    return summary.select(LABEL, "n_samples", share.alias("share"), *summary.columns[2:])
 
 
 def label_coverage(samples: DataFrame) -> DataFrame:
-    """Per watch, how much of its data is labelled and which activity dominates that part."""
-    per_label = samples.groupBy("watch_id", LABEL).agg(F.count("*").alias("n"))
+    """Per watch, how much of its data is labelled and which activity dominates that part.
+
+    One scan counts each watch's samples by label and by day, so only those counts are shuffled.
+    """
+    counts = (
+        samples.select("watch_id", LABEL, utc_date(STAMP).alias("day"))
+        .groupingSets([["watch_id", LABEL], ["watch_id", "day"]], "watch_id", LABEL, "day")
+        .agg(F.count("*").alias("n"), (F.grouping("day") == 0).alias("by_day"))
+    )
     ranked = f"struct(-n AS rank, {LABEL} AS activity, n)"
-    labels = per_label.groupBy("watch_id").agg(
-        F.expr("sum(n) AS n_samples"),
+    watches = counts.groupBy("watch_id").agg(
+        F.expr("sum(IF(by_day, n, 0)) AS n_samples"),
         F.expr(f"sum(IF({LABEL} IS NULL, 0, n)) AS n_labelled"),
+        F.expr("count(day) AS n_days"),
         F.expr(f"count({LABEL}) AS n_activities"),
         F.expr(f"min({ranked}) FILTER (WHERE {LABEL} IS NOT NULL) AS top"),
     )
-    days = samples.groupBy("watch_id").agg(F.count_distinct(utc_date(STAMP)).alias("n_days"))
-    return labels.join(days, "watch_id").selectExpr(
+    return watches.selectExpr(
         "watch_id",
         "n_samples",
         "n_labelled",
