@@ -1,6 +1,7 @@
 """The neighbour graph and its search come close to brute force, with exact scores."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import EMBEDDING_DDL, documents
+from wristflow.llm import blocks, graph_search
 from wristflow.llm.graph_search import build_index, search
 from wristflow.llm.nn_descent import DescentSettings
 from wristflow.llm.queries import nearest_neighbours
@@ -52,6 +54,36 @@ def test_descent_and_search_on_clusters_of_varied_length_with_many_copies(spark)
     assert recall(found, vectors, strangers, 10) > 0.9
 
 
+def greedy_walk(links: dict, scores: np.ndarray, starts: list[int], beam: int) -> list[int]:
+    held, wanted = [], set(starts)
+    while wanted:
+        best = sorted(wanted | set(held), key=lambda node: (-scores[node], node))[:beam]
+        wanted = {link for node in best if node not in held for link in links[node]} - set(best)
+        held = best
+    return held
+
+
+def test_the_walk_is_the_plain_greedy_one_however_blocks_are_cut_and_copied(spark, monkeypatch):
+    vectors = np.random.default_rng(1).standard_normal((400, 12))
+    rows = documents(spark, enumerate(vectors.tolist()), EMBEDDING_DDL)
+    index = build_index(rows, DescentSettings(degree=3, max_passes=1))
+    nodes = index.nodes.collect()
+    links = {row.node: row.links for row in nodes}
+    expected = []
+    for query in range(0, 400, 20):
+        held = greedy_walk(links, vectors @ vectors[query], [*index.entry_nodes, query], 5)
+        others = [node for node in held if node != query][:4]
+        expected += [(query, rank, node) for rank, node in enumerate(others, 1)]
+
+    places = graph_search.blocks_of(np.array(list(links)), 50).tolist()
+    recut = [(row.node, row.vector, row.links, place) for row, place in zip(nodes, places)]
+    ddl = "node bigint, vector array<double>, links array<bigint>, block int"
+    monkeypatch.setattr(blocks, "LOAD_PER_COPY", 100)
+    scattered = replace(index, nodes=documents(spark, recut, ddl), n_blocks=50)
+    found = search(scattered, rows.where("vec_id % 20 = 0"), k=4, beam=5)
+    assert_same_rows(found.drop("score"), expected)
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0]]
     usable = [(10, [1.0, 0.0])] * 2 + [(11, [1.0, 5.0]), (12, [1.0, 0.0]), (13, [-2.0, 0.0])]

@@ -1,15 +1,19 @@
 """Approximate nearest neighbours by greedy search of a distributed neighbour graph.
 
 The graph lies in hash blocks and is never gathered or broadcast. Each query keeps a beam of the
-best nodes that it has seen. In every step it visits the blocks that hold the links of its newly
-opened nodes; they score those and open the best of them in turn. A query ends when its beam stops
-changing. All queries step together, so the number of Spark jobs follows the length of the longest
-walk.
+best nodes that it has seen, and visits blocks for two things in turn: the links of the nodes that
+have just entered its beam, and the scores of the nodes that those lead to. It ends when no node
+enters. So its work and its result do not depend on the number of blocks.
+
+All queries step together, and the number of Spark jobs follows the length of the longest walk. A
+block that many of them want, such as that of an entry node or a hub, is copied to several tasks.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +23,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wristflow.llm import batches
-from wristflow.llm.nn_descent import DescentSettings, block_count, by_block, neighbour_graph
+from wristflow.llm.blocks import answer_visits, by_block, in_tasks
+from wristflow.llm.nn_descent import DescentSettings, block_count, neighbour_graph
 from wristflow.llm.vectors import distinct_vectors, usable_vectors
-from wristflow.operators.sizing import shuffle_tasks
+from wristflow.operators.sizing import cached
 from wristflow.sources.storage import materialize, no_rows
 from wristflow.sources.workspace import Workspace
 
 NEIGHBOUR_DDL = "query_id bigint, rank int, vec_id bigint, score double"
 
 _ENTRY_NODES = 64
-_QUERIES_PER_TASK = 512
+_QUERIES_AT_ONCE = 128
 _NODE_DDL = "node bigint, vector array<double>, links array<bigint>"
-_SEEN_DDL = "query_id bigint, nodes array<bigint>, scores array<double>, opened array<boolean>"
+_SEEN_DDL = "query_id bigint, nodes array<bigint>, scores array<double>"
 _REPLY_DDL = f"{_SEEN_DDL}, links array<bigint>"
 _BEAM_DDL = (
     f"{_SEEN_DDL}, vector array<double>, floor double, "
@@ -47,9 +52,11 @@ class GraphIndex:
     entry_nodes: list[int]
     n_blocks: int
     dimension: int
+    most_links: int
 
 
-def _blocks_of(nodes: np.ndarray, n_blocks: int) -> np.ndarray:
+def blocks_of(nodes: np.ndarray, n_blocks: int) -> np.ndarray:
+    """The block that holds each node."""
     return (batches.mix(nodes) % np.uint64(n_blocks)).astype(np.int32)
 
 
@@ -60,17 +67,18 @@ def build_index(embeddings: DataFrame, settings: DescentSettings = DescentSettin
         vectors = distinct_vectors(work, embeddings)
         members = materialize(vectors.members, "graph-members")
         if not vectors.n_nodes:
-            return GraphIndex(no_rows(spark, f"{_NODE_DDL}, block int"), members, [], 1, 1)
+            return GraphIndex(no_rows(spark, f"{_NODE_DDL}, block int"), members, [], 1, 1, 0)
         n_blocks = block_count(vectors, settings.degree)
 
         @F.arrow_udf("int")
         def block_of(nodes: pa.Array) -> pa.Array:
-            return pa.array(_blocks_of(nodes.to_numpy(), n_blocks))
+            return pa.array(blocks_of(nodes.to_numpy(), n_blocks))
 
         linked = vectors.nodes.join(neighbour_graph(work, vectors, settings), "node")
         nodes = materialize(linked.drop("copies").withColumn("block", block_of("node")), "graph")
     entries = nodes.select("node").orderBy(F.xxhash64("node")).limit(_ENTRY_NODES).collect()
-    return GraphIndex(nodes, members, [row.node for row in entries], n_blocks, vectors.dimension)
+    entry_nodes = [row.node for row in entries]
+    return GraphIndex(nodes, members, entry_nodes, n_blocks, vectors.dimension, settings.most_links)
 
 
 def _runs(column: pa.ChunkedArray, rows: np.ndarray | slice = slice(None)) -> list[np.ndarray]:
@@ -84,38 +92,63 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table([pa.array(column, kind) for column, kind in zip(columns, schema.types)], schema)
 
 
-def _visit(visits: DataFrame, graph: DataFrame, beam: int, n_opened: int) -> DataFrame:
-    """Score the wanted nodes of each block. Reply with the good ones and the links of the best."""
+@dataclass(frozen=True)
+class _Errand:
+    """What a visit is for: the columns of both sides, the numbers that it moves, and the reply."""
+
+    visit_columns: list[str]
+    block_columns: list[str]
+    load: str
+    reply: Callable[[pa.Table, pa.Table], pa.Table]
+
+
+def _scoring(index: GraphIndex, beam: int) -> _Errand:
+    """Reply with those of the wanted nodes that may enter the beam, and their scores."""
     schema = to_arrow_schema(StructType.fromDDL(_REPLY_DDL))
 
-    def answer(asked: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(asked):
+    def reply(visits: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(visits):
             return schema.empty_table()
         block = block.sort_by("node")
-        nodes, links = block["node"].to_numpy(), _runs(block["links"])
-        vectors = batches.to_matrix(block["vector"]).astype(float)
+        nodes, vectors = block["node"].to_numpy(), batches.to_matrix(block["vector"]).astype(float)
         replies = []
         for query_id, floor, query, wanted in zip(
-            asked["query_id"].to_numpy(),
-            asked["floor"].to_numpy(),
-            batches.to_matrix(asked["vector"]),
-            _runs(asked["wanted"]),
+            visits["query_id"].to_numpy(),
+            visits["floor"].to_numpy(),
+            batches.to_matrix(visits["vector"]),
+            _runs(visits["wanted"]),
         ):
-            rows = nodes.searchsorted(wanted)
-            scores = np.einsum("ij,j->i", vectors[rows], query)
-            good = np.flatnonzero(scores >= floor)
-            if len(good):
+            scores = np.einsum("ij,j->i", vectors[nodes.searchsorted(wanted)], query)
+            if len(good := np.flatnonzero(scores >= floor)):
                 good = good[np.argsort(-scores[good], kind="stable")[:beam]]
-                opened = np.arange(len(good)) < n_opened
-                onward = np.concatenate([links[row] for row in rows[good[:n_opened]]])
-                replies.append((query_id, wanted[good], scores[good], opened, onward))
+                replies.append((query_id, wanted[good], scores[good], None))
         return _table(replies, schema)
 
-    return by_block(visits).cogroup(graph.groupBy("block")).applyInArrow(answer, _REPLY_DDL)
+    return _Errand(["vector", "floor"], ["vector"], f"{index.dimension} + size(wanted)", reply)
+
 
+def _opening(index: GraphIndex) -> _Errand:
+    """Reply with the links of the wanted nodes."""
+    schema = to_arrow_schema(StructType.fromDDL(_REPLY_DDL))
 
-def _advance(seen: DataFrame, n_tasks: int, n_blocks: int, beam: int) -> DataFrame:
-    """Merge each query's beam, the row with its vector, with its replies, and plan its visits."""
+    def reply(visits: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(visits):
+            return schema.empty_table()
+        links = dict(zip(block["node"].to_pylist(), _runs(block["links"])))
+        replies = []
+        for query_id, wanted in zip(visits["query_id"].to_numpy(), _runs(visits["wanted"])):
+            onward = np.sort(np.concatenate([links[node] for node in wanted.tolist()]))
+            replies.append((query_id, None, None, onward[batches.run_starts(onward)]))
+        return _table(replies, schema)
+
+    return _Errand([], ["links"], f"{index.most_links} * size(wanted)", reply)
+
+
+def _advance(seen: DataFrame, n_groups: int, n_blocks: int, beam: int) -> DataFrame:
+    """Merge each query's beam, the row with its vector, with its replies, and plan its visits.
+
+    After scores it wants the nodes that have entered, and after links those that it does not hold.
+    """
     schema = to_arrow_schema(StructType.fromDDL(_BEAM_DDL))
 
     def merge(rows: pa.Table) -> pa.Table:
@@ -123,52 +156,49 @@ def _advance(seen: DataFrame, n_tasks: int, n_blocks: int, beam: int) -> DataFra
         rows = rows.sort_by([("query_id", "ascending"), ("is_reply", "ascending")])
         own = np.flatnonzero(~rows["is_reply"].to_numpy())
         n_held = np.diff(batches.from_lists(rows["nodes"])[1])[own]
-        names = ("vector", "nodes", "scores", "opened", "links")
-        lists = (_runs(rows[name], own) for name in names)
+        lists = (_runs(rows[name], own) for name in ("vector", "nodes", "scores", "links"))
         beams = []
-        for query_id, held, vector, nodes, scores, opened, links in zip(
+        for query_id, held, vector, nodes, scores, links in zip(
             rows["query_id"].to_numpy()[own], n_held, *lists
         ):
-            once = np.unique(nodes, return_index=True)[1]
-            best = once[np.argsort(-scores[once], kind="stable")[:beam]]
-            is_open = np.isin(nodes[best], nodes[opened])
-            visits = []
-            if not len(nodes) or (best >= held).any() or (is_open != opened[best]).any():
-                wanted = np.sort(np.append(links, nodes[best][~is_open]))
-                wanted = wanted[batches.run_starts(wanted) & ~np.isin(wanted, nodes[opened])]
-                blocks = _blocks_of(wanted, n_blocks)
-                order = np.argsort(blocks, kind="stable")
-                firsts = np.flatnonzero(batches.run_starts(blocks[order]))
-                visits = list(zip(blocks[order][firsts], np.split(wanted[order], firsts[1:])))
+            best = np.lexsort((nodes, -scores))[:beam]
+            wanted = np.sort(np.append(nodes[best[best >= held]], links[~np.isin(links, nodes)]))
+            wanted = wanted[batches.run_starts(wanted)]
+            blocks = blocks_of(wanted, n_blocks)
+            order = np.argsort(blocks, kind="stable")
+            firsts = np.flatnonzero(batches.run_starts(blocks[order]))
+            visits = list(zip(blocks[order][firsts], np.split(wanted[order], firsts[1:])))
             floor = scores[best[-1]] if len(best) == beam else -np.inf
-            beams.append((query_id, nodes[best], scores[best], is_open, vector, floor, visits))
+            beams.append((query_id, nodes[best], scores[best], vector, floor, visits))
         return _table(beams, schema)
 
-    dealt = seen.withColumn("block", F.pmod(F.xxhash64("query_id"), n_tasks).cast("int"))
-    return by_block(dealt).applyInArrow(merge, _BEAM_DDL)
+    dealt = seen.withColumn("block", F.pmod(F.xxhash64("query_id"), n_groups).cast("int"))
+    return by_block(dealt, n_groups).applyInArrow(merge, _BEAM_DDL)
 
 
 def _walk(work: Workspace, index: GraphIndex, starts: DataFrame, beam: int) -> DataFrame:
     """The final beam of every query. ``starts`` has its ``vector`` and its first ``links``."""
-    spark = work.spark
-    n_opened = math.ceil(1.5 * beam / index.n_blocks)
-    cores = min(index.n_blocks, spark.sparkContext.defaultParallelism)
-    n_tasks = max(cores, math.ceil(starts.count() / _QUERIES_PER_TASK))
-    seen, finished = no_rows(spark, _REPLY_DDL).unionByName(starts, allowMissingColumns=True), []
+    n_groups = max(1, math.ceil(starts.count() / _QUERIES_AT_ONCE))
+    seen = no_rows(work.spark, _REPLY_DDL).unionByName(starts, allowMissingColumns=True)
+    finished = []
     # Kept in its blocks, the graph is shuffled once and not in every step.
-    graph = index.nodes.repartitionById(shuffle_tasks(spark), "block").persist()
-    try:
-        while True:
-            beams = work.save(_advance(seen, n_tasks, index.n_blocks, beam)).rows
+    with cached(in_tasks(index.nodes, index.n_blocks)) as graph:
+        for errand in cycle([_scoring(index, beam), _opening(index)]):
+            beams = work.save(_advance(seen, n_groups, index.n_blocks, beam)).rows
             finished.append(beams.where("size(visits) = 0"))
-            walking = beams.where("size(visits) > 0")
-            if not walking.count():
+            visits = beams.select("query_id", *errand.visit_columns, F.inline("visits"))
+            replies = answer_visits(
+                work,
+                visits.withColumn("load", F.expr(errand.load)),
+                graph.select("block", "node", *errand.block_columns),
+                index.n_blocks,
+                errand.reply,
+                _REPLY_DDL,
+            )
+            if replies is None:
                 return reduce(DataFrame.union, finished)
-            visits = walking.select("query_id", "vector", "floor", F.inline("visits"))
-            replies = _visit(visits, graph, beam, n_opened)
-            seen = replies.unionByName(walking.drop("floor", "visits"), allowMissingColumns=True)
-    finally:
-        graph.unpersist()
+            walking = beams.where("size(visits) > 0").drop("floor", "visits")
+            seen = replies.unionByName(walking, allowMissingColumns=True)
 
 
 def search(index: GraphIndex, queries: DataFrame, k: int, beam: int = 96) -> DataFrame:

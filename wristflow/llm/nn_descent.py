@@ -4,9 +4,10 @@ A neighbour of a neighbour is likely to be a neighbour. Every pass joins the edg
 node, the *pivot*, with the vectors at their far ends, compares those with each other, and merges
 the better pairs into the graph. Pairs of two edges that have met before are skipped.
 
-Pivots are handled in hash blocks of bounded size. A vector is sent to a block once, however many
-pivots need it there, and in half precision, which is enough to choose links. A hub brings only a
-sample of its incoming edges to a pass, as the method asks.
+Pivots are handled in hash blocks of bounded size, and their edges travel there as whole lists. A
+vector is sent to a block once, however many pivots need it there, and in half precision, which is
+enough to choose links. A hub brings only a sample of its incoming edges to a pass, as the method
+asks.
 """
 
 import math
@@ -14,13 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wristflow.functions.hashing import DEFAULT_SEED
 from wristflow.llm import batches
+from wristflow.llm.blocks import by_block
 from wristflow.llm.vectors import DistinctVectors
-from wristflow.operators.sizing import shuffle_tasks
 from wristflow.sources.workspace import Workspace
 
 _LISTS_DDL = "node bigint, neighbours array<bigint>, scores array<float>"
@@ -40,6 +41,11 @@ class DescentSettings:
     settled_share: float = 0.1
     seed: int = DEFAULT_SEED
 
+    @property
+    def most_links(self) -> int:
+        """No node of the finished graph has more links."""
+        return 2 * self.degree + _SHORTCUTS
+
 
 def block_count(vectors: DistinctVectors, degree: int) -> int:
     """So many blocks that the vectors around one block's nodes fit a task, and no core idles."""
@@ -49,11 +55,6 @@ def block_count(vectors: DistinctVectors, degree: int) -> int:
     return max(1, for_cores, math.ceil(vectors.n_nodes * node_bytes / _BLOCK_BYTES))
 
 
-def by_block(rows: DataFrame) -> GroupedData:
-    """Group by the column ``block``, dealing the blocks out to the tasks in turn."""
-    return rows.repartitionById(shuffle_tasks(rows.sparkSession), "block").groupBy("block")
-
-
 def _block_of(node: str, n_blocks: int, *salt: int) -> Column:
     return F.pmod(F.xxhash64(node, *map(F.lit, salt)), n_blocks).cast("int").alias("block")
 
@@ -82,7 +83,9 @@ def _unpack(vectors: pa.ChunkedArray) -> np.ndarray:
     return halves.astype(np.float32).reshape(len(vectors), -1)
 
 
-def _random_start(points: DataFrame, n_nodes: int, settings: DescentSettings) -> DataFrame:
+def _random_start(
+    points: DataFrame, n_nodes: int, n_blocks: int, settings: DescentSettings
+) -> DataFrame:
     """Offer each node the nearer ones of two small random groups that it is dealt into."""
     n_groups = math.ceil(n_nodes / (2 * settings.degree))
     draws = 2 if n_groups > 1 else 1
@@ -100,7 +103,7 @@ def _random_start(points: DataFrame, n_nodes: int, settings: DescentSettings) ->
 
     groups = [_block_of("node", n_groups, settings.seed, n) + n * n_groups for n in range(draws)]
     dealt = points.withColumn("block", F.explode(F.array(*groups)))
-    return by_block(dealt).applyInArrow(nearer, _LISTS_DDL)
+    return by_block(dealt, n_blocks * draws).applyInArrow(nearer, _LISTS_DDL)
 
 
 def _best_incoming(edges: DataFrame, order: Column, degree: int) -> DataFrame:
@@ -109,17 +112,32 @@ def _best_incoming(edges: DataFrame, order: Column, degree: int) -> DataFrame:
     return edges.withColumn("rank", rank).where(F.col("rank") <= degree).drop("rank")
 
 
-def _compare_around_pivots(block: pa.Table) -> pa.Table:
+def _best_offers(nodes: np.ndarray, pairs: np.ndarray, scores: np.ndarray, degree: int) -> pa.Table:
+    """The ``degree`` best offers to each node; no others could enter its list, even a hub's.
+
+    A pair holds the taker's place in ``nodes`` in its upper half and the offer's in its lower.
+    """
+    distinct, first = np.unique(pairs, return_index=True)
+    takers, counts = np.unique(distinct >> 32, return_counts=True)
+    scores, starts, kept = scores[first], batches.offsets_of(counts), np.ones(len(distinct), bool)
+    for taker in np.flatnonzero(counts > degree):
+        own = scores[starts[taker] : starts[taker + 1]]
+        kept[starts[taker] + np.argsort(-own, kind="stable")[degree:]] = False
+    offsets = batches.offsets_of(np.minimum(counts, degree))
+    return _lists(nodes[takers], nodes[distinct[kept] & (2**32 - 1)], scores[kept], offsets)
+
+
+def _compare_around_pivots(edges: pa.Table, points: pa.Table, degree: int) -> pa.Table:
     """Offer each member of each pivot its best fellow members, if they beat its worst neighbour."""
-    block = block.sort_by("node")
-    nodes, floors = block["node"].to_numpy(), block["floor"].to_numpy()
-    vectors = _unpack(block["vector"])
-    routes = block["routes"].combine_chunks()
-    pivots, is_new = (field.to_numpy(zero_copy_only=False) for field in routes.flatten().flatten())
-    members = batches.owners(batches.offsets_of(routes.value_lengths().to_numpy()))
+    points = points.sort_by("member")
+    nodes, floors = points["member"].to_numpy(), points["floor"].to_numpy()
+    vectors = _unpack(points["vector"])
+    ends, offsets = batches.from_lists(edges["members"])
+    members, is_new = nodes.searchsorted(ends), batches.from_lists(edges["is_new"])[0]
+    pivots = np.unique(edges["pivot"].to_numpy(), return_inverse=True)[1][batches.owners(offsets)]
 
     # Sorting by pivot, member and age lets a mutual edge count once, and as new if either is.
-    keys = np.sort(np.unique(pivots, return_inverse=True)[1] << 33 | members << 1 | ~is_new)
+    keys = np.sort(pivots << 33 | members << 1 | ~is_new)
     keys = keys[batches.run_starts(keys >> 1)]
     sizes = np.bincount(keys >> 33)
     present = np.arange(sizes.max()) < sizes[:, None]
@@ -144,31 +162,32 @@ def _compare_around_pivots(block: pa.Table) -> pa.Table:
             pairs.append(offered[score > floor])
             pair_scores.append(score[score > floor])
 
-    distinct, first = np.unique(np.concatenate(pairs), return_index=True)
-    takers, counts = np.unique(distinct >> 32, return_counts=True)
-    offered, scores = nodes[distinct & (2**32 - 1)], np.concatenate(pair_scores)[first]
-    return _lists(nodes[takers], offered, scores, batches.offsets_of(counts))
+    return _best_offers(nodes, np.concatenate(pairs), np.concatenate(pair_scores), degree)
 
 
 def _neighbours_of_neighbours(
-    graph: DataFrame, points: DataFrame, n_blocks: int, degree: int, salt: int
+    work: Workspace, graph: DataFrame, points: DataFrame, n_blocks: int, degree: int, salt: int
 ) -> DataFrame:
     """Better neighbours for each node among those that share a pivot with it."""
     edges = graph.selectExpr(
         "node", "inline(arrays_zip(neighbours, is_new)) AS (neighbour, is_new)"
     )
-    incoming = _best_incoming(edges, F.hash("node", "neighbour", F.lit(salt)), degree)
-    outgoing = edges.select("neighbour", "node", "is_new")
-    routes = (
-        incoming.union(outgoing)
-        .toDF("node", "pivot", "is_new")
-        .groupBy("node", _block_of("pivot", n_blocks))
-        .agg(F.collect_list(F.struct("pivot", "is_new")).alias("routes"))
+    incoming = work.save(
+        _best_incoming(edges, F.hash("node", "neighbour", F.lit(salt)), degree)
+        .groupBy("neighbour")
+        .agg(F.collect_list(F.struct("node", "is_new")).alias("edges"))
+        .select("neighbour", "edges.node", "edges.is_new")
+    )
+    outgoing = graph.select("node", "neighbours", "is_new").where("size(neighbours) > 0")
+    around = outgoing.union(incoming.rows).toDF("pivot", "members", "is_new")
+    needed = around.select(_block_of("pivot", n_blocks), F.explode("members").alias("member"))
+    floor = f"coalesce(get(scores, {degree - 1}), float('-inf'))"
+    offered = points.join(graph.selectExpr("node", floor), "node").toDF("member", "vector", "floor")
+    return (
+        by_block(around.select("*", _block_of("pivot", n_blocks)), n_blocks)
+        .cogroup(by_block(needed.distinct().join(offered, "member"), n_blocks))
+        .applyInArrow(lambda lists, ends: _compare_around_pivots(lists, ends, degree), _LISTS_DDL)
     )
-    floor = f"coalesce(get(scores, {degree - 1}), float('-inf')) AS floor"
-    floors = graph.selectExpr("node", floor)
-    members = routes.join(points.join(floors, "node"), "node")
-    return by_block(members).applyInArrow(_compare_around_pivots, _LISTS_DDL)
 
 
 def _merge(known: DataFrame | None, offers: DataFrame, n_blocks: int, degree: int) -> DataFrame:
@@ -192,7 +211,7 @@ def _merge(known: DataFrame | None, offers: DataFrame, n_blocks: int, degree: in
     lists = offers.withColumn("offered", F.lit(True))
     if known is not None:
         lists = lists.union(known.select(*offers.columns, F.lit(False)))
-    blocks = by_block(lists.select("*", _block_of("node", n_blocks)))
+    blocks = by_block(lists.select("*", _block_of("node", n_blocks)), n_blocks)
     return blocks.applyInArrow(keep_best, f"{_LISTS_DDL}, is_new array<boolean>")
 
 
@@ -206,10 +225,11 @@ def neighbour_graph(
     """
     degree, n_blocks = settings.degree, block_count(vectors, settings.degree)
     points = work.save(_in_half_precision(vectors.nodes)).rows
-    offers = _random_start(points, vectors.n_nodes, settings)
+    offers = _random_start(points, vectors.n_nodes, n_blocks, settings)
     graph = first = work.save(_merge(None, offers, n_blocks, degree)).rows
     for number in range(settings.max_passes):
-        offers = _neighbours_of_neighbours(graph, points, n_blocks, degree, settings.seed + number)
+        salt = settings.seed + number
+        offers = _neighbours_of_neighbours(work, graph, points, n_blocks, degree, salt)
         graph = work.save(_merge(graph, offers, n_blocks, degree)).rows
         ages = graph.select(F.explode("is_new").alias("is_new"))
         n_new, n_edges = ages.agg(F.count_if("is_new"), F.count("*")).first()
