@@ -40,7 +40,7 @@ _LABEL = "[a-z0-9-]{1,63}+"
 
 # Every text with a plain or disguised identifier matches this; most other texts do not.
 SUSPECT = (
-    rf"[0-9@\xa0\xad]|[^\x00-\x{{24f}}]|(?i:{_MARKED_AT}|{_MARKED_DOT}| {_DOT_WORD} "
+    rf"[0-9@\xa0\xad]|[^\x00-\x{{24f}}]| AT |(?i:{_MARKED_AT}|{_MARKED_DOT}| {_DOT_WORD} "
     rf"|\b{_DIGIT_WORD}[ ,.()-]{{1,3}}{_DIGIT_WORD}\b)"
 )
 
@@ -52,6 +52,11 @@ _AT_SIGN = re.compile(
     rf"(?=(?:{_LABEL}(?:\.|{_DOT})){{0,8}}{_LABEL}{_DOT}(?:{_TOP_LEVEL})\b))(?=[a-z0-9])",
     re.I,
 )
+_BARE_AT = re.compile(
+    rf" at (?<=[a-z0-9] at )(?=((?:{_LABEL}(?:\.|{_DOT})){{1,9}}(?:{_TOP_LEVEL})\b))", re.I
+)
+_CLEAR_DOT = re.compile(f"(?: {{0,3}}{_MARKED_DOT} {{0,3}}| {{1,3}}dot {{1,3}})", re.I)
+_DOTTED_MAILBOX = re.compile(rf"[a-z0-9]{_CLEAR_DOT.pattern}{_LABEL}\Z", re.I)
 _DOT_SIGN = re.compile(rf"(?<=[a-z0-9]){_DOT}(?=[a-z0-9])", re.I)
 _PLUS_SIGN = re.compile(r"\bplus {1,3}(?=[0-9])", re.I)
 
@@ -93,6 +98,20 @@ def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
     return spans
 
 
+def _hinted_ats(text: str) -> list[tuple[int, int, str]]:
+    """An "at" before a domain that ends plainly, where something else gives the disguise away.
+
+    That is its own capitals or a disguised dot on either side. "Look at example.com" has neither.
+    """
+    spans = []
+    for found in _BARE_AT.finditer(text):
+        before, domain = text[max(0, found.start() - 80) : found.start()], found[1]
+        stands_out = found[0].isupper() and not (before[-1].isupper() or domain.isupper())
+        if stands_out or _CLEAR_DOT.search(domain) or _DOTTED_MAILBOX.search(before):
+            spans.append((*found.span(), "@"))
+    return spans
+
+
 def _sign(pattern: re.Pattern, sign: str) -> Callable[[str], list[tuple[int, int, str]]]:
     return lambda text: [(*found.span(), sign) for found in pattern.finditer(text)]
 
@@ -103,7 +122,7 @@ class Deobfuscator:
     def __init__(self):
         self._characters = CharacterMap(fold_homoglyph)
         signs = (_sign(_AT_SIGN, "@"), _sign(_DOT_SIGN, "."), _sign(_PLUS_SIGN, "+"))
-        self._transducers = (_spelled_digits, *signs)
+        self._transducers = (_spelled_digits, _hinted_ats, *signs)
 
     def __call__(self, source: str) -> AlignedText:
         folded, stays = self._characters(source)
