@@ -6,13 +6,10 @@ with room for it. Groups do not communicate, and a task holds only one tree and
 """
 
 import math
-import os
 import zlib
-from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,17 +17,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wristflow.functions.hashing import DEFAULT_SEED
 from wristflow.llm import batches
-from wristflow.llm.tokens import split_words
+from wristflow.llm.token_ids import ID_BYTES, text_encoder
 from wristflow.operators.sizing import shuffle_tasks
 
-_ID_BYTES = 4
 _PIECE_DDL = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_TEXTS_PER_CALL = 128
-_DIVIDER = b" \x01 "
+_CHUNK_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -82,41 +76,6 @@ class TournamentTree:
         return place
 
 
-def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to all their ids, with offsets by text."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # A task has one core, so the library's own threads would only compete with other tasks.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-    def one_by_one(texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode() for text in texts]
-        encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-    [divider_ids] = one_by_one([_DIVIDER])
-
-    def as_one_text(words: list[bytes]) -> list[bytes]:
-        """Spare the cost per call, unless the divider's ids also turn up within a word."""
-        parts = one_by_one([_DIVIDER.join(words)])[0].split(divider_ids) if divider_ids else []
-        is_sound = len(parts) == len(words) and not any(len(part) % _ID_BYTES for part in parts)
-        return parts if is_sound else one_by_one(words)
-
-    def packed_ids(texts: list[bytes]) -> list[bytes]:
-        calls = (texts[n : n + _TEXTS_PER_CALL] for n in range(0, len(texts), _TEXTS_PER_CALL))
-        return list(chain.from_iterable(map(as_one_text if by_word else one_by_one, calls)))
-
-    memo = batches.Memo(packed_ids)
-
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        units, firsts = split_words(texts) if by_word else (texts, np.arange(len(texts) + 1))
-        data, offsets = batches.raw_bytes(memo(units))
-        return data.view(np.uint32), offsets[firsts] // _ID_BYTES
-
-    return encode
-
-
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
     """Cut each document into full sequences and a rest."""
     sizes = np.diff(offsets)
@@ -124,7 +83,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int)
     doc = np.repeat(np.arange(len(sizes)), n_pieces)
     start = capacity * batches.ranges(np.zeros_like(sizes), n_pieces)
     bounds = np.append(offsets[doc] + start, offsets[-1])
-    content = batches.to_binaries(ids.astype("<u4", copy=False), _ID_BYTES * bounds)
+    content = batches.to_binaries(ids.astype("<u4", copy=False), ID_BYTES * bounds)
     columns = [doc_ids.take(doc), start, np.diff(bounds), sizes[doc], content.cast(pa.binary())]
     return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
@@ -155,19 +114,21 @@ def _grouped_pieces(
     encoder = batches.per_worker(
         docs.sparkSession,
         Path(tokenisation.path).read_text(encoding="utf-8"),
-        lambda definition: _encoder(definition, tokenisation.by_word),
+        lambda definition: text_encoder(definition, tokenisation.by_word),
     )
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for part in parts:
-            for chunk in batches.chunks(part["text"]):
+            for chunk in batches.chunks(part["text"], _CHUNK_BYTES):
                 ids, offsets = encoder()(part["text"][chunk])
                 ended = np.insert(ids, offsets[1:], tokenisation.end_id)
                 offsets = offsets + np.arange(len(offsets))
                 pieces = _cut(part["doc_id"][chunk], ended, offsets, settings.capacity)
                 group = _lots(pieces, seen, settings.seed) % n_groups
                 yield pieces.append_column("group", pa.array(group, pa.int32()))
+            # Arrow's pool would keep its freed pages for the life of the worker.
+            pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(cut, f"{_PIECE_DDL}, group int")
 
@@ -219,7 +180,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     @F.arrow_udf("array<int>")
     def unpack(packed: pa.Array) -> pa.Array:
         data, offsets = batches.raw_bytes(packed)
-        return batches.to_lists(data.view("<i4"), offsets // _ID_BYTES)
+        return batches.to_lists(data.view("<i4"), offsets // ID_BYTES)
 
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(
