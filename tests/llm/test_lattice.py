@@ -1,6 +1,7 @@
 """Lattice scores equal the sum over all segmentations, and word scores equal plain counting."""
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -15,6 +16,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_documents, plain_words, prose
 from tests.llm.toy_pieces import TOY, segmentations
 from wristflow.llm.lattice import Lattice, score_documents
+from wristflow.llm.piece_fitting import PRIOR_USES, PieceCounter, fit_pieces
 from wristflow.llm.pieces import load_vocabulary
 from wristflow.llm.queries import PIECE_MODEL, text_likelihoods
 from wristflow.llm.tables import read_table, tokenizer_file
@@ -58,8 +60,14 @@ def test_odd_rows_score_alike_wherever_the_words_are_looked_up(spark, max_freque
     counts, lattice = counted(training), Lattice(TOY)
     ends = (len(training) + 0.5) / (counts.total() + 1)
 
+    def word_log(word: str) -> float:
+        n_words, n_distinct = counts.total() - counts[END], len(counts) - 1
+        spelled = lattice.forward(f" {word}") + math.log(n_distinct)
+        either = np.logaddexp(spelled, math.log(counts[word])) if counts[word] else spelled
+        return either - math.log(n_words + n_distinct)
+
     def expected(doc_id, text):
-        logs = [lattice.forward(f" {word}") + math.log(1 - ends) for word in plain_words(text)]
+        logs = [word_log(word) + math.log(1 - ends) for word in plain_words(text)]
         score = (math.fsum(logs) + math.log(ends)) / math.log(10)
         return doc_id, *word_scores(text, counts, counts.total()), score
 
@@ -85,3 +93,50 @@ def test_the_query_learns_from_four_fifths_and_scores_all(spark, data_dir):
         result.select("doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"),
         [(n, held_out[n], total, *word_scores(text, counts, total)) for n, text in texts.items()],
     )
+
+
+def enumerated_uses(words, logs: np.ndarray) -> np.ndarray:
+    uses = np.zeros(len(logs))
+    for word in words:
+        every = segmentations(word and f" {word}")
+        chances = np.exp([logs[ids].sum() for ids in every])
+        for ids, chance in zip(every, chances / chances.sum()):
+            np.add.at(uses, ids, chance)
+    return uses
+
+
+@given(st.lists(st.text("ab cé", max_size=8), max_size=4))
+@settings(deadline=None, max_examples=200)
+def test_expected_uses_are_the_average_over_all_segmentations(words):
+    logs = np.array(TOY.log_probabilities)
+    uses = PieceCounter(TOY).expected_uses(pa.array(words, pa.string()), logs)
+    assert uses == pytest.approx(enumerated_uses(words, logs))
+
+
+def test_every_byte_of_a_very_long_word_is_learned_from():
+    word = "ab" * 40_000 + "é" * 700
+    uses = PieceCounter(TOY).expected_uses(pa.array([word]), np.array(TOY.log_probabilities))
+    assert uses @ list(map(len, TOY.surfaces)) == pytest.approx(len(f" {word}".encode()))
+
+
+def test_fitted_pieces_are_those_of_plain_expectation_maximisation(spark, many_blocks):
+    docs = documents(spark, [(1, "abab ABA cab"), (2, "abab bbbba é"), (3, None)])
+    logs = np.array(TOY.log_probabilities)
+    for _ in range(2):
+        uses = enumerated_uses(["abab", "aba", "cab", "bbbba", "é"], logs)
+        totals = uses + PRIOR_USES * np.exp(TOY.log_probabilities)
+        logs = np.log(totals / totals.sum())
+    assert fit_pieces(TOY, count_words(docs), 2).log_probabilities == pytest.approx(logs)
+    assert fit_pieces(TOY, count_words(docs.where("text IS NULL"))) == TOY
+
+
+def test_held_out_texts_score_close_to_the_word_model(spark, tmp_path):
+    # The language is made up for this test, so the given vocabulary knows none of its words.
+    chance, syllables = random.Random(0), "zu keit ouq vi ñar th ble os ga ung".split()
+    words = ["".join(chance.choices(syllables, k=4)) for _ in range(2000)]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    rows = [(n, " ".join(chance.choices(words, weights, k=100))) for n in range(200)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    held_out = text_likelihoods(spark, str(tmp_path)).where("held_out")
+    score, base_score = held_out.groupBy().sum("score", "base_score").first()
+    assert score == pytest.approx(base_score, rel=0.1)

@@ -1,8 +1,9 @@
 """The probability of a text under a unigram subword model, summed over all its segmentations.
 
 The forward recursion runs in log space over the lattice of a vocabulary's pieces (Kudo, 2018). A
-word model of the corpus is scored in the same pass, as a yardstick. Its frequent words are looked
-up in the task, so only occurrences of rare words are shuffled, and no text is.
+word of the corpus also has one path of its own, weighted by its count. A plain word model is scored
+in the same pass, as a yardstick. Frequent words are looked up in the task, so only occurrences of
+rare words are shuffled, and no text is.
 """
 
 import math
@@ -24,7 +25,7 @@ from wristflow.sources.workspace import Workspace
 
 _SUMS_DDL = (
     "n_words bigint, log_marginal double, n_frequent bigint, frequent_gain double, "
-    "rare_words array<string>"
+    "rare_words array<struct<word: string, spelled: double>>"
 )
 
 
@@ -62,10 +63,11 @@ class Lattice:
         return batches.run_sums(batches.raw_bytes(self._memo(segments))[0].view(float), firsts)
 
 
-def _text_sums(vocabulary: Vocabulary, counts: WordCounts) -> Column:
+def _text_sums(vocabulary: Vocabulary, counts: WordCounts, spelling_weight: int) -> Column:
     """All that a task can tell of ``text``, and the words that it has to leave to a join.
 
-    A word's gain is how much likelier it is than an unseen one, in log10.
+    A word's gain is how much likelier it is than an unseen one, in log10. Its marginal is not yet
+    normalised: it is its count plus its share of ``spelling_weight``, whose log is ``spelled``.
     """
     models = batches.per_worker(
         counts.table.sparkSession,
@@ -83,12 +85,15 @@ def _text_sums(vocabulary: Vocabulary, counts: WordCounts) -> Column:
         seen[places.drop_null().to_numpy()] = frequent["n"].filter(places.is_valid()).to_numpy()
         is_rare = (seen == 0)[codes]
         rare_firsts = batches.offsets_of(is_rare)[firsts]
+        spelled = lattice.log_marginals(coded.dictionary) + math.log(spelling_weight)
+        whole = np.log(seen, out=np.full(len(seen), -np.inf), where=seen > 0)
+        rare = batches.to_struct(word=words.filter(is_rare), spelled=spelled[codes[is_rare]])
         return batches.to_struct(
             n_words=np.diff(firsts),
-            log_marginal=batches.run_sums(lattice.log_marginals(coded.dictionary)[codes], firsts),
+            log_marginal=batches.run_sums(np.logaddexp(spelled, whole)[codes], firsts),
             n_frequent=np.diff(firsts - rare_firsts),
             frequent_gain=batches.run_sums(np.log10(2 * seen + 1)[codes], firsts),
-            rare_words=batches.to_lists(words.filter(is_rare), rare_firsts),
+            rare_words=batches.to_lists(rare, rare_firsts),
         )
 
     return batches.per_text(add_up, _SUMS_DDL)
@@ -98,9 +103,13 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, counts: WordCounts)
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row.
 
     Both scores are log10 probabilities of a text's tokens: its lower-cased words and its end. In
-    ``score`` each word has its marginal probability in the lattice, and the text ends before a word
-    as often as the counted texts do. In ``base_score`` a token counted ``c`` times has the
-    probability ``(c + 0.5) / (N + 0.5 * (V + 1))``; ``n_known`` counts those with ``c > 0``.
+    ``score`` a word with the count ``c`` and the marginal probability ``p`` in the lattice has the
+    probability ``(c + D * p) / (W + D)``, given ``W`` counted words and ``D`` distinct ones (Witten
+    and Bell, 1991). The text ends before a word as often as the counted texts do.
+
+    In ``base_score`` a token has the probability ``(c + 0.5) / (N + 0.5 * (V + 1))``; ``n_known``
+    counts those with ``c > 0``. All unseen words are one token there, while ``score`` also pays for
+    their spelling. ``piece_fitting.fit_pieces`` lowers that price.
 
     A null or empty text is an end alone. Long texts do not underflow. Every row is scored on its
     own, also a repeated one or one without id. An empty table gives no rows.
@@ -108,17 +117,26 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, counts: WordCounts)
     unseen = math.log10(0.5 / (counts.n_tokens + 0.5 * (counts.n_distinct + 1)))
     end_gain = math.log10(2 * counts.n_texts + 1)
     end_chance = (counts.n_texts + 0.5) / (counts.n_tokens + 1)
-    length_score = F.col("n_words") * math.log10(1 - end_chance) + math.log10(end_chance)
+    spelling_weight = max(1, counts.n_distinct - 1)
+    word_share = (1 - end_chance) / (counts.n_tokens - counts.n_texts + spelling_weight)
+    length_score = F.col("n_words") * math.log10(word_share) + math.log10(end_chance)
     with Workspace(docs.sparkSession, "lattice-scores") as work:
-        summed = docs.select("doc_id", _text_sums(vocabulary, counts).alias("sums"))
+        text_sums = _text_sums(vocabulary, counts, spelling_weight)
+        summed = docs.select("doc_id", text_sums.alias("sums"))
         row_no = F.monotonically_increasing_id().alias("row_no")
         sums = work.save(summed.select(row_no, "doc_id", "sums.*")).rows
         rare = (
-            sums.select("row_no", F.explode("rare_words").alias("word"))
+            sums.select("row_no", F.inline("rare_words"))
             .join(counts.rare(), "word")
+            .withColumn("gap", F.expr("ln(n) - spelled"))
             .groupBy("row_no")
-            .agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(2 * n + 1)) AS rare_gain"))
+            .agg(
+                F.expr("count(*) AS n_rare"),
+                F.expr("sum(log10(2 * n + 1)) AS rare_gain"),
+                F.expr("sum(greatest(gap, 0) + log1p(exp(-abs(gap)))) AS rare_marginal"),
+            )
         )
+        log_marginal = F.col("log_marginal") + F.zeroifnull("rare_marginal")
         n_tokens = F.col("n_words") + 1
         gain = F.col("frequent_gain") + F.zeroifnull("rare_gain") + end_gain
         n_known = F.col("n_frequent") + F.zeroifnull("n_rare") + int(counts.n_texts > 0)
@@ -127,6 +145,6 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, counts: WordCounts)
             n_tokens.alias("n_tokens"),
             n_known.alias("n_known"),
             (gain + n_tokens * unseen).alias("base_score"),
-            (F.col("log_marginal") / math.log(10) + length_score).alias("score"),
+            (log_marginal / math.log(10) + length_score).alias("score"),
         )
         return materialize(scores, "text-scores")

@@ -10,6 +10,7 @@ from wristflow.llm.importance import Resample, fit_importance, resample
 from wristflow.llm.lattice import score_documents
 from wristflow.llm.near_duplicates import near_duplicate_groups
 from wristflow.llm.packing import Tokenisation, pack_documents
+from wristflow.llm.piece_fitting import fit_pieces
 from wristflow.llm.pieces import load_vocabulary
 from wristflow.llm.pii import find_personal_data
 from wristflow.llm.tables import read_documents, read_table, tokenizer_file
@@ -73,10 +74,11 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's lattice and word-model probability, with a fifth left out of the counts."""
+    """Each document's lattice and word-model probability, with a fifth left out of training."""
     docs = read_documents(spark, data_dir)
     counts = count_words(docs.where(~_in_fold(1)))
-    return score_documents(docs, load_vocabulary(tokenizer_file(PIECE_MODEL)), counts).select(
+    vocabulary = fit_pieces(load_vocabulary(tokenizer_file(PIECE_MODEL)), counts)
+    return score_documents(docs, vocabulary, counts).select(
         "doc_id",
         _in_fold(1).alias("held_out"),
         "n_tokens",
